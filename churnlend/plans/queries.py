@@ -14,10 +14,28 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlend.operators import credit, ingest, maintenance, rankings, reports
+from churnlend.operators import applications as apps_ops
+from churnlend.operators import (
+    churn_model,
+    churn_stats,
+    credit,
+    customer,
+    history,
+    ingest,
+    logs,
+    maintenance,
+    quality,
+    rankings,
+    reports,
+    sampling,
+    segments,
+    sketches,
+)
 from churnlend.plans import jobs
 from churnlend.sources.snapshots import output_path, write_snapshot
-from churnlend.sources.tables import read_table
+from churnlend.sources.tables import read_stream, read_table
+from churnlend.streaming import accounts as stream_accounts
+from churnlend.streaming import applications as stream_apps
 
 
 def _tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
@@ -251,3 +269,295 @@ def accounts_as_of_batch(spark: SparkSession, base: str, as_of: str = "2026-06")
     (accounts,) = _tables(spark, base, "customer_churn_info")
     batches = account_batches(spark, base).filter(F.col("batch_id") <= as_of)
     return maintenance.sync_from_batches(accounts, batches)
+
+
+# ---- applications -----------------------------------------------------------------------
+
+
+def dedupe_applications(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct application once, written as a table."""
+    return write_snapshot(applications(spark, base), _out(spark, base, "applications_deduplicated"))
+
+
+def application_daily_volume(spark: SparkSession, base: str) -> DataFrame:
+    """Applications, applicants and amount asked per day."""
+    return apps_ops.application_daily_volume(applications(spark, base))
+
+
+def applicant_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per applicant: count, first and last time, total and largest amount."""
+    return apps_ops.applicant_summary(applications(spark, base))
+
+
+def top_applicants_by_amount(spark: SparkSession, base: str) -> DataFrame:
+    """The ten customers asking for the most credit, ties included."""
+    return apps_ops.top_applicants_by_amount(applications(spark, base))
+
+
+def repeat_applicants_30d(spark: SparkSession, base: str) -> DataFrame:
+    """Customers applying three or more times within thirty days."""
+    return apps_ops.repeat_applicants(applications(spark, base))
+
+
+def application_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Time since the same customer's previous application."""
+    return apps_ops.application_gaps(applications(spark, base))
+
+
+def rolling_30d_requested(spark: SparkSession, base: str) -> DataFrame:
+    """Amount and count a customer asked for over the thirty days up to each application."""
+    return apps_ops.rolling_requested(applications(spark, base))
+
+
+def late_applications(spark: SparkSession, base: str) -> DataFrame:
+    """Applications received more than an hour after the customer applied."""
+    return apps_ops.late_applications(applications(spark, base))
+
+
+def application_decision_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly approved, refused, unknown-customer and oversized counts."""
+    (accounts,) = _tables(spark, base, "customer_churn_info")
+    return apps_ops.application_decision_summary(credit.decide_credit_requests(applications(spark, base), accounts))
+
+
+def approx_distinct_applicants_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct applicants per day (HyperLogLog++, 1% standard error)."""
+    return sketches.approx_distinct_applicants_daily(applications(spark, base))
+
+
+def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of amounts per month."""
+    return sketches.approx_amount_quantiles(applications(spark, base))
+
+
+def approx_top_applicants(spark: SparkSession, base: str) -> DataFrame:
+    """Customers behind at least one percent of the applications."""
+    return sketches.frequent_applicants(applications(spark, base))
+
+
+def customer_360(spark: SparkSession, base: str) -> DataFrame:
+    """One wide row per account: profile, eligibility, offer, limit and activity."""
+    accounts, profiles, apps = _tables(spark, base, "customer_churn_info", "customer_info", "credit_applications")
+    return customer.customer_360(accounts, profiles, apps)
+
+
+# ---- credit request log -----------------------------------------------------------------
+
+
+def approval_rate_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly approval rate and approved amount from the decision log."""
+    (log,) = _tables(spark, base, "credit_request")
+    return logs.approval_rate_by_month(log)
+
+
+def customer_credit_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer: logged requests, refusals, first and last decision and the last result."""
+    (log,) = _tables(spark, base, "credit_request")
+    return logs.customer_credit_history(log)
+
+
+def log_duplicate_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Log rows stored more than once."""
+    (log,) = _tables(spark, base, "credit_request")
+    return logs.log_duplicate_rows(log)
+
+
+def log_unknown_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Customers in the log without an account today."""
+    log, accounts = _tables(spark, base, "credit_request", "customer_churn_info")
+    return logs.log_unknown_customers(log, accounts)
+
+
+def log_decision_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Logged decisions that today's rule and accounts would decide differently."""
+    log, accounts = _tables(spark, base, "credit_request", "customer_churn_info")
+    return logs.log_decision_drift(log, accounts)
+
+
+def credit_request_log_compaction(spark: SparkSession, base: str) -> DataFrame:
+    """The decision log rewritten into few large files, rows unchanged."""
+    (log,) = _tables(spark, base, "credit_request")
+    return jobs.compact(log, _out(spark, base, "credit_request_compacted"))
+
+
+# ---- churn statistics -------------------------------------------------------------------
+
+
+def churn_by_score_band(spark: SparkSession, base: str) -> DataFrame:
+    """Churn rate and average balance per 100-point score band."""
+    (accounts,) = _tables(spark, base, "customer_churn_info")
+    return churn_stats.churn_by_score_band(accounts)
+
+
+def churn_by_tenure_products(spark: SparkSession, base: str) -> DataFrame:
+    """Churn rate per tenure and number of products."""
+    (accounts,) = _tables(spark, base, "customer_churn_info")
+    return churn_stats.churn_by_tenure_products(accounts)
+
+
+def churn_rate_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Churn rate per country."""
+    accounts, profiles = _tables(spark, base, "customer_churn_info", "customer_info")
+    return churn_stats.churn_rate_by_country(accounts, profiles)
+
+
+def churn_rate_by_demographics(spark: SparkSession, base: str) -> DataFrame:
+    """Churn rates over the full cube of gender, marital status and education."""
+    accounts, profiles = _tables(spark, base, "customer_churn_info", "customer_info")
+    return churn_stats.churn_rate_by_demographics(accounts, profiles)
+
+
+def median_salary_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Exact median salary of churned and retained customers per country."""
+    accounts, profiles = _tables(spark, base, "customer_churn_info", "customer_info")
+    return churn_stats.median_salary_by_country(accounts, profiles)
+
+
+def balance_outliers_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Balances more than three deviations from their country's mean."""
+    accounts, profiles = _tables(spark, base, "customer_churn_info", "customer_info")
+    return churn_stats.balance_outliers_by_country(accounts, profiles)
+
+
+def score_imputation(spark: SparkSession, base: str) -> DataFrame:
+    """Missing credit scores filled with the peer group's lower median."""
+    accounts, profiles = _tables(spark, base, "customer_churn_info", "customer_info")
+    return churn_stats.score_imputation(accounts, profiles)
+
+
+def credit_exposure_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Stored limits and current offers per country."""
+    accounts, profiles = _tables(spark, base, "customer_churn_info", "customer_info")
+    return churn_stats.credit_exposure_by_country(accounts, profiles)
+
+
+def stratified_account_sample(spark: SparkSession, base: str, seed: int = 17) -> DataFrame:
+    """A one percent sample of accounts within each churn class."""
+    (accounts,) = _tables(spark, base, "customer_churn_info")
+    return sampling.stratified_account_sample(accounts, seed=seed)
+
+
+def customer_segments_kmeans(spark: SparkSession, base: str) -> DataFrame:
+    """Five k-means segments over standardised score, balance, salary, tenure and age."""
+    accounts, profiles = _tables(spark, base, "customer_churn_info", "customer_info")
+    rows = accounts.join(profiles.select(F.col("cif").alias("customer_id"), "age"), "customer_id")
+    return segments.kmeans_segments(rows)
+
+
+def churn_model_train(spark: SparkSession, base: str) -> DataFrame:
+    """Train the churn model, save it, and report held-out row counts and AUC."""
+    accounts, profiles = _tables(spark, base, "customer_churn_info", "customer_info")
+    model, train_rows, test_rows, auc = churn_model.train(accounts, profiles)
+    model.write().overwrite().save(_out(spark, base, "churn_model"))
+    return spark.createDataFrame(
+        [(train_rows, test_rows, float(auc))], "train_rows bigint, test_rows bigint, test_auc double"
+    )
+
+
+def churn_model_scoring(spark: SparkSession, base: str) -> DataFrame:
+    """Churn probability of every account from the saved model, written as a table."""
+    from pyspark.ml import PipelineModel
+
+    accounts, profiles = _tables(spark, base, "customer_churn_info", "customer_info")
+    path = _out(spark, base, "churn_model")
+    try:
+        model = PipelineModel.load(path)
+    except Exception:
+        churn_model_train(spark, base)
+        model = PipelineModel.load(path)
+    return write_snapshot(churn_model.score(model, accounts, profiles), _out(spark, base, "churn_scores"))
+
+
+# ---- account history --------------------------------------------------------------------
+
+
+def account_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """One dated version of each customer's account per monthly batch."""
+    return history.account_version_history(account_batches(spark, base))
+
+
+def account_change_events(spark: SparkSession, base: str) -> DataFrame:
+    """Changes of balance or churn between consecutive batches."""
+    return history.account_change_events(account_batches(spark, base))
+
+
+def churn_trend_by_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Churn rate and total balance per monthly batch."""
+    return history.churn_trend_by_batch(account_batches(spark, base))
+
+
+# ---- data quality -----------------------------------------------------------------------
+
+PROFILED_TABLES = [
+    "customer_info",
+    "customer_churn_info",
+    "updated_list",
+    "credit_applications",
+    "credit_request",
+    "profile_landing",
+    "account_landing",
+]
+
+
+def data_quality_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, NULLs, blanks and distinct values of every column of every table."""
+    profiles = [quality.column_profile(read_table(spark, base, t), t) for t in PROFILED_TABLES]
+    out = profiles[0]
+    for p in profiles[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def orphan_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts without a profile."""
+    accounts, profiles = _tables(spark, base, "customer_churn_info", "customer_info")
+    return quality.orphan_accounts(accounts, profiles)
+
+
+def orphan_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Profiles without an account."""
+    profiles, accounts = _tables(spark, base, "customer_info", "customer_churn_info")
+    return quality.orphan_profiles(profiles, accounts)
+
+
+def country_name_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Country spellings grouped by case and spacing, with a canonical spelling."""
+    (profiles,) = _tables(spark, base, "customer_info")
+    return quality.country_name_variants(profiles)
+
+
+def namesake_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Names shared by several profiles once case and spaces are ignored."""
+    profiles, accounts = _tables(spark, base, "customer_info", "customer_churn_info")
+    return quality.namesake_groups(profiles, accounts)
+
+
+# ---- streaming --------------------------------------------------------------------------
+
+
+def stream_credit_decisions(spark: SparkSession, base: str) -> DataFrame:
+    """Applications decided and logged from the arriving stream, exactly once."""
+    (accounts,) = _tables(spark, base, "customer_churn_info")
+    stream = read_stream(spark, base, "credit_applications")
+    return stream_apps.stream_credit_decisions(stream, accounts, _out(spark, base, "stream_decisions"))
+
+
+def _hourly(spark: SparkSession, base: str) -> DataFrame:
+    stream = read_stream(spark, base, "credit_applications")
+    return stream_apps.hourly_customer_counts(stream, _out(spark, base, "stream_hourly"))
+
+
+def stream_hourly_application_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Applications and applicants per hour of application time, from the stream."""
+    return stream_apps.hourly_application_counts(_hourly(spark, base))
+
+
+def stream_velocity_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Customers applying five or more times in one clock hour, from the stream."""
+    return stream_apps.velocity_flags(_hourly(spark, base))
+
+
+def stream_latest_account_state(spark: SparkSession, base: str) -> DataFrame:
+    """Latest valid account state of every customer, from the stream of landing files."""
+    stream = read_stream(spark, base, "account_landing")
+    return stream_accounts.stream_latest_account_state(stream, _out(spark, base, "stream_accounts"))
