@@ -9,7 +9,10 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def _c(value: str | Column) -> Column:
@@ -18,7 +21,7 @@ def _c(value: str | Column) -> Column:
 
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, _c(ts))
+    return F.timestamp_diff("MICROSECOND", _epoch(), _c(ts))
 
 
 def micros_between(start: str | Column, end: str | Column) -> Column:
@@ -47,4 +50,4 @@ def as_instant(ts: str | Column) -> Column:
 
 def as_local(instant: str | Column) -> Column:
     """Inverse of ``as_instant``: the UTC wall time of an instant as TIMESTAMP_NTZ."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(instant)), _EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(instant)), _epoch())
