@@ -31,9 +31,20 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+RUN_ID_CONF = "spark.churnlend.runId"
+"""Optional session setting that gives one run its own output namespace."""
+
+
 def output_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared output root of this library."""
-    return posixpath.join(shared_root(spark), "churnlend", *parts)
+    """A path under the shared output root of this library.
+
+    Outputs of the same job over the same tables land in the same place, so a
+    rerun replaces or resumes them. Setting ``spark.churnlend.runId`` keeps a
+    run's outputs apart from every other run's.
+    """
+    run_id = spark.conf.get(RUN_ID_CONF, None)
+    prefix = ["runs", run_id] if run_id else []
+    return posixpath.join(shared_root(spark), "churnlend", *prefix, *parts)
 
 
 def _normalise(path: str) -> str:
