@@ -32,54 +32,62 @@ def standardised(rows: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     return complete.select("customer_id", *cols)
 
 
-def _assign(points: DataFrame, centroids: list[list[float]], features: list[str]) -> DataFrame:
-    dist = [
-        reduce(lambda a, b: a + b, [(F.col(f) - F.lit(c[i])) ** 2 for i, f in enumerate(features)])
-        for c in centroids
-    ]
-    best = F.lit(0)
-    best_d = dist[0]
-    for j in range(1, len(dist)):
-        closer = dist[j] < best_d
-        best = F.when(closer, F.lit(j)).otherwise(best)
-        best_d = F.when(closer, dist[j]).otherwise(best_d)
-    return points.withColumn("segment", best.cast("int"))
-
-
-def _centroids(assigned: DataFrame, k: int, features: list[str], previous: list[list[float]]) -> list[list[float]]:
-    rows = assigned.groupBy("segment").agg(*[F.avg(f).alias(f) for f in features]).collect()
+def _nearest(centroids: list[list[float]], features: list[str]) -> F.Column:
+    """Index of the nearest centroid, ties to the lower index."""
+    dist = F.array(
+        *[
+            reduce(lambda a, b: a + b, [(F.col(f) - F.lit(c[i])) ** 2 for i, f in enumerate(features)])
+            for c in centroids
+        ]
+    )
+    return (F.array_position(dist, F.array_min(dist)) - 1).cast("int")
+
+
+def _lloyd_step(points: DataFrame, centroids: list[list[float]], previous: list[list[float]] | None, features: list[str]):
+    """One pass: assign to ``centroids``, and return (new centroids, rows whose segment changed).
+
+    The assignment under ``previous`` is recomputed in the same projection, so
+    no assignment is stored and no row is shuffled; only k partial means are.
+    """
+    seg = _nearest(centroids, features)
+    moved = (seg != _nearest(previous, features)).cast("int") if previous else F.lit(1)
+    rows = (
+        points.select(seg.alias("segment"), moved.alias("_moved"), *features)
+        .groupBy("segment")
+        .agg(F.sum("_moved").alias("_moved"), F.count(F.lit(1)).alias("_n"), *[F.avg(f).alias(f) for f in features])
+        .collect()
+    )
     by_seg = {r["segment"]: [r[f] for f in features] for r in rows}
-    return [by_seg.get(j, previous[j]) for j in range(k)]
+    new = [by_seg.get(j, centroids[j]) for j in range(len(centroids))]
+    return new, sum(r["_moved"] for r in rows)
 
 
 def kmeans_segments(
-    rows: DataFrame, k: int = 5, seeds: tuple[int, ...] = (1, 2, 3), max_refinements: int = 50
+    rows: DataFrame, k: int = 5, seeds: tuple[int, ...] = (1, 2), max_refinements: int = 200
 ) -> DataFrame:
-    """``customer_id, segment`` for every row with all features, at a k-means fixed point."""
+    """``customer_id, segment`` for every row with all features, at a k-means fixed point.
+
+    Each refinement step assigns rows to the current centroids and recomputes
+    the centroids; it stops when a step moves no row, so every row sits in the
+    segment of its nearest centroid (the mean of its members).
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
+    from pyspark.storagelevel import StorageLevel
 
-    points = standardised(rows).persist()
+    points = standardised(rows).persist(StorageLevel.MEMORY_AND_DISK)
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(points)
     best = None
     for seed in seeds:
-        model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, featuresCol="features").fit(vectors)
+        model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features").fit(vectors)
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
+    previous = None
     centroids = best[1]
-    assigned = _assign(points, centroids, FEATURES)
     for _ in range(max_refinements):
-        new_centroids = _centroids(assigned, k, FEATURES, centroids)
-        reassigned = _assign(points, new_centroids, FEATURES)
-        moved = (
-            assigned.select("customer_id", F.col("segment").alias("_old"))
-            .join(reassigned.select("customer_id", "segment"), "customer_id")
-            .filter(F.col("_old") != F.col("segment"))
-            .limit(1)
-            .count()
-        )
-        centroids, assigned = new_centroids, reassigned
-        if moved == 0:
+        new_centroids, moved = _lloyd_step(points, centroids, previous, FEATURES)
+        if previous is not None and moved == 0:
             break
-    return assigned.select("customer_id", "segment")
+        previous, centroids = centroids, new_centroids
+    return points.select("customer_id", _nearest(centroids, FEATURES).alias("segment"))
