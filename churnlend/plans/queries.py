@@ -23,6 +23,7 @@ from churnlend.operators import (
     history,
     ingest,
     logs,
+    matching,
     maintenance,
     quality,
     rankings,
@@ -561,3 +562,9 @@ def stream_latest_account_state(spark: SparkSession, base: str) -> DataFrame:
     """Latest valid account state of every customer, from the stream of landing files."""
     stream = read_stream(spark, base, "account_landing")
     return stream_accounts.stream_latest_account_state(stream, _out(spark, base, "stream_accounts"))
+
+
+def namesake_fuzzy_match(spark: SparkSession, base: str) -> DataFrame:
+    """Profiles grouped with others that probably belong to the same person."""
+    (profiles,) = _tables(spark, base, "customer_info")
+    return matching.namesake_fuzzy_match(profiles)

@@ -31,6 +31,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point Spark's checkpoint directory at the shared root if the context has none yet."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(posixpath.join(shared_root(spark), "checkpoints"))
+
+
 RUN_ID_CONF = "spark.churnlend.runId"
 """Optional session setting that gives one run its own output namespace."""
 

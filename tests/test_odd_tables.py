@@ -21,7 +21,7 @@ NAMES = [
     "churn_by_tenure_products", "churn_rate_by_country", "churn_rate_by_demographics", "median_salary_by_country",
     "balance_outliers_by_country", "score_imputation", "credit_exposure_by_country", "stratified_account_sample",
     "account_version_history", "account_change_events", "churn_trend_by_batch", "data_quality_profile",
-    "orphan_accounts", "orphan_profiles", "country_name_variants", "namesake_groups",
+    "orphan_accounts", "orphan_profiles", "country_name_variants", "namesake_groups", "namesake_fuzzy_match",
 ]
 
 
