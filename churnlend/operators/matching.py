@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlend.operators.joins import salted_join
+from churnlend.operators.joins import hot_keys, salted_join
 from churnlend.sources.snapshots import ensure_checkpoint_dir
 
 # Letters folded to ASCII, as (from, to) strings of equal length: Azerbaijani
@@ -31,9 +31,6 @@ FOLD_TO = "aiouscgaaaaaaeeeeiiiioooouuunyz"
 MIN_KEY_FOR_TYPOS = 8
 """Only folded keys at least this long emit one-letter deletions."""
 
-MAX_ROUNDS = 30
-
-
 def folded(value: str | Column) -> Column:
     """The plain form of a name: lower case, ASCII letters, no doubled letters."""
     v = F.col(value) if isinstance(value, str) else value
@@ -55,25 +52,37 @@ def profile_keys(profiles: DataFrame) -> DataFrame:
     return base.select("cif", F.explode(F.array_union(F.array(F.col("key")), variants)).alias("key")).distinct()
 
 
-def match_groups(profiles: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(cif, match_group): the smallest cif of the profile's connected component."""
+def _label_total(labels: DataFrame) -> int:
+    """Sum of all labels. Labels never grow, so an unchanged sum means no label changed."""
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0] or 0
+
+
+def match_groups(profiles: DataFrame) -> DataFrame:
+    """(cif, match_group): the smallest cif of the profile's connected component.
+
+    Runs until no label changes, however long the chains of similar names are.
+    A profile has at most one key per letter of its name, so joins on ``cif``
+    are never skewed; a key shared by many profiles is, and the join on ``key``
+    spreads its rows with ``salted_join``. Hot keys are found once, since the
+    edges do not change between rounds.
+    """
     ensure_checkpoint_dir(profiles.sparkSession)
     edges = profile_keys(profiles).persist()
-    labels = edges.groupBy("cif").agg(F.min("cif").alias("label"))
-    for _ in range(max_rounds):
-        per_key = salted_join(edges, labels, "cif", salt_by=["key"], how="inner").groupBy("key").agg(
-            F.min("label").alias("key_label")
-        )
-        new = (
-            salted_join(edges, per_key, "key", salt_by=["cif"], how="inner")
+    hot = hot_keys(edges, "key")
+    labels = edges.select("cif").distinct().withColumn("label", F.col("cif"))
+    total = _label_total(labels)
+    while True:
+        per_key = edges.join(labels, "cif").groupBy("key").agg(F.min("label").alias("key_label"))
+        labels = (
+            salted_join(edges, per_key, "key", salt_by=["cif"], how="inner", hot=hot)
             .groupBy("cif")
             .agg(F.min("key_label").alias("label"))
             .checkpoint()
         )
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "cif").filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
+        new_total = _label_total(labels)
+        if new_total == total:
             break
+        total = new_total
     edges.unpersist()
     return labels.withColumnRenamed("label", "match_group")
 
