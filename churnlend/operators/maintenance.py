@@ -95,71 +95,60 @@ def refresh_credit_limits(accounts: DataFrame) -> DataFrame:
     )
 
 
-def sync_from_batches(accounts: DataFrame, batches: DataFrame) -> DataFrame:
-    """Apply every batch of typed feed rows in ``batch_id`` order, in one pass.
+def initial_state(accounts: DataFrame) -> DataFrame:
+    """Accounts as a merge state: with the limit column, every row ``kept``, no batch applied."""
+    return add_limit_column(accounts).select(
+        "customer_id",
+        *ACCOUNT_VALUE_COLUMNS,
+        "max_cre_amount",
+        F.lit(ACTION_KEPT).alias("action"),
+        F.lit(None).cast("string").alias("last_batch"),
+    )
+
+
+def apply_batches(state: DataFrame, batches: DataFrame) -> DataFrame:
+    """Merge any number of batches of typed feed rows into ``state``, in ``batch_id`` order, in one pass.
 
     Same result as merging each batch in turn with ``sync_accounts``: a
-    customer present at the start takes balance and churn from its latest
+    customer already in the state takes balance and churn from its latest
     batch; a new customer takes its other columns from its earliest batch and
-    balance and churn from its latest. ``last_batch`` is the latest batch
-    applied to the customer. One grouped aggregate per customer (partial
-    aggregation absorbs customers with many batches) and one full join.
+    balance and churn from its latest. ``state`` carries ``action`` and
+    ``last_batch`` from earlier merges: a customer inserted earlier stays
+    ``inserted``, and ``last_batch`` moves to the latest batch applied to the
+    customer. One grouped aggregate per customer (partial aggregation absorbs
+    customers with many batches) and one full join, however many batches.
     """
-    accounts = add_limit_column(accounts)
     others = [c for c in ACCOUNT_VALUE_COLUMNS if c not in MERGED_FROM_FEED]
     per_customer = batches.groupBy("customer_id").agg(
         F.max_by(F.struct(*MERGED_FROM_FEED), "batch_id").alias("_latest"),
         F.min_by(F.struct(*others), "batch_id").alias("_earliest"),
-        F.max("batch_id").alias("last_batch"),
+        F.max("batch_id").alias("_step_batch"),
     )
-    left = accounts.withColumn("_in_accounts", F.lit(True))
+    left = state.withColumn("_in_state", F.lit(True))
     joined = left.join(per_customer, "customer_id", "full")
-    in_accounts = F.coalesce(F.col("_in_accounts"), F.lit(False))
-    in_feed = F.col("last_batch").isNotNull()
+    in_state = F.coalesce(F.col("_in_state"), F.lit(False))
+    in_feed = F.col("_step_batch").isNotNull()
 
     def merged(c: str) -> Column:
         if c in MERGED_FROM_FEED:
             return F.when(in_feed, F.col(f"_latest.{c}")).otherwise(F.col(c)).alias(c)
-        return F.when(in_accounts, F.col(c)).otherwise(F.col(f"_earliest.{c}")).alias(c)
+        return F.when(in_state, F.col(c)).otherwise(F.col(f"_earliest.{c}")).alias(c)
 
     action = (
-        F.when(in_accounts & in_feed, F.lit(ACTION_UPDATED))
+        F.when(in_state & (F.col("action") == ACTION_INSERTED), F.lit(ACTION_INSERTED))
+        .when(in_state & in_feed, F.lit(ACTION_UPDATED))
         .when(in_feed, F.lit(ACTION_INSERTED))
-        .otherwise(F.lit(ACTION_KEPT))
+        .otherwise(F.col("action"))
     )
     return joined.select(
         "customer_id",
         *[merged(c) for c in ACCOUNT_VALUE_COLUMNS],
-        F.when(in_accounts, F.col("max_cre_amount")).cast(OFFER).alias("max_cre_amount"),
+        F.when(in_state, F.col("max_cre_amount")).cast(OFFER).alias("max_cre_amount"),
         action.alias("action"),
-        "last_batch",
+        F.coalesce(F.col("_step_batch"), F.col("last_batch")).alias("last_batch"),
     )
 
 
-def apply_feed_step(state: DataFrame, feed: DataFrame, batch_id: str) -> DataFrame:
-    """Merge one batch into a state that carries ``action`` and ``last_batch``.
-
-    Used by the resumable batch-by-batch job. A customer inserted by an earlier
-    batch stays ``inserted``; ``last_batch`` moves to ``batch_id`` for every
-    customer the batch touches.
-    """
-    base = state.drop("action", "last_batch")
-    step = sync_accounts(base, feed.select("customer_id", *ACCOUNT_VALUE_COLUMNS))
-    history = state.select(
-        "customer_id", F.col("action").alias("_prev_action"), F.col("last_batch").alias("_prev_batch")
-    )
-    joined = step.join(history, "customer_id", "left")
-    touched = F.col("action") != ACTION_KEPT
-    action = (
-        F.when(F.col("_prev_action") == ACTION_INSERTED, F.lit(ACTION_INSERTED))
-        .when(F.col("_prev_action").isNull(), F.col("action"))
-        .when(touched, F.col("action"))
-        .otherwise(F.col("_prev_action"))
-    )
-    return joined.select(
-        "customer_id",
-        *ACCOUNT_VALUE_COLUMNS,
-        "max_cre_amount",
-        action.alias("action"),
-        F.when(touched, F.lit(batch_id)).otherwise(F.col("_prev_batch")).alias("last_batch"),
-    )
+def sync_from_batches(accounts: DataFrame, batches: DataFrame) -> DataFrame:
+    """The accounts after applying every batch of typed feed rows in ``batch_id`` order."""
+    return apply_batches(initial_state(accounts), batches)

@@ -102,35 +102,58 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def _read_text(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(hpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine() or ""
+    finally:
+        stream.close()
+
+
 def sync_accounts_from_landing(
     accounts: DataFrame, batches: DataFrame, work_path: str
 ) -> DataFrame:
-    """Apply the typed monthly batches to the accounts one batch at a time, resumably.
-
-    After each batch the state is written to ``work_path/state/<batch_id>`` and
-    a marker ``work_path/applied/<batch_id>`` records it. A rerun after a stop
-    starts from the last recorded state and never applies a batch twice. The
-    final state is also written to ``work_path/final``.
+    """Apply the typed monthly batches to the accounts in batch order, resumably.
+
+    Every batch not yet applied is merged in one step (one shuffle and one
+    write of the accounts, however many batches are pending). The step's
+    result is written to ``work_path/state/<last batch>``, and then a marker
+    ``work_path/applied/<batch_id>`` naming that state is written for each
+    batch of the step. A rerun starts from the latest state whose batches, and
+    all batches before them, are marked, so no batch is ever applied twice to a
+    state. A stop before the markers are written only repeats the step. A batch
+    that lands late, with an id below batches already applied, makes the run
+    start again from the latest state before it. The final accounts are
+    written to ``work_path/final``.
     """
     spark = accounts.sparkSession
     batches = batches.select("customer_id", *ACCOUNT_VALUE_COLUMNS, "batch_id")
+    # One id per landed monthly file: a short list.
     batch_ids = sorted(r[0] for r in batches.select("batch_id").distinct().collect())
-    state = maintenance.add_limit_column(accounts).select(
-        "customer_id",
-        *ACCOUNT_VALUE_COLUMNS,
-        "max_cre_amount",
-        F.lit(maintenance.ACTION_KEPT).alias("action"),
-        F.lit(None).cast("string").alias("last_batch"),
-    )
-    for batch_id in batch_ids:
-        state_path = posixpath.join(work_path, "state", batch_id)
-        marker = posixpath.join(work_path, "applied", batch_id)
-        if _exists(spark, marker):
-            state = spark.read.parquet(state_path)
-            continue
-        feed = batches.filter(F.col("batch_id") == batch_id).drop("batch_id")
-        state = write_snapshot(maintenance.apply_feed_step(state, feed, batch_id), state_path)
-        _write_text(spark, marker, json.dumps({"batch_id": batch_id}))
+
+    def state_path(batch_id: str) -> str:
+        return posixpath.join(work_path, "state", batch_id)
+
+    def marker(batch_id: str) -> str:
+        return posixpath.join(work_path, "applied", batch_id)
+
+    resume, start = None, 0
+    for i, batch_id in enumerate(batch_ids):
+        if not _exists(spark, marker(batch_id)):
+            break
+        if json.loads(_read_text(spark, marker(batch_id))).get("state") == batch_id:
+            resume, start = batch_id, i + 1
+    state = maintenance.initial_state(accounts) if resume is None else spark.read.parquet(state_path(resume))
+    pending = batch_ids[start:]
+    if pending:
+        step = batches.filter(F.col("batch_id").isin(pending))
+        state = write_snapshot(maintenance.apply_batches(state, step), state_path(pending[-1]))
+        for batch_id in pending:
+            _write_text(spark, marker(batch_id), json.dumps({"batch_id": batch_id, "state": pending[-1]}))
     return write_snapshot(state, posixpath.join(work_path, "final"))
 
 

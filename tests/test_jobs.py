@@ -76,3 +76,22 @@ def test_sync_from_landing_resumes_without_reapplying(spark, data_dir, scratch):
     resumed = sorted(jobs.sync_accounts_from_landing(accts, batches, work).collect())
     assert applied == sorted(r[0] for r in first_months.select("batch_id").distinct().collect())
     assert resumed == sorted(maintenance.sync_from_batches(accts, batches).collect())
+
+
+def test_sync_from_landing_reapplies_after_a_late_batch(spark, data_dir, scratch):
+    from churnlend.sources.tables import read_table
+
+    base = f"{data_dir}/sf0.001"
+    accts = read_table(spark, base, "customer_churn_info")
+    batches, _ = ingest.conform_account_batches(read_table(spark, base, "account_landing"))
+    batches = write_snapshot(batches, os.path.join(scratch, "batches"))
+    ids = sorted(r[0] for r in batches.select("batch_id").distinct().collect())
+    assert len(ids) >= 3
+    late = ids[1]
+    work = os.path.join(scratch, "work")
+    jobs.sync_accounts_from_landing(accts, batches.filter(F.col("batch_id") != late), work)
+    # The batch with the second-lowest id arrives only after the others were applied.
+    rerun = sorted(jobs.sync_accounts_from_landing(accts, batches, work).collect())
+    assert rerun == sorted(maintenance.sync_from_batches(accts, batches).collect())
+    again = sorted(jobs.sync_accounts_from_landing(accts, batches, work).collect())
+    assert again == rerun

@@ -5,10 +5,11 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlend.operators import maintenance
-from churnlend.schemas import UPDATED_LIST
+from churnlend.schemas import ACCOUNT_VALUE_COLUMNS, UPDATED_LIST
 from tests.fixtures import D, accounts
 
 
@@ -82,6 +83,27 @@ def test_add_limit_column_keeps_or_adds(spark):
     assert added.collect()[0]["max_cre_amount"] is None
 
 
+def _merge_one_batch(state, feed, batch_id):
+    """One batch merged with sync_accounts, carrying action and last_batch by hand."""
+    step = maintenance.sync_accounts(state.drop("action", "last_batch"), feed.select("customer_id", *ACCOUNT_VALUE_COLUMNS))
+    history = state.select("customer_id", F.col("action").alias("_prev_action"), F.col("last_batch").alias("_prev_batch"))
+    joined = step.join(history, "customer_id", "left")
+    touched = F.col("action") != "kept"
+    action = (
+        F.when(F.col("_prev_action") == "inserted", F.lit("inserted"))
+        .when(F.col("_prev_action").isNull(), F.col("action"))
+        .when(touched, F.col("action"))
+        .otherwise(F.col("_prev_action"))
+    )
+    return joined.select(
+        "customer_id",
+        *ACCOUNT_VALUE_COLUMNS,
+        "max_cre_amount",
+        action.alias("action"),
+        F.when(touched, F.lit(batch_id)).otherwise(F.col("_prev_batch")).alias("last_batch"),
+    )
+
+
 def test_batches_in_one_pass_equal_batch_by_batch(spark):
     accts = accounts(spark, [(1, 600, "100", 0, "7"), (2, 610, "200", 1)])
     rows = [
@@ -94,10 +116,15 @@ def test_batches_in_one_pass_equal_batch_by_batch(spark):
     schema = T.StructType([*UPDATED_LIST.fields, T.StructField("batch_id", T.StringType())])
     batches = spark.createDataFrame(rows, schema)
     closed = sorted(maintenance.sync_from_batches(accts, batches).collect())
-    state = maintenance.add_limit_column(accts).selectExpr("*", "'kept' AS action", "CAST(NULL AS STRING) AS last_batch")
+    state = maintenance.initial_state(accts)
     for b in ["2026-01", "2026-02", "2026-03"]:
-        state = maintenance.apply_feed_step(state, batches.filter(f"batch_id = '{b}'").drop("batch_id"), b)
+        state = _merge_one_batch(state, batches.filter(f"batch_id = '{b}'").drop("batch_id"), b)
     assert closed == sorted(state.collect())
+    stepped = maintenance.apply_batches(
+        maintenance.apply_batches(maintenance.initial_state(accts), batches.filter("batch_id = '2026-01'")),
+        batches.filter("batch_id > '2026-01'"),
+    )
+    assert closed == sorted(stepped.collect())
     got = {r["customer_id"]: (r["action"], r["last_batch"], r["credit_score"], r["balance"]) for r in closed}
     assert got[1] == ("updated", "2026-02", 600, D("175"))
     assert got[2] == ("kept", None, 610, D("200"))
