@@ -82,15 +82,19 @@ def validate_profile_landing(landing: DataFrame) -> DataFrame:
     return row_checks.unionByName(dups)
 
 
-def load_customer_info(profiles: DataFrame, landing: DataFrame) -> tuple[DataFrame, DataFrame]:
+def load_customer_info(
+    profiles: DataFrame, landing: DataFrame, violations: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Apply the valid landing lines to the profiles; return (new profiles, quarantine).
 
     A valid line replaces the profile with its cif or adds one. Text that is
     empty after trimming becomes NULL; other text is kept exactly as
     delivered. Invalid lines change nothing and go to the quarantine with
-    their violations.
+    their violations. ``violations`` may be the already stored result of
+    ``validate_profile_landing``, so a job validates only once.
     """
-    violations = validate_profile_landing(landing)
+    if violations is None:
+        violations = validate_profile_landing(landing)
     lines = _profile_lines(landing)
     valid = lines.join(violations.select(*LINE_KEY), LINE_KEY, "left_anti")
     conformed = valid.select(
@@ -136,9 +140,16 @@ def validate_account_landing(landing: DataFrame) -> DataFrame:
     return row_checks.unionByName(dups)
 
 
-def conform_account_batches(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed, valid feed rows per (batch_id, customer_id); return (rows, quarantine)."""
-    violations = validate_account_landing(landing)
+def conform_account_batches(
+    landing: DataFrame, violations: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Typed, valid feed rows per (batch_id, customer_id); return (rows, quarantine).
+
+    ``violations`` may be the already stored result of
+    ``validate_account_landing``, so a job validates only once.
+    """
+    if violations is None:
+        violations = validate_account_landing(landing)
     lines = _account_lines(landing)
     valid = lines.join(violations.select(*LINE_KEY), LINE_KEY, "left_anti")
     typed = valid.select(

@@ -73,16 +73,24 @@ def sync_accounts(accounts: DataFrame, feed: DataFrame, path: str) -> DataFrame:
 
 
 def load_customer_info(profiles: DataFrame, landing: DataFrame, path: str, quarantine_path: str) -> DataFrame:
-    """Validate raw profile lines, quarantine the invalid ones, write the new profile table."""
-    table, violations = ingest.load_customer_info(profiles, landing)
-    write_snapshot(violations, quarantine_path)
+    """Validate raw profile lines, quarantine the invalid ones, write the new profile table.
+
+    The quarantine is written first and the load reads it back, so the lines
+    are validated once.
+    """
+    violations = write_snapshot(ingest.validate_profile_landing(landing), quarantine_path)
+    table, _ = ingest.load_customer_info(profiles, landing, violations)
     return write_snapshot(table, path)
 
 
 def conform_account_batches(landing: DataFrame, path: str, quarantine_path: str) -> DataFrame:
-    """Type and validate raw account lines; write valid rows and the quarantine."""
-    rows, violations = ingest.conform_account_batches(landing)
-    write_snapshot(violations, quarantine_path)
+    """Type and validate raw account lines; write the quarantine, then the valid rows.
+
+    The rows are conformed against the stored quarantine, so the lines are
+    validated once.
+    """
+    violations = write_snapshot(ingest.validate_account_landing(landing), quarantine_path)
+    rows, _ = ingest.conform_account_batches(landing, violations)
     return write_snapshot(rows, path)
 
 
