@@ -6,7 +6,7 @@ are compared exactly as stored, and NULL forms a group of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlend.functions import rules
@@ -55,6 +55,35 @@ def churn_rate_by_country(accounts: DataFrame, profiles: DataFrame) -> DataFrame
     return _with_rate(_rates(joined.groupBy("country")))
 
 
+MIN_PLAUSIBLE_AGE = 18
+MAX_PLAUSIBLE_AGE = 100
+"""Ages outside 18..100 (placeholders such as 0 or 130) are reported apart, not banded."""
+
+IMPLAUSIBLE_AGE = "implausible"
+UNKNOWN_AGE = "unknown"
+
+
+def age_band(age: str = "age") -> Column:
+    """Ten-year band of an age as text (``"40-49"``), ``implausible`` or ``unknown`` for NULL."""
+    a = F.col(age)
+    start = (F.floor(a / 10) * 10).cast("int")
+    return (
+        F.when(a.isNull(), F.lit(UNKNOWN_AGE))
+        .when((a < MIN_PLAUSIBLE_AGE) | (a > MAX_PLAUSIBLE_AGE), F.lit(IMPLAUSIBLE_AGE))
+        .otherwise(F.concat_ws("-", start.cast("string"), (start + 9).cast("string")))
+    )
+
+
+def churn_rate_by_age_band(accounts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Churn rate per ten-year age band, over accounts with a profile and a known churn flag.
+
+    Placeholder ages outside the plausible range get their own band instead of
+    inflating the youngest or oldest one; a missing age is its own band too.
+    """
+    joined = with_profiles(known_churn(accounts), profiles, ["age"])
+    return _with_rate(_rates(joined.groupBy(age_band().alias("age_band"))))
+
+
 def churn_rate_by_demographics(accounts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Churn counts and rates for every subset of (gender, marital, education).
 

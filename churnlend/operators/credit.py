@@ -45,6 +45,22 @@ def credit_eligibility(ids: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def eligibility_by_country(ids: DataFrame, accounts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Eligible, denied and unknown customers of ``ids`` per profile country.
+
+    Customers without a profile count under a NULL country. Each customer is
+    decided once, so a customer applying many times counts once.
+    """
+    status = credit_eligibility(ids, accounts)
+    placed = status.join(profiles.select(F.col("cif").alias("customer_id"), "country"), "customer_id", "left")
+    return placed.groupBy("country").agg(
+        F.count(F.lit(1)).alias("applicants"),
+        F.count(F.when(F.col("status") == rules.ELIGIBLE, 1)).alias("eligible"),
+        F.count(F.when(F.col("status") == rules.DENIED, 1)).alias("denied"),
+        F.count(F.when(F.col("status") == rules.NOT_FOUND, 1)).alias("not_found"),
+    )
+
+
 def decide_credit_requests(
     requests: DataFrame,
     accounts: DataFrame,

@@ -110,6 +110,12 @@ def credit_eligibility(spark: SparkSession, base: str) -> DataFrame:
     return credit.credit_eligibility(credit.distinct_customers(apps), accounts)
 
 
+def eligibility_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Eligible, denied and unknown applicants per country."""
+    apps, accounts, profiles = _tables(spark, base, "credit_applications", "customer_churn_info", "customer_info")
+    return credit.eligibility_by_country(credit.distinct_customers(apps), accounts, profiles)
+
+
 def decide_credit_requests(spark: SparkSession, base: str) -> DataFrame:
     """Decision and status of every distinct application."""
     (accounts,) = _tables(spark, base, "customer_churn_info")
@@ -402,6 +408,12 @@ def churn_rate_by_country(spark: SparkSession, base: str) -> DataFrame:
     return churn_stats.churn_rate_by_country(accounts, profiles)
 
 
+def churn_rate_by_age_band(spark: SparkSession, base: str) -> DataFrame:
+    """Churn rate per ten-year age band, with placeholder and missing ages apart."""
+    accounts, profiles = _tables(spark, base, "customer_churn_info", "customer_info")
+    return churn_stats.churn_rate_by_age_band(accounts, profiles)
+
+
 def churn_rate_by_demographics(spark: SparkSession, base: str) -> DataFrame:
     """Churn rates over the full cube of gender, marital status and education."""
     accounts, profiles = _tables(spark, base, "customer_churn_info", "customer_info")

@@ -115,3 +115,12 @@ def test_winback_list_skips_ambiguous_and_denied(spark):
     profs = profiles(spark, [(1, "Ann", "Lee"), (2, "Ann", "Lee"), (3, "Bo", "Kim"), (4, "Cy", "Ng"), (5, "Di", "Wu")])
     got = {r["customer_id"]: r["offer"] for r in credit.winback_campaign_list(accts, profs).collect()}
     assert got == {3: Decimal("150.000"), 4: Decimal("7500.000")}
+
+
+def test_eligibility_by_country_counts_each_customer_once(spark):
+    accts = accounts(spark, [(1, 499, "100", 1), (2, 700, "100", 0), (3, 499, "100", 1), (4, None, "100", 1)])
+    profs = profiles(spark, [(1, "A", "B", "F", "X"), (2, "C", "D", "F", "X"), (3, "E", "F", "M", None), (9, "G", "H", "M", "Y")])
+    ids = spark.createDataFrame([(1,), (1,), (2,), (3,), (4,), (9,), (None,)], "customer_id bigint")
+    got = {r["country"]: tuple(r)[1:] for r in credit.eligibility_by_country(credit.distinct_customers(ids), accts, profs).collect()}
+    # (applicants, eligible, denied, not_found); 4 has no profile, 9 has no account.
+    assert got == {"X": (2, 1, 1, 0), None: (2, 1, 1, 0), "Y": (1, 0, 0, 1)}

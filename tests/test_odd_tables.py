@@ -22,6 +22,7 @@ NAMES = [
     "balance_outliers_by_country", "score_imputation", "credit_exposure_by_country", "stratified_account_sample",
     "account_version_history", "account_change_events", "churn_trend_by_batch", "data_quality_profile",
     "orphan_accounts", "orphan_profiles", "country_name_variants", "namesake_groups", "namesake_fuzzy_match",
+    "churn_rate_by_age_band", "eligibility_by_country",
 ]
 
 

@@ -34,3 +34,4 @@ def test_medians_when_the_bracket_misses(spark):
     rows = [(f"g{k}", rng.randrange(0, 50)) for k in range(5) for _ in range(300)]
     # A coarse sketch and no margin make brackets miss, exercising the exact fallback.
     _check(spark, rows, accuracy=10, margin=0.0)
+
