@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 HOT_SHARE = 0.001
 """A key is hot when it holds at least this share of the rows (so at most 1000 keys are)."""
@@ -26,20 +27,25 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     """Non-NULL values of ``key`` holding at least ``share`` of the rows of ``df``.
 
     At most ``1 / share`` values can qualify, so the list collected to the driver
-    is bounded regardless of the size of ``df``.
+    is bounded regardless of the size of ``df``. The per-key counts (one row
+    per distinct key) are kept for the two passes over them, so ``df`` is
+    shuffled once.
     """
-    counts = df.groupBy(key).count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    if total == 0:
-        return []
-    threshold = max(int(share * total), 2)
-    bound = int(1 / share) + 1
-    rows = (
-        counts.filter(F.col(key).isNotNull() & (F.col("count") >= threshold))
-        .select(key)
-        .limit(bound)
-        .collect()
-    )
+    counts = df.groupBy(key).count().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = counts.agg(F.sum("count")).first()[0] or 0
+        if total == 0:
+            return []
+        threshold = max(int(share * total), 2)
+        bound = int(1 / share) + 1
+        rows = (
+            counts.filter(F.col(key).isNotNull() & (F.col("count") >= threshold))
+            .select(key)
+            .limit(bound)
+            .collect()
+        )
+    finally:
+        counts.unpersist()
     return [r[0] for r in rows]
 
 
