@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlend.functions.time import month_start
 from churnlend.schemas import APPLIED_AMOUNT
+from churnlend.sources.snapshots import ensure_checkpoint_dir
 
 DISTINCT_RSD = 0.01
 """Relative standard deviation of the HyperLogLog++ distinct counts."""
@@ -46,9 +47,15 @@ def frequent_applicants(apps: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts come from a partial aggregate (each task pre-counts its own rows),
     so they are exact; the busiest customer costs one row per task in the
-    shuffle.
+    shuffle. The counts (one row per customer) are checkpointed and the total
+    is their sum, so the applications are read and de-duplicated once.
     """
-    known = apps.filter(F.col("customer_id").isNotNull())
-    counts = known.groupBy("customer_id").agg(F.count(F.lit(1)).alias("approx_applications"))
-    total = known.count()
+    ensure_checkpoint_dir(apps.sparkSession)
+    counts = (
+        apps.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("approx_applications"))
+        .checkpoint()
+    )
+    total = counts.agg(F.sum("approx_applications")).first()[0] or 0
     return counts.filter(F.col("approx_applications") >= F.lit(share * total))
