@@ -160,23 +160,32 @@ def winback_campaign_list(accounts: DataFrame, profiles: DataFrame) -> DataFrame
     """Churned, eligible customers with a clear positive win-back offer by their own name.
 
     A name shared by several churned customers is ambiguous, so none of them
-    is on the list.
+    is on the list. One grouped aggregate per name counts the churned matches
+    and keeps the single match's values; a name held by millions of customers
+    is pre-aggregated in every task and never joined back to its rows.
     """
-    churned = (
-        accounts.filter(F.col("churn") == 1)
-        .filter(~F.coalesce(rules.denial(rules.ELIGIBILITY_MIN_BALANCE), F.lit(False)))
-        .select("customer_id")
-        .join(
-            profiles.filter(F.col("name").isNotNull() & F.col("surname").isNotNull()).select(
-                F.col("cif").alias("customer_id"), "name", "surname", "country"
-            ),
-            "customer_id",
+    churned = accounts.filter(F.col("churn") == 1).select(
+        F.col("customer_id").alias("cif"), "credit_score", "balance", "churn"
+    )
+    named = profiles.filter(F.col("name").isNotNull() & F.col("surname").isNotNull()).select(
+        "cif", "name", "surname", "country"
+    )
+    per_name = (
+        named.join(churned, "cif")
+        .groupBy("name", "surname")
+        .agg(
+            F.count(F.lit(1)).alias("_matches"),
+            F.min_by(F.struct("cif", "credit_score", "balance", "churn", "country"), "cif").alias("_one"),
         )
+        .filter(F.col("_matches") == 1)
+        .select("name", "surname", "_one.*")
     )
-    offers = offer_by_name(churned.select("name", "surname").distinct(), accounts, profiles)
-    good = offers.filter((F.col("status") == rules.OK) & (F.col("offer") > 0))
-    return churned.join(good, ["name", "surname"]).select(
-        "customer_id", "name", "surname", "country", "offer"
+    eligible = ~F.coalesce(rules.denial(rules.ELIGIBILITY_MIN_BALANCE), F.lit(False))
+    offer = rules.winback_offer_amount().cast(rules.OFFER)
+    return (
+        per_name.filter(eligible)
+        .select(F.col("cif").alias("customer_id"), "name", "surname", "country", offer.alias("offer"))
+        .filter(F.col("offer") > 0)
     )
 
 
