@@ -69,10 +69,12 @@ def match_groups(profiles: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(profiles.sparkSession)
     edges = profile_keys(profiles).persist()
     hot = hot_keys(edges, "key")
-    labels = edges.select("cif").distinct().withColumn("label", F.col("cif"))
-    total = _label_total(labels)
+    labels = None
+    total = edges.select("cif").distinct().agg(F.sum(F.col("cif").cast("decimal(38,0)"))).first()[0] or 0
     while True:
-        per_key = edges.join(labels, "cif").groupBy("key").agg(F.min("label").alias("key_label"))
+        # Every profile starts labelled with its own cif, so the first round needs no join.
+        labelled = edges.withColumn("label", F.col("cif")) if labels is None else edges.join(labels, "cif")
+        per_key = labelled.groupBy("key").agg(F.min("label").alias("key_label"))
         labels = (
             salted_join(edges, per_key, "key", salt_by=["cif"], how="inner", hot=hot)
             .groupBy("cif")
