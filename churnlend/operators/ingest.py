@@ -82,6 +82,24 @@ def validate_profile_landing(landing: DataFrame) -> DataFrame:
     return row_checks.unionByName(dups)
 
 
+def conform_profile_lines(landing: DataFrame, violations: DataFrame | None = None) -> DataFrame:
+    """The valid raw profile lines as typed customer_info rows.
+
+    Text that is empty after trimming becomes NULL; other text is kept exactly
+    as delivered. Lines with any violation are left out.
+    """
+    if violations is None:
+        violations = validate_profile_landing(landing)
+    lines = _profile_lines(landing)
+    valid = lines.join(violations.select(*LINE_KEY), LINE_KEY, "left_anti")
+    return valid.select(
+        F.col("_cif").alias("cif"),
+        *[blank_to_null(c).alias(c) for c in ("name", "surname", "gender")],
+        parse_integer("age", "int").alias("age"),
+        *[blank_to_null(c).alias(c) for c in ("job", "marital", "education", "country")],
+    )
+
+
 def load_customer_info(
     profiles: DataFrame, landing: DataFrame, violations: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -95,14 +113,7 @@ def load_customer_info(
     """
     if violations is None:
         violations = validate_profile_landing(landing)
-    lines = _profile_lines(landing)
-    valid = lines.join(violations.select(*LINE_KEY), LINE_KEY, "left_anti")
-    conformed = valid.select(
-        F.col("_cif").alias("cif"),
-        *[blank_to_null(c).alias(c) for c in ("name", "surname", "gender")],
-        parse_integer("age", "int").alias("age"),
-        *[blank_to_null(c).alias(c) for c in ("job", "marital", "education", "country")],
-    )
+    conformed = conform_profile_lines(landing, violations)
     kept = profiles.join(conformed.select("cif"), "cif", "left_anti")
     return kept.unionByName(conformed), violations
 
@@ -198,3 +209,30 @@ def landing_batch_audit(landing: DataFrame) -> DataFrame:
         (F.col("distinct_lines") - F.col("valid_lines")).alias("invalid_lines"),
         (F.col("loaded_at") > F.col("_first")).alias("late"),
     )
+
+
+PROFILE_TABLES = ("customer_info",)
+ACCOUNT_TABLES = ("customer_churn_info", "updated_list")
+"""Tables delivered as raw text lines: profiles, and accounts (full or as an update feed)."""
+
+
+def constraint_violations(raw: DataFrame, table: str) -> DataFrame:
+    """Every value in raw lines for ``table`` that its typed schema would refuse."""
+    if table in PROFILE_TABLES:
+        return validate_profile_landing(raw)
+    if table in ACCOUNT_TABLES:
+        return validate_account_landing(raw)
+    raise ValueError(f"no raw delivery format for table {table!r}")
+
+
+def load_table(raw: DataFrame, table: str) -> DataFrame:
+    """Raw lines for ``table`` conformed to its schema, leaving out every line with a violation.
+
+    Account lines keep their ``batch_id`` and ``loaded_at``, so monthly files
+    can be applied in order.
+    """
+    if table in PROFILE_TABLES:
+        return conform_profile_lines(raw)
+    if table in ACCOUNT_TABLES:
+        return conform_account_batches(raw)[0]
+    raise ValueError(f"no raw delivery format for table {table!r}")

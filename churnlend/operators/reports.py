@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlend.functions.text import plain_number
 
@@ -21,13 +22,26 @@ def _text(c: str):
     return F.coalesce(F.col(c).cast("string"), F.lit(""))
 
 
+def report_line(df: DataFrame, labels: dict[str, str]):
+    """One printed line per row: each column's label followed by its value, in ``labels`` order.
+
+    Numbers print in the bank's plain format, text as stored, NULL as nothing.
+    """
+    parts = []
+    for column, label in labels.items():
+        numeric = isinstance(df.schema[column].dataType, T.NumericType)
+        parts += [F.lit(label), plain_number(column) if numeric else _text(column)]
+    return F.concat_ws("", *parts)
+
+
+def report_lines(result: DataFrame, labels: dict[str, str]) -> DataFrame:
+    """Each result row rendered as one ``line``, such as ``Gender: F Count: 27``."""
+    return result.select(report_line(result, labels).alias("line"))
+
+
 def gender_lines(top_gender: DataFrame) -> DataFrame:
     """'Gender: <g> Count: <n>'."""
-    return _lines(
-        top_gender,
-        "gender",
-        F.concat_ws("", F.lit("Gender: "), _text("gender"), F.lit(" Count: "), plain_number("churn_count")),
-    )
+    return _lines(top_gender, "gender", report_line(top_gender, {"gender": "Gender: ", "churn_count": " Count: "}))
 
 
 def salary_lines(band: DataFrame) -> DataFrame:
@@ -47,11 +61,7 @@ def country_lines(countries: DataFrame) -> DataFrame:
 
 def balance_lines(balances: DataFrame) -> DataFrame:
     """' Customer: <id> Balance: <b>' (with the leading space)."""
-    return _lines(
-        balances,
-        "balance",
-        F.concat_ws("", F.lit(" Customer: "), plain_number("customer_id"), F.lit(" Balance: "), plain_number("balance")),
-    )
+    return _lines(balances, "balance", report_line(balances, {"customer_id": " Customer: ", "balance": " Balance: "}))
 
 
 def churn_report_lines(

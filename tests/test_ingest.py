@@ -95,3 +95,28 @@ def test_account_parsing_and_duplicates(spark):
     assert set(got) == {("2026-01", 1), ("2026-02", 4)}
     assert got[("2026-01", 1)]["balance"] == Decimal("1.01")
     assert got[("2026-01", 1)]["estimated_salary"] == Decimal("0.00")
+
+
+def test_load_table_and_constraint_violations_by_table(spark, data_dir):
+    import pytest
+
+    from churnlend.operators import ingest
+    from churnlend.sources.tables import read_table
+
+    base = f"{data_dir}/odd"
+    profiles = read_table(spark, base, "profile_landing")
+    accounts = read_table(spark, base, "account_landing")
+    assert sorted(ingest.constraint_violations(profiles, "customer_info").collect()) == sorted(
+        ingest.validate_profile_landing(profiles).collect()
+    )
+    assert sorted(ingest.constraint_violations(accounts, "updated_list").collect()) == sorted(
+        ingest.validate_account_landing(accounts).collect()
+    )
+    loaded = ingest.load_table(profiles, "customer_info")
+    assert loaded.columns == read_table(spark, base, "customer_info").columns
+    bad = ingest.constraint_violations(profiles, "customer_info").select("source_file", "line_no").distinct().count()
+    distinct_lines = profiles.dropDuplicates(["source_file", "line_no"]).count()
+    assert loaded.count() == distinct_lines - bad
+    assert ingest.load_table(accounts, "customer_churn_info").count() == ingest.conform_account_batches(accounts)[0].count()
+    with pytest.raises(ValueError):
+        ingest.load_table(profiles, "credit_request")

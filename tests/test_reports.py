@@ -17,3 +17,16 @@ def test_plain_number(spark):
 def test_plain_integers(spark):
     df = spark.createDataFrame([(0,), (10,), (-7,)], "x bigint")
     assert [r[0] for r in df.select(plain_number("x")).collect()] == ["0", "10", "-7"]
+
+
+def test_report_lines_label_every_column(spark):
+    from churnlend.operators.reports import report_lines
+
+    df = spark.createDataFrame(
+        [("F", 27), (None, 3), ("M", None)], "gender string, churn_count bigint"
+    )
+    got = [r[0] for r in report_lines(df, {"gender": "Gender: ", "churn_count": " Count: "}).collect()]
+    assert got == ["Gender: F Count: 27", "Gender:  Count: 3", "Gender: M Count: "]
+    money = spark.createDataFrame([(7, Decimal("1500.50"))], "customer_id bigint, balance decimal(12,2)")
+    line = report_lines(money, {"customer_id": " Customer: ", "balance": " Balance: "}).first()[0]
+    assert line == " Customer: 7 Balance: 1500.5"
