@@ -44,3 +44,35 @@ def test_distinct_value_ranks_broadcast_a_bounded_list(spark, data_dir):
     plan = _plan(queries.top_churned_balances(spark, f"{data_dir}/sf0.001"))
     assert "TakeOrderedAndProject(limit=10" in plan or "CollectLimit" in plan or "limit=10" in plan
     assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan
+
+
+def test_limit_refresh_is_one_projection(spark, data_dir):
+    from churnlend.operators import maintenance
+    from churnlend.sources.tables import read_table
+
+    accounts = read_table(spark, f"{data_dir}/sf0.001", "customer_churn_info")
+    plan = _plan(maintenance.refresh_credit_limits(accounts))
+    assert "Exchange" not in plan
+
+
+PARTITION_FREE = [
+    "top_churn_countries", "lowest_salary_band", "top_churned_balances", "top_balances_per_country",
+    "repeat_applicants_30d", "rolling_30d_requested", "application_gaps", "median_salary_by_country",
+    "accounts_as_of_batch", "namesake_groups", "decide_credit_requests", "approx_top_applicants",
+]
+
+
+@pytest.mark.parametrize("name", PARTITION_FREE)
+def test_result_does_not_depend_on_partitioning(spark, data_dir, name):
+    from tests.compare import rows_of_spark
+
+    base = f"{data_dir}/sf0.01"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted(rows_of_spark(getattr(queries, name)(spark, base)), key=repr))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
