@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlend.operators.joins import hot_keys, salted_join
+from churnlend.operators.joins import salt_plan, salted_join
 from churnlend.sources.snapshots import ensure_checkpoint_dir
 
 # Letters folded to ASCII, as (from, to) strings of equal length: Azerbaijani
@@ -68,7 +68,7 @@ def match_groups(profiles: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(profiles.sparkSession)
     edges = profile_keys(profiles).persist()
-    hot = hot_keys(edges, "key")
+    hot = salt_plan(edges, "key")
     labels = None
     total = edges.select("cif").distinct().agg(F.sum(F.col("cif").cast("decimal(38,0)"))).first()[0] or 0
     while True:
