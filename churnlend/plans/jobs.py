@@ -158,7 +158,8 @@ def sync_accounts_from_landing(
     state = maintenance.initial_state(accounts) if resume is None else spark.read.parquet(state_path(resume))
     pending = batch_ids[start:]
     if pending:
-        step = batches.filter(F.col("batch_id").isin(pending))
+        # Pending batches are exactly those after the resumed one.
+        step = batches if resume is None else batches.filter(F.col("batch_id") > resume)
         state = write_snapshot(maintenance.apply_batches(state, step), state_path(pending[-1]))
         for batch_id in pending:
             _write_text(spark, marker(batch_id), json.dumps({"batch_id": batch_id, "state": pending[-1]}))
