@@ -95,3 +95,21 @@ def test_sync_from_landing_reapplies_after_a_late_batch(spark, data_dir, scratch
     assert rerun == sorted(maintenance.sync_from_batches(accts, batches).collect())
     again = sorted(jobs.sync_accounts_from_landing(accts, batches, work).collect())
     assert again == rerun
+
+
+def test_sync_from_landing_repeats_a_step_whose_markers_were_not_all_written(spark, data_dir, scratch):
+    from churnlend.sources.tables import read_table
+
+    base = f"{data_dir}/sf0.001"
+    accts = read_table(spark, base, "customer_churn_info")
+    batches, _ = ingest.conform_account_batches(read_table(spark, base, "account_landing"))
+    batches = write_snapshot(batches, os.path.join(scratch, "batches"))
+    ids = sorted(r[0] for r in batches.select("batch_id").distinct().collect())
+    work = os.path.join(scratch, "work")
+    first = jobs.sync_accounts_from_landing(accts, batches.filter(F.col("batch_id") <= ids[0]), work).collect()
+    jobs.sync_accounts_from_landing(accts, batches, work)
+    # As if the run stopped after writing its state and only some of its markers.
+    os.remove(os.path.join(work, "applied", ids[-1]))
+    resumed = sorted(jobs.sync_accounts_from_landing(accts, batches, work).collect())
+    assert resumed == sorted(maintenance.sync_from_batches(accts, batches).collect())
+    assert sorted(first) == sorted(maintenance.sync_from_batches(accts, batches.filter(F.col("batch_id") <= ids[0])).collect())
