@@ -90,11 +90,15 @@ def match_groups(profiles: DataFrame) -> DataFrame:
 
 
 def namesake_fuzzy_match(profiles: DataFrame) -> DataFrame:
-    """Profiles linked to at least one other profile, with their group and its size."""
+    """Profiles linked to at least one other profile, with their group and its size.
+
+    A group can hold a large share of all profiles (a very common name), so
+    its members are joined to the group's size with ``salted_join``.
+    """
     groups = match_groups(profiles)
     sizes = groups.groupBy("match_group").agg(F.count(F.lit(1)).alias("group_size")).filter(F.col("group_size") > 1)
     return (
-        groups.join(sizes, "match_group")
+        salted_join(groups, sizes, "match_group", salt_by=["cif"], how="inner")
         .join(profiles.select("cif", "name", "surname"), "cif")
         .select("cif", "name", "surname", "match_group", "group_size")
     )
