@@ -33,6 +33,7 @@ COORDINATES = 32
 MISS = 2e-5
 #: Members of a posting, and of a family with their full sets, that one task compares at once.
 POSTING_BLOCK, FAMILY_BLOCK = 1000, 100
+MEMBER_BITS = 1 << 26
 
 _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -139,6 +140,20 @@ def _shingles_of(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInPandas(run, "node long, family long, shingles binary")
 
 
+def _only_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows of `docs` whose `node` may be in `members`, found without moving their texts.
+
+    The members set bits in a map of `MEMBER_BITS`, which is 8 MB at most whatever their number; some
+    other rows pass with them, and a join sorts those out.
+    """
+    bit = F.pmod(F.xxhash64("node"), F.lit(MEMBER_BITS)) + 1
+    bits = members.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("_bits"))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8) + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1
+    return docs.withColumn("_part", F.bitmap_bucket_number(bit)).join(F.broadcast(bits), "_part").filter(marked).drop("_part", "_bits")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): each document and the smallest id it is linked to.
 
@@ -156,7 +171,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     families = connected_components(map_groups(postings, ["posting", "left", "right"], _agreeing(needed), "a long, b long"))
 
     family_of = families.select("node", F.col("component").alias("family"))
-    texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text")).join(family_of, "node").dropDuplicates(["node"])
+    texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text"))
+    texts = _only_members(texts, family_of).join(family_of, "node").dropDuplicates(["node"])
     sets = in_block_pairs(stored(_shingles_of(texts, width), "family-shingles"), "family", "node", FAMILY_BLOCK)
     linked = connected_components(map_groups(sets, ["family", "left", "right"], _linked(percent), "a long, b long"))
 
