@@ -63,7 +63,7 @@ def churn_trend_by_batch(batches: DataFrame) -> DataFrame:
         F.sum("balance").cast("decimal(22,2)").alias("total_balance"),
     )
     return out.select(
-        "batch_id", "customers", "churned", (F.col("churned") / F.col("customers")).alias("churn_rate"), "total_balance"
+        "batch_id", "customers", "churned", F.try_divide("churned", "customers").alias("churn_rate"), "total_balance"
     )
 
 

@@ -4,7 +4,7 @@ Names are folded to a plain form: lower case; the letters of the bank's
 alphabets (Azerbaijani, Turkish and accented Latin) mapped to ASCII;
 doubled letters collapsed; anything but letters removed. That absorbs case,
 spacing, transliteration and doubling differences. For one typing error,
-each long enough folded key also emits its one-letter deletions: two keys
+each folded key also emits its one-letter deletions: two keys
 within one insertion, deletion or substitution share a deletion.
 
 Profiles and keys form a graph, and the groups are its connected components.
@@ -28,27 +28,20 @@ from churnlend.sources.snapshots import ensure_checkpoint_dir
 FOLD_FROM = "əıöüşçğáàâäãåéèêëíìîïóòôõúùûñýž"
 FOLD_TO = "aiouscgaaaaaaeeeeiiiioooouuunyz"
 
-MIN_KEY_FOR_TYPOS = 8
-"""Only folded keys at least this long emit one-letter deletions."""
-
 def folded(value: str | Column) -> Column:
-    """The plain form of a name: lower case, ASCII letters, no doubled letters."""
+    """The plain form of a name: lower case, letters of any script, no doubled letters."""
     v = F.col(value) if isinstance(value, str) else value
     v = F.translate(F.lower(v), FOLD_FROM, FOLD_TO)
-    v = F.regexp_replace(v, r"[^a-z]", "")
+    v = F.regexp_replace(v, r"[^\p{L}\p{M}]", "")
     return F.regexp_replace(v, r"(.)\1+", "$1")
 
 
 def profile_keys(profiles: DataFrame) -> DataFrame:
-    """(cif, key) edges: the folded name key and, for long keys, its one-letter deletions."""
+    """(cif, key) edges: the folded name key and its one-letter deletions."""
     base = profiles.filter(F.col("name").isNotNull() & F.col("surname").isNotNull()).select(
         "cif", F.concat_ws(" ", folded("name"), folded("surname")).alias("key")
     ).filter(F.length("key") > 1)
-    n = F.length("key")
-    variants = F.when(
-        n >= MIN_KEY_FOR_TYPOS,
-        F.expr("transform(sequence(1, length(key)), i -> concat(substring(key, 1, i - 1), substring(key, i + 1)))"),
-    ).otherwise(F.array())
+    variants = F.expr("transform(sequence(1, length(key)), i -> concat(substring(key, 1, i - 1), substring(key, i + 1)))")
     return base.select("cif", F.explode(F.array_union(F.array(F.col("key")), variants)).alias("key")).distinct()
 
 

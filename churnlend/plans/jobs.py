@@ -1,7 +1,7 @@
 """Jobs that persist results: snapshots, the credit log, quarantines and compaction.
 
 Every job writes to a location other than the one it reads, and a rerun on
-the same input leaves the same data: snapshots are overwritten whole, and
+the same input leaves the same data: snapshots get a new version, and
 partitioned outputs (the credit log by batch, limit snapshots by month) are
 replaced one partition at a time with dynamic partition overwrite. Writing and
 reading back also cuts the lineage of long plans.
@@ -12,13 +12,14 @@ from __future__ import annotations
 import json
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlend.functions import rules
+from churnlend.functions.time import whole_second
 from churnlend.operators import ingest, maintenance
 from churnlend.schemas import ACCOUNT_VALUE_COLUMNS, LOGGED_AMOUNT
-from churnlend.sources.snapshots import write_partition, write_snapshot
+from churnlend.sources.snapshots import read_snapshot, write_partition, write_snapshot
 
 LOG_COLUMNS = ["customer_id", "sys_date", "amount", "credit_result"]
 
@@ -33,12 +34,23 @@ def log_rows(decisions: DataFrame) -> DataFrame:
     return decisions.filter(F.col("status") == rules.OK).select(
         "request_id",
         "customer_id",
-        F.date_trunc("second", stamp).cast("timestamp_ntz").alias("sys_date"),
+        whole_second(stamp).alias("sys_date"),
         F.col("amount").cast(LOGGED_AMOUNT).alias("amount"),
         F.col("credit_result").cast("int").alias("credit_result"),
     )
 
 
+def fingerprint(df: DataFrame) -> Column:
+    """An aggregate that tells row sets apart, whatever the order of their rows."""
+    rows = F.xxhash64(*[F.col(c) for c in sorted(df.columns)]).cast("decimal(38,0)")
+    return F.concat_ws("-", F.count(F.lit(1)), F.coalesce(F.sum(rows), F.lit(0)))
+
+
+def delivery_name(apps: DataFrame) -> str:
+    """A name for one delivery of applications, the same whenever it is delivered again."""
+    return apps.agg(fingerprint(apps)).first()[0]
+
+
 def append_credit_log(decisions: DataFrame, log_path: str, batch_id: str) -> DataFrame:
     """Append one batch of decisions to the credit log, exactly once.
 
@@ -135,13 +147,18 @@ def sync_accounts_from_landing(
     all batches before them, are marked, so no batch is ever applied twice to a
     state. A stop before the markers are written only repeats the step. A batch
     that lands late, with an id below batches already applied, makes the run
-    start again from the latest state before it. The final accounts are
+    start again from the latest state before it, and so does a batch whose rows
+    have changed since, such as by a second file for its month. Markers hold a
+    fingerprint of the batch and of the accounts the run started from; when the
+    accounts have changed, everything is applied anew. The final accounts are
     written to ``work_path/final``.
     """
     spark = accounts.sparkSession
     batches = batches.select("customer_id", *ACCOUNT_VALUE_COLUMNS, "batch_id")
-    # One id per landed monthly file: a short list.
-    batch_ids = sorted(r[0] for r in batches.select("batch_id").distinct().collect())
+    # One row per landed month: a short list.
+    rows_of = {r[0]: r[1] for r in batches.groupBy("batch_id").agg(fingerprint(batches)).collect()}
+    batch_ids = sorted(rows_of)
+    base = accounts.agg(fingerprint(accounts)).first()[0]
 
     def state_path(batch_id: str) -> str:
         return posixpath.join(work_path, "state", batch_id)
@@ -153,16 +170,19 @@ def sync_accounts_from_landing(
     for i, batch_id in enumerate(batch_ids):
         if not _exists(spark, marker(batch_id)):
             break
-        if json.loads(_read_text(spark, marker(batch_id))).get("state") == batch_id:
+        applied = json.loads(_read_text(spark, marker(batch_id)))
+        if applied.get("rows") != rows_of[batch_id] or applied.get("accounts") != base:
+            break
+        if applied.get("state") == batch_id:
             resume, start = batch_id, i + 1
-    state = maintenance.initial_state(accounts) if resume is None else spark.read.parquet(state_path(resume))
+    state = maintenance.initial_state(accounts) if resume is None else read_snapshot(spark, state_path(resume))
     pending = batch_ids[start:]
     if pending:
         # Pending batches are exactly those after the resumed one.
         step = batches if resume is None else batches.filter(F.col("batch_id") > resume)
         state = write_snapshot(maintenance.apply_batches(state, step), state_path(pending[-1]))
         for batch_id in pending:
-            _write_text(spark, marker(batch_id), json.dumps({"batch_id": batch_id, "state": pending[-1]}))
+            _write_text(spark, marker(batch_id), json.dumps({"batch_id": batch_id, "state": pending[-1], "rows": rows_of[batch_id], "accounts": base}))
     return write_snapshot(state, posixpath.join(work_path, "final"))
 
 

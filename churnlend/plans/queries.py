@@ -124,10 +124,15 @@ def decide_credit_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def log_credit_requests(spark: SparkSession, base: str) -> DataFrame:
-    """Append the decided applications to the credit log once; return the appended rows."""
+    """Append the decided applications to the credit log once; return the appended rows.
+
+    Each delivery is a part of the log of its own, named by its content: other
+    deliveries stay, and the same one delivered again adds nothing.
+    """
     (accounts,) = _tables(spark, base, "customer_churn_info")
-    decided = credit.decide_credit_requests(applications(spark, base), accounts)
-    return jobs.append_credit_log(decided, _out(spark, base, "credit_log"), "credit_applications")
+    delivered = applications(spark, base)
+    decided = credit.decide_credit_requests(delivered, accounts)
+    return jobs.append_credit_log(decided, _out(spark, base, "credit_log"), jobs.delivery_name(delivered))
 
 
 def offer_by_id(spark: SparkSession, base: str) -> DataFrame:
@@ -274,7 +279,9 @@ def sync_accounts_from_landing(spark: SparkSession, base: str) -> DataFrame:
 def accounts_as_of_batch(spark: SparkSession, base: str, as_of: str = "2026-06") -> DataFrame:
     """The accounts as they stood after applying the monthly files up to ``as_of``."""
     (accounts,) = _tables(spark, base, "customer_churn_info")
-    batches = account_batches(spark, base).filter(F.col("batch_id") <= as_of)
+    (landing,) = _tables(spark, base, "account_landing")
+    # Whether a line is valid depends on its own month only, so later months need no checking.
+    batches, _ = ingest.conform_account_batches(landing.filter(F.col("batch_id") <= as_of))
     return maintenance.sync_from_batches(accounts, batches)
 
 

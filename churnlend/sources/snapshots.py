@@ -9,6 +9,8 @@ that produced it.
 from __future__ import annotations
 
 import posixpath
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,15 +71,38 @@ def assert_not_reading(df: DataFrame, path: str) -> None:
             raise ValueError(f"refusing to overwrite {path}: it is an input of the plan being written")
 
 
+def _complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """The finished versions under ``path``, oldest first; anything else in the folder is refused."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    names = sorted(status.getPath().getName() for status in fs.listStatus(folder))
+    if other := [n for n in names if not n.startswith("version=")]:
+        raise ValueError(f"refusing to write a snapshot to {path}: it holds other files, such as {other[0]}")
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return [n for n in names if fs.exists(done(posixpath.join(path, n, "_SUCCESS")))]
+
+
 def write_snapshot(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
-    """Write ``df`` as a complete snapshot at ``path`` and return the stored rows.
+    """Write ``df`` as a new version of the snapshot at ``path`` and return the stored rows.
 
-    A rerun with the same input replaces the snapshot with identical rows.
+    Earlier versions stay as they are: results that read them remain valid, and
+    a write that fails leaves the latest complete version in place.
     """
-    assert_not_reading(df, path)
+    _complete_versions(df.sparkSession, path)
+    version = posixpath.join(path, f"version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
     out = df.repartition(partitions) if partitions else df
-    out.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    out.write.parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version of the snapshot at ``path``."""
+    versions = _complete_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no complete snapshot at {path}")
+    return spark.read.parquet(posixpath.join(path, versions[-1]))
 
 
 def write_partition(df: DataFrame, path: str, column: str, value: str) -> DataFrame:

@@ -1,25 +1,23 @@
 """Streaming jobs over credit applications as they arrive.
 
-Applications are read as a stream of files. Resent copies (equal rows) are
-dropped by a stateful de-duplication whose state is bounded by a watermark:
-a copy carries the same event times as the original, so once the watermark
-has passed it the copy is late and dropped as well.
+Applications are read as a stream of files, which may land in any order. A
+resent copy is known by its request in the stored log, so deciding keeps no
+state in memory and never takes a late file for a copy.
 """
 
 from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from churnlend.functions.time import MICROS_PER_DAY, as_instant, as_local, micros_between
 from churnlend.operators import credit
 from churnlend.plans.jobs import log_rows
-from churnlend.sources.snapshots import write_partition
-
-RESEND_HORIZON = "1 day"
-"""How far arrival order may be out of order before a row counts as a resent copy."""
+from churnlend.schemas import TABLES
+from churnlend.sources.snapshots import ensure_checkpoint_dir, write_partition
 
 LATENESS_LIMIT = "24 hours"
 """Applications received later than this after the customer applied are not counted."""
@@ -27,6 +25,10 @@ LATENESS_LIMIT = "24 hours"
 DECISION_COLUMNS = ["request_id", "customer_id", "sys_date", "amount", "credit_result"]
 
 
+def _empty(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], TABLES["credit_applications"])
+
+
 def _run(stream_writer, checkpoint: str, available_now: bool = True):
     writer = stream_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -46,19 +48,24 @@ def stream_credit_decisions(
     of the log sink, so a replayed batch replaces its rows.
     """
     sink = posixpath.join(out_path, "log")
-    fresh = (
-        apps.withColumn("_received", as_instant("received_at"))
-        .withWatermark("_received", RESEND_HORIZON)
-        .dropDuplicates(["request_id", "_received"])
-    )
+    spark = accounts.sparkSession
+    ensure_checkpoint_dir(spark)
+    logged = log_rows(credit.decide_credit_requests(_empty(spark), accounts)).select(*DECISION_COLUMNS)
+    schema = StructType([*logged.schema.fields, StructField("epoch", StringType())])
+    write_partition(logged, sink, "epoch", "none")  # an empty log is a log as well
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        decided = credit.decide_credit_requests(batch.drop("_received"), accounts)
-        write_partition(log_rows(decided).select(*DECISION_COLUMNS), sink, "epoch", str(epoch_id))
-
-    _run(fresh.writeStream.foreachBatch(write_batch), posixpath.join(out_path, "checkpoint"), available_now)
-    spark = accounts.sparkSession
-    return spark.read.parquet(sink).select(*DECISION_COLUMNS)
+        decided = credit.decide_credit_requests(batch.dropDuplicates(["request_id"]), accounts)
+        rows = log_rows(decided).select(*DECISION_COLUMNS)
+        # A copy has the time stamp of its original, so only that span of the log is looked at.
+        span = rows.agg(F.min("sys_date"), F.max("sys_date")).first()
+        if span[0] is not None:
+            earlier = spark.read.schema(schema).parquet(sink).filter((F.col("epoch") != str(epoch_id)) & F.col("sys_date").between(*map(F.lit, span)))
+            rows = rows.join(earlier.select("request_id"), "request_id", "left_anti").select(*DECISION_COLUMNS).checkpoint()
+        write_partition(rows, sink, "epoch", str(epoch_id))
+
+    _run(apps.writeStream.foreachBatch(write_batch), posixpath.join(out_path, "checkpoint"), available_now)
+    return spark.read.schema(schema).parquet(sink).select(*DECISION_COLUMNS)
 
 
 def hourly_customer_counts(apps: DataFrame, out_path: str, available_now: bool = True) -> DataFrame:

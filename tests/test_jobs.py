@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from churnlend.operators import credit, ingest, maintenance
 from churnlend.plans import jobs
 from churnlend.schemas import CREDIT_APPLICATIONS
-from churnlend.sources.snapshots import write_snapshot
+from churnlend.sources.snapshots import read_snapshot, write_snapshot
 from tests.fixtures import accounts
 
 
@@ -113,3 +113,52 @@ def test_sync_from_landing_repeats_a_step_whose_markers_were_not_all_written(spa
     resumed = sorted(jobs.sync_accounts_from_landing(accts, batches, work).collect())
     assert resumed == sorted(maintenance.sync_from_batches(accts, batches).collect())
     assert sorted(first) == sorted(maintenance.sync_from_batches(accts, batches.filter(F.col("batch_id") <= ids[0])).collect())
+
+
+def test_sync_from_landing_notices_changed_batches_and_accounts(spark, data_dir, scratch):
+    from churnlend.sources.tables import read_table
+
+    base = f"{data_dir}/sf0.001"
+    accts = read_table(spark, base, "customer_churn_info")
+    batches, _ = ingest.conform_account_batches(read_table(spark, base, "account_landing"))
+    batches = write_snapshot(batches, os.path.join(scratch, "batches"))
+    month = batches.agg(F.min("batch_id")).first()[0]
+    second_file = (F.col("batch_id") == month) & (F.col("customer_id") % 2 == 0)
+    work = os.path.join(scratch, "work")
+    jobs.sync_accounts_from_landing(accts, batches.filter(~second_file), work)
+    rerun = sorted(jobs.sync_accounts_from_landing(accts, batches, work).collect())
+    assert rerun == sorted(maintenance.sync_from_batches(accts, batches).collect())
+    fewer = accts.filter(F.col("customer_id") % 3 > 0)
+    again = sorted(jobs.sync_accounts_from_landing(fewer, batches, work).collect())
+    assert again == sorted(maintenance.sync_from_batches(fewer, batches).collect())
+
+
+def test_earlier_snapshots_stay_readable(spark, scratch):
+    path = os.path.join(scratch, "table")
+    first = write_snapshot(spark.range(3), path)
+    write_snapshot(spark.range(5), path)
+    failing = spark.range(9).selectExpr("cast(raise_error('made to fail') as bigint) id")
+    with pytest.raises(Exception, match="made to fail"):
+        write_snapshot(failing, path)
+    assert first.count() == 3 and read_snapshot(spark, path).count() == 5
+
+
+def test_each_delivery_has_its_own_part_of_the_log(spark, scratch):
+    accts = accounts(spark, [(1, 700, "100", 0), (2, 700, "100", 0)])
+    log = os.path.join(scratch, "log")
+    early, late = _apps(spark).filter("request_id <= 2"), _apps(spark).filter("request_id > 2")
+    for delivered in (early, late, early):
+        jobs.append_credit_log(credit.decide_credit_requests(delivered, accts), log, jobs.delivery_name(delivered))
+    assert spark.read.parquet(log).count() == 3
+
+
+def test_log_times_do_not_shift_in_zones_with_daylight_saving(spark):
+    stamp = dt.datetime(2026, 3, 8, 2, 30, 0, 999999)  # skipped by New York's clocks
+    apps = spark.createDataFrame([(1, 1, Decimal("1.00"), stamp, stamp)], CREDIT_APPLICATIONS)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        decided = credit.decide_credit_requests(apps, accounts(spark, [(1, 700, "100", 0)]))
+        assert jobs.log_rows(decided).first()["sys_date"] == stamp.replace(microsecond=0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -11,7 +11,7 @@ from tests.fixtures import profiles
 
 def _fold(s: str) -> str:
     s = s.lower().translate(str.maketrans(matching.FOLD_FROM, matching.FOLD_TO))
-    s = "".join(c for c in s if "a" <= c <= "z")
+    s = "".join(c for c in s if c.isalpha())
     out = []
     for c in s:
         if not out or out[-1] != c:
@@ -26,8 +26,7 @@ def _keys(name, surname):
     if len(key) <= 1:
         return set()
     keys = {key}
-    if len(key) >= matching.MIN_KEY_FOR_TYPOS:
-        keys |= {key[:i] + key[i + 1:] for i in range(len(key))}
+    keys |= {key[:i] + key[i + 1:] for i in range(len(key))}
     return keys
 
 

@@ -65,3 +65,14 @@ def test_hourly_counts_survive_restart(spark, data_dir, scratch):
         .collect()
     )
     assert got == want
+
+
+def test_files_landing_out_of_order_lose_no_decision(spark, data_dir, scratch):
+    apps, folder, table = _split_feed(spark, data_dir, scratch)
+    accounts = read_table(spark, f"{data_dir}/sf0.001", "customer_churn_info")
+    out = os.path.join(scratch, "out")
+    for part in ("part2", "part1"):
+        _land(scratch, table, part)
+        got = stream_apps.stream_credit_decisions(read_stream(spark, folder, "credit_applications"), accounts, out)
+    want = jobs.log_rows(credit.decide_credit_requests(apps.dropDuplicates(["request_id"]), accounts))
+    assert sorted(got.collect()) == sorted(want.collect())
