@@ -241,7 +241,8 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
 def fit_words(texts: list[str], toxic: np.ndarray) -> WordScorer:
     """Fit the machine on documents; without any telling word, every document gets the base rate."""
     rng = random.Random(7)
-    docs = [frozenset(map(_plain, t.lower().split())) for t in texts]
+    one: dict[str, str] = {}  # each distinct word is held once, however many documents have it
+    docs = [frozenset([one.setdefault(w, w) for w in map(_plain, t.lower().split())]) for t in texts]
     bad = telling_words(docs, toxic)
     if not bad:
         rate = min(max(float(toxic.mean()) if len(toxic) else 0.0, 1e-3), 0.499)
