@@ -48,15 +48,6 @@ def month_start(ts: str | Column) -> Column:
     return F.trunc(F.to_date(_c(ts)), "month")
 
 
-def as_instant(ts: str | Column) -> Column:
-    """A TIMESTAMP_NTZ as the TIMESTAMP instant with the same UTC wall time.
-
-    Streaming watermarks and time windows need instants; converting through
-    epoch microseconds keeps hour alignment independent of the session zone.
-    """
-    return F.timestamp_micros(epoch_micros(ts))
-
-
-def as_local(instant: str | Column) -> Column:
-    """Inverse of ``as_instant``: the UTC wall time of an instant as TIMESTAMP_NTZ."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(instant)), _epoch())
+def from_epoch_micros(micros: Column) -> Column:
+    """Inverse of ``epoch_micros``."""
+    return F.timestamp_add("MICROSECOND", micros.cast("bigint"), _epoch())

@@ -2,8 +2,9 @@
 
 Rows with a known churn flag and a profile are split by customer number
 (``customer_id % 5 = 0`` held out). Missing numbers are imputed with the
-training medians and categories are indexed with a slot for unseen or
-missing values, so every account can be scored. The model is a gradient
+training medians; categories are hashed to a fixed number of slots, however
+many spellings and free texts there are, with one more for unseen or missing
+values, so every account can be scored. The model is a gradient
 boosted tree ensemble; quality is the area under the ROC curve on the
 held-out rows.
 """
@@ -18,13 +19,23 @@ CATEGORICAL = ["gender", "job", "marital", "education", "country"]
 PROFILE = ["gender", "age", "job", "marital", "education", "country"]
 
 
+CATEGORY_SLOTS = 127
+"""Values that a categorical feature can take; free text and its spellings share them."""
+
+
+def _category(column: str) -> F.Column:
+    """The slot of a category, the same for spellings that differ by case or outer spaces."""
+    text = F.lower(F.trim(F.col(column)))
+    return F.when(text.isNotNull(), F.pmod(F.xxhash64(text), F.lit(CATEGORY_SLOTS)).cast("string"))
+
+
 def model_rows(accounts: DataFrame, profiles: DataFrame, how: str = "inner") -> DataFrame:
     """Accounts with profile features, numbers as doubles and the label ``churn``."""
     joined = accounts.join(profiles.select(F.col("cif").alias("customer_id"), *PROFILE), "customer_id", how)
     return joined.select(
         "customer_id",
         *[F.col(c).cast("double").alias(c) for c in NUMERIC],
-        *CATEGORICAL,
+        *[_category(c).alias(c) for c in CATEGORICAL],
         "churn",
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlend.functions import rules
+from churnlend.operators import maintenance
 from churnlend.operators.order_stats import medians
 
 
@@ -167,3 +168,20 @@ def credit_exposure_by_country(accounts: DataFrame, profiles: DataFrame) -> Data
         F.coalesce(F.sum("max_cre_amount"), F.lit(0)).cast("decimal(24,3)").alias("stored_limit"),
         F.coalesce(F.sum(rules.offer_by_id_amount()), F.lit(0)).cast("decimal(24,3)").alias("offered"),
     )
+
+
+def winback_return_rate(accounts: DataFrame, batches: DataFrame, decisions: DataFrame, as_of: str) -> DataFrame:
+    """Of the customers churned after month ``as_of``, how many were back after all months.
+
+    They are compared by ``credit``: 'approved' if any application made by the
+    end of that month was approved, else 'refused' if any was refused, else
+    'none'. Each customer counts once.
+    """
+    churned = maintenance.sync_from_batches(accounts, batches.filter(F.col("batch_id") <= as_of)).filter("churn = 1").select("customer_id")
+    later = maintenance.sync_from_batches(accounts, batches).select("customer_id", F.coalesce(F.col("churn") == 0, F.lit(False)).alias("_back"))
+    in_time = decisions.filter(F.to_date("requested_at") <= F.last_day(F.to_date(F.lit(f"{as_of}-01"))))
+    best = in_time.filter(F.col("credit_result").isNotNull()).groupBy("customer_id").agg(F.max("credit_result").alias("_best"))
+    credit = F.when(F.col("_best") == 1, F.lit("approved")).when(F.col("_best") == 0, F.lit("refused")).otherwise(F.lit("none"))
+    rows = churned.join(later, "customer_id").join(best, "customer_id", "left")
+    counts = rows.groupBy(credit.alias("credit")).agg(F.count(F.lit(1)).alias("customers"), F.count(F.when(F.col("_back"), 1)).alias("returned"))
+    return counts.withColumn("return_rate", F.col("returned") / F.col("customers"))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlend.functions import rules
+from churnlend.functions.time import epoch_micros, whole_second
+from churnlend.operators import maintenance, timeline
 from churnlend.operators.joins import salted_join
 
 RULE_COLUMNS = ["customer_id", "credit_score", "churn", "balance"]
@@ -27,6 +29,15 @@ def _found() -> F.Column:
     return F.coalesce(F.col("_found"), F.lit(False))
 
 
+def _request_status() -> F.Column:
+    """``not_found``, ``bad_amount`` or ``ok``, the first that applies."""
+    return (
+        F.when(~_found(), F.lit(rules.NOT_FOUND))
+        .when(~rules.amount_fits_log("amount"), F.lit(rules.BAD_AMOUNT))
+        .otherwise(F.lit(rules.OK))
+    )
+
+
 def distinct_customers(requests: DataFrame) -> DataFrame:
     """Distinct non-NULL customer ids of a request table (partial aggregation absorbs hot customers)."""
     return requests.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
@@ -78,12 +89,7 @@ def decide_credit_requests(
     request id, so one customer's applications do not end up in one task.
     """
     joined = salted_join(requests, _rule_view(accounts), "customer_id", salt_by=["request_id"])
-    found = _found()
-    status = (
-        F.when(~found, F.lit(rules.NOT_FOUND))
-        .when(~rules.amount_fits_log("amount"), F.lit(rules.BAD_AMOUNT))
-        .otherwise(F.lit(rules.OK))
-    )
+    status = _request_status()
     return joined.select(
         *requests.columns,
         F.when(status == rules.OK, rules.request_result(min_balance)).alias("credit_result"),
@@ -91,6 +97,68 @@ def decide_credit_requests(
     )
 
 
+def credit_over_limit(decisions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Customers whose approved applications add up to more than their refreshed limit at some point.
+
+    Applications count in order of their log time, then request id; a NULL
+    amount adds nothing and a NULL limit is 0. ``request_id`` and ``over_since``
+    name the first application that passed the limit; ``approved_total`` is the
+    sum over all of them, which may be back under it.
+    """
+    stamp = whole_second(F.coalesce("requested_at", "received_at"))
+    approved = decisions.filter("credit_result = 1").select(
+        "request_id", "customer_id", stamp.alias("over_since"), F.coalesce("amount", F.lit(0)).alias("amount")
+    )
+    totals = timeline.running_total(approved.withColumn("_t", epoch_micros("over_since")), "customer_id", ["request_id"], "amount", "_total")
+    limits = maintenance.refresh_credit_limits(accounts).select(
+        "customer_id", F.coalesce("max_cre_amount", F.lit(0)).cast(rules.OFFER).alias("credit_limit")
+    )
+    over = F.when(F.col("_total") > F.col("credit_limit"), F.struct("over_since", "request_id"))
+    return (
+        salted_join(totals, limits, "customer_id", salt_by=["request_id"], how="inner")
+        .groupBy("customer_id", "credit_limit")
+        .agg(F.sum("amount").cast("decimal(20,2)").alias("approved_total"), F.min(over).alias("_first"))
+        .filter(F.col("_first").isNotNull())
+        .select("customer_id", "credit_limit", "approved_total", "_first.request_id", "_first.over_since")
+    )
+
+
+def decision_evidence(requests: DataFrame, accounts: DataFrame, batches: DataFrame) -> DataFrame:
+    """Each application with the account values held when the customer applied, and the decision they give.
+
+    A monthly row counts from its own landing time. Of those landed by then,
+    the latest month gives balance and churn; a customer without an account at
+    the start takes the score from the earliest month, and has no account
+    before the first landing. A customer's months are few, so they travel with
+    the account as one list and each application picks from it.
+    """
+    month = F.struct("batch_id", "loaded_at", "credit_score", "balance", "churn")
+    months = batches.groupBy("customer_id").agg(F.collect_list(month).alias("_months"))
+    held = _rule_view(accounts).join(months, "customer_id", "full")
+    decided_at = F.coalesce("requested_at", "received_at")
+    joined = salted_join(requests.withColumn("decided_at", decided_at), held, "customer_id", salt_by=["request_id"])
+    landed = joined.withColumn("_landed", F.expr("filter(_months, m -> m.loaded_at <= decided_at)"))
+    latest, earliest = F.array_max("_landed"), F.array_min("_landed")
+    start = _found()
+    seen = landed.select(
+        "request_id",
+        "customer_id",
+        "amount",
+        "decided_at",
+        F.when(start, F.col("credit_score")).otherwise(earliest["credit_score"]).alias("credit_score"),
+        F.when(latest.isNotNull(), latest["balance"]).otherwise(F.col("balance")).alias("balance"),
+        F.when(latest.isNotNull(), latest["churn"]).otherwise(F.col("churn")).alias("churn"),
+        latest["batch_id"].alias("last_batch"),
+        (start | latest.isNotNull()).alias("_found"),
+    )
+    status = _request_status()
+    return seen.select(
+        "request_id", "customer_id", "decided_at", "credit_score", "balance", "churn", "last_batch",
+        F.when(status == rules.OK, rules.request_result()).alias("credit_result"),
+        status.alias("status"),
+    )
+
+
 def offer_by_id(ids: DataFrame, accounts: DataFrame) -> DataFrame:
     """Maximum credit offer for each customer id in ``ids`` (0 without an account)."""
     joined = ids.select("customer_id").join(_rule_view(accounts), "customer_id", "left")

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlend.functions.text import blank_to_null, is_missing, parse_decimal, parse_integer, utf8_length
-from churnlend.schemas import ACCOUNT_VALUE_COLUMNS, MONEY, PROFILE_TEXT_LIMITS
+from churnlend.functions.time import whole_second
+from churnlend.operators.history import latest_account_state
+from churnlend.schemas import ACCOUNT_VALUE_COLUMNS, LOGGED_AMOUNT, MONEY, PROFILE_TEXT_LIMITS, TABLES
 
 LINE_KEY = ["source_file", "line_no"]
 
@@ -50,6 +52,12 @@ def _duplicate_keys(lines: DataFrame, parsed_key: str, scope: list[str]) -> Data
     return keyed.join(repeated, [*scope, parsed_key], "left_semi")
 
 
+def invalid_lines(landing: DataFrame, violations: DataFrame) -> DataFrame:
+    """Each distinct line that has violations, with all its values as delivered and ``violations``."""
+    listed = violations.groupBy(*LINE_KEY).agg(F.array_sort(F.collect_list(F.struct("column_name", "violation"))).alias("violations"))
+    return distinct_lines(landing).join(listed, LINE_KEY)
+
+
 def _profile_lines(landing: DataFrame) -> DataFrame:
     return distinct_lines(landing).withColumn("_cif", parse_integer("cif", "bigint"))
 
@@ -211,9 +219,39 @@ def landing_batch_audit(landing: DataFrame) -> DataFrame:
     )
 
 
+def validate_credit_request_landing(landing: DataFrame) -> DataFrame:
+    """Every violation in raw lines of the decision log: ``source_file, line_no, column_name, violation``.
+
+    Numbers follow the rules of the account files. The log has no key, so lines
+    that repeat a customer, or every value, are valid.
+    """
+    checks = [
+        _check(~is_missing(c) & typed.isNull(), c, BAD_NUMBER) for c, typed in _credit_request_values().items()
+    ]
+    return _explode_checks(distinct_lines(landing), checks, LINE_KEY)
+
+
+def _credit_request_values() -> dict[str, Column]:
+    return {
+        "customer_id": parse_integer("customer_id", "bigint"),
+        "amount": parse_decimal("amount", LOGGED_AMOUNT.precision, LOGGED_AMOUNT.scale),
+        "credit_result": parse_integer("credit_result", "int"),
+    }
+
+
+def conform_credit_request_lines(landing: DataFrame, violations: DataFrame | None = None) -> DataFrame:
+    """The valid raw lines as rows of the decision log, one each; missing values become NULL."""
+    if violations is None:
+        violations = validate_credit_request_landing(landing)
+    valid = distinct_lines(landing).join(violations.select(*LINE_KEY), LINE_KEY, "left_anti")
+    typed = _credit_request_values()
+    return valid.select(typed["customer_id"].alias("customer_id"), whole_second("sys_date").alias("sys_date"), *[typed[c].alias(c) for c in ("amount", "credit_result")])
+
+
 PROFILE_TABLES = ("customer_info",)
 ACCOUNT_TABLES = ("customer_churn_info", "updated_list")
-"""Tables delivered as raw text lines: profiles, and accounts (full or as an update feed)."""
+LOG_TABLES = ("credit_request",)
+"""Tables delivered as raw text lines: profiles, accounts (full or as an update feed), decisions."""
 
 
 def constraint_violations(raw: DataFrame, table: str) -> DataFrame:
@@ -222,17 +260,21 @@ def constraint_violations(raw: DataFrame, table: str) -> DataFrame:
         return validate_profile_landing(raw)
     if table in ACCOUNT_TABLES:
         return validate_account_landing(raw)
+    if table in LOG_TABLES:
+        return validate_credit_request_landing(raw)
     raise ValueError(f"no raw delivery format for table {table!r}")
 
 
 def load_table(raw: DataFrame, table: str) -> DataFrame:
-    """Raw lines for ``table`` conformed to its schema, leaving out every line with a violation.
+    """Raw lines for ``table`` as rows of its schema, leaving out every line with a violation.
 
-    Account lines keep their ``batch_id`` and ``loaded_at``, so monthly files
-    can be applied in order.
+    A customer in the account files of several months gets one row, the latest month's.
     """
     if table in PROFILE_TABLES:
         return conform_profile_lines(raw)
     if table in ACCOUNT_TABLES:
-        return conform_account_batches(raw)[0]
+        latest = latest_account_state(conform_account_batches(raw)[0])
+        return latest.select(*[F.col(f.name) if f.name in latest.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in TABLES[table]])
+    if table in LOG_TABLES:
+        return conform_credit_request_lines(raw)
     raise ValueError(f"no raw delivery format for table {table!r}")

@@ -76,12 +76,13 @@ def sync_accounts(accounts: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def refresh_credit_limits(accounts: DataFrame) -> DataFrame:
+def refresh_credit_limits(accounts: DataFrame, before: str | None = None) -> DataFrame:
     """Set ``max_cre_amount`` to the current offer where they differ; flag the rows changed.
 
     The offer is the offer-by-id rule on the row itself. A stored NULL limit is
     read as 0 for the comparison, so a NULL limit with offer 0 stays NULL; a
     NULL offer keeps the old limit. No shuffle: one projection over the scan.
+    ``before`` names a further column for the limit as it was.
     """
     accounts = add_limit_column(accounts)
     offer = rules.offer_by_id_amount()
@@ -92,6 +93,7 @@ def refresh_credit_limits(accounts: DataFrame) -> DataFrame:
         *ACCOUNT_VALUE_COLUMNS,
         F.when(changed, offer).otherwise(old).cast(OFFER).alias("max_cre_amount"),
         changed.alias("changed"),
+        *([old.alias(before)] if before else []),
     )
 
 

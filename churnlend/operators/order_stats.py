@@ -2,17 +2,9 @@
 
 Spark's exact ``percentile`` keeps every value of a group in one aggregation
 buffer, so a group holding a third of the rows would sit in one task's
-memory. Here the k-th smallest value is found in two passes:
-
-1. a mergeable quantile sketch (``percentile_approx``, rank error at most
-   n / ``accuracy``) gives two values bracketing the middle ranks;
-2. exact counts below the bracket, and the distinct values inside it with
-   their counts, pin down the exact middle values. The bracket spans about
-   2 x ``margin`` x n ranks, so the per-group window over it stays small.
-
-A group whose bracket misses the middle ranks (possible only for small groups,
-where the margin is under one rank) is ranked over all its distinct values
-instead, so the result is exact either way.
+memory. Here the input is read once and reduced to distinct values with their
+counts, which are stored in order, cut into ranges. The rows of each range,
+summed up, tell which one holds a group's middle; only that one is ranked.
 """
 
 from __future__ import annotations
@@ -20,29 +12,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ACCURACY = 10_000
-MARGIN = 0.0005
-
-
-def _on(left: DataFrame, right: DataFrame, groups: Sequence[str]) -> Column:
-    conds = [left[g].eqNullSafe(right[f"_r_{g}"]) for g in groups]
-    return reduce(lambda a, b: a & b, conds, F.lit(True))
+from churnlend.sources.snapshots import ensure_checkpoint_dir
 
 
-def _renamed(df: DataFrame, groups: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(c).alias(f"_r_{c}") if c in groups else F.col(c) for c in df.columns])
-
-
-def medians(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    accuracy: int = ACCURACY,
-    margin: float = MARGIN,
-) -> DataFrame:
+def medians(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """Per group of ``groups`` (NULL is a group value): ``n``, ``lower_median`` and ``median``.
 
     Only non-NULL values count. ``lower_median`` is the value at position
@@ -50,64 +26,29 @@ def medians(
     of the two middle values for an even n (a DOUBLE). Groups with no
     non-NULL value are absent.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     g = list(groups)
-    vals = df.filter(F.col(value).isNotNull()).select(*g, value)
-    stats = vals.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(value, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b"),
-    ).select(
-        *g,
-        "n",
-        ((F.col("n") + 1) / 2).cast("bigint").alias("k_a"),
-        ((F.col("n") / 2).cast("bigint") + 1).alias("k_b"),
-        F.col("_b")[0].alias("lo"),
-        F.col("_b")[1].alias("hi"),
-    )
-    r = _renamed(stats, g)
-    tagged = vals.join(r, _on(vals, r, g)).drop(*[f"_r_{c}" for c in g])
-    counts = tagged.groupBy(*g).agg(
-        F.count(F.when(F.col(value) < F.col("lo"), 1)).alias("c_lo"),
-        F.count(F.when((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi")), 1)).alias("c_in"),
-    )
-    rc = _renamed(counts, g)
-    plan = stats.join(rc, _on(stats, rc, g)).drop(*[f"_r_{c}" for c in g])
-    bracketed = (F.col("c_lo") < F.col("k_a")) & (F.col("k_b") <= F.col("c_lo") + F.col("c_in"))
-    plan = plan.select(
-        *g,
-        "n",
-        "k_a",
-        "k_b",
-        F.when(bracketed, F.col("lo")).alias("lo"),
-        F.when(bracketed, F.col("hi")).alias("hi"),
-        F.when(bracketed, F.col("c_lo")).otherwise(F.lit(0)).alias("offset"),
-    )
-    rp = _renamed(plan, g)
-    inside = (
-        vals.join(rp, _on(vals, rp, g))
-        .filter(
-            (F.col("lo").isNull() | (F.col(value) >= F.col("lo")))
-            & (F.col("hi").isNull() | (F.col(value) <= F.col("hi")))
-        )
-        .groupBy(*[F.col(f"_r_{c}").alias(c) for c in g], value, "k_a", "k_b", "offset")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    w = Window.partitionBy(*g).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.withColumn("_to", F.col("offset") + F.sum("cnt").over(w)).withColumn(
-        "_from", F.col("_to") - F.col("cnt") + 1
-    )
-
-    def holds(k: str) -> Column:
-        return (F.col("_from") <= F.col(k)) & (F.col(k) <= F.col("_to"))
-
-    picked = ranked.groupBy(*g).agg(
-        F.max(F.when(holds("k_a"), F.col(value))).alias("lower_median"),
-        F.max(F.when(holds("k_b"), F.col(value))).alias("_upper"),
-    )
-    rk = _renamed(picked, g)
-    out = plan.join(rk, _on(plan, rk, g)).select(
-        *g,
-        "n",
-        "lower_median",
-        ((F.col("lower_median").cast("double") + F.col("_upper").cast("double")) / 2).alias("median"),
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count(F.lit(1)).alias("_rows"))
+    # Stored, so that a value stays in its range when a task is repeated.
+    ranged = counts.repartitionByRange(*g, value).withColumn("_range", F.spark_partition_id()).checkpoint()
+
+    by_range = Window.partitionBy(*g).orderBy("_range")
+    ranges = ranged.groupBy(*g, "_range").agg(F.sum("_rows").alias("_held")).select(
+        *[F.col(c).alias(f"_{i}") for i, c in enumerate(g)],
+        F.col("_range").alias("_at"),
+        F.sum("_held").over(Window.partitionBy(*g)).alias("n"),
+        (F.sum("_held").over(by_range) - F.col("_held")).alias("_before"),
+        F.sum("_held").over(by_range).alias("_up_to"),
     )
-    return out
+    low, high = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+    middle = ranges.filter((F.col("_before") < high) & (F.col("_up_to") >= low))
+    same = reduce(lambda a, b: a & b, [ranged[c].eqNullSafe(middle[f"_{i}"]) for i, c in enumerate(g)], ranged["_range"] == middle["_at"])
+    in_order = Window.partitionBy(*g, "_range").orderBy(value)
+    ranked = ranged.join(middle, same).withColumn("_to", F.col("_before") + F.sum("_rows").over(in_order))
+
+    def at(place: F.Column) -> F.Column:
+        return F.max(F.when((F.col("_to") - F.col("_rows") < place) & (place <= F.col("_to")), F.col(value)))
+
+    picked = ranked.groupBy(*g, "n").agg(at(low).alias("lower_median"), at(high).alias("_upper"))
+    middle_of_two = (F.col("lower_median").cast("double") + F.col("_upper").cast("double")) / 2
+    return picked.select(*g, "n", "lower_median", middle_of_two.alias("median"))

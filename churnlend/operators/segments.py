@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlend.sources.snapshots import ensure_checkpoint_dir
+
 FEATURES = ["credit_score", "balance", "estimated_salary", "tenure", "age"]
 
 
@@ -62,9 +64,7 @@ def _lloyd_step(points: DataFrame, centroids: list[list[float]], previous: list[
     return new, sum(r["_moved"] for r in rows)
 
 
-def kmeans_segments(
-    rows: DataFrame, k: int = 5, seeds: tuple[int, ...] = (1, 2), max_refinements: int = 200
-) -> DataFrame:
+def kmeans_segments(rows: DataFrame, k: int = 5, seeds: tuple[int, ...] = (1, 2)) -> DataFrame:
     """``customer_id, segment`` for every row with all features, at a k-means fixed point.
 
     Each refinement step assigns rows to the current centroids and recomputes
@@ -79,15 +79,18 @@ def kmeans_segments(
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(points)
     best = None
     for seed in seeds:
-        model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features").fit(vectors)
+        model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-4, featuresCol="features").fit(vectors)
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
     previous = None
     centroids = best[1]
-    for _ in range(max_refinements):
+    while True:
         new_centroids, moved = _lloyd_step(points, centroids, previous, FEATURES)
         if previous is not None and moved == 0:
             break
         previous, centroids = centroids, new_centroids
-    return points.select("customer_id", _nearest(centroids, FEATURES).alias("segment"))
+    ensure_checkpoint_dir(rows.sparkSession)
+    segments = points.select("customer_id", _nearest(centroids, FEATURES).alias("segment")).checkpoint()
+    points.unpersist()
+    return segments

@@ -67,6 +67,21 @@ def cumulative_at(
     )
 
 
+def running_total(
+    rows: DataFrame, key: str, order: Sequence[str], weight: str, name: str, bucket_micros: int = BUCKET_MICROS
+) -> DataFrame:
+    """``rows`` with ``name``: the sum of ``weight`` over the key's rows up to and including each one.
+
+    Rows are ordered by ``_t`` (microseconds), then by ``order``, which must tell them apart.
+    """
+    rows = rows.withColumn("_b", _bucket("_t", bucket_micros))
+    inside = Window.partitionBy(key, "_b").orderBy("_t", *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(key, "_b").agg(F.sum(weight).alias("_sum"))
+    carried = totals.select(key, "_b", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    return rows.withColumn("_in", F.sum(weight).over(inside)).join(carried, [key, "_b"]).withColumn(name, F.col("_before") + F.col("_in")).drop("_b", "_in", "_before")
+
+
 def previous_in_order(
     rows: DataFrame,
     key: str,

@@ -9,27 +9,32 @@ reading back also cuts the lineage of long plans.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import posixpath
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlend.functions import rules
 from churnlend.functions.time import whole_second
 from churnlend.operators import ingest, maintenance
-from churnlend.schemas import ACCOUNT_VALUE_COLUMNS, LOGGED_AMOUNT
-from churnlend.sources.snapshots import read_snapshot, write_partition, write_snapshot
+from churnlend.schemas import ACCOUNT_VALUE_COLUMNS, CREDIT_REQUEST, LOGGED_AMOUNT
+from churnlend.sources.deliveries import DELIVERY, add_delivery, read_deliveries
+from churnlend.sources.snapshots import has_snapshot, path_exists, read_snapshot, write_partition, write_snapshot
 
 LOG_COLUMNS = ["customer_id", "sys_date", "amount", "credit_result"]
+LOG_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    *[T.StructField(f.name, f.dataType) for f in CREDIT_REQUEST.fields],
+    T.StructField("received_day", T.DateType()),
+])
+"""Rows of the lasting credit log; those it started with have no request and no day."""
 
 
-def log_rows(decisions: DataFrame) -> DataFrame:
-    """The log rows of decided applications: every ``ok`` decision, approved or refused.
-
-    ``sys_date`` is when the customer applied, or when the bank received the
-    application if that is unknown, truncated to whole seconds.
-    """
+def _dated_log_rows(decisions: DataFrame) -> DataFrame:
     stamp = F.coalesce(F.col("requested_at"), F.col("received_at"))
     return decisions.filter(F.col("status") == rules.OK).select(
         "request_id",
@@ -37,9 +42,19 @@ def log_rows(decisions: DataFrame) -> DataFrame:
         whole_second(stamp).alias("sys_date"),
         F.col("amount").cast(LOGGED_AMOUNT).alias("amount"),
         F.col("credit_result").cast("int").alias("credit_result"),
+        F.to_date("received_at").alias("received_day"),
     )
 
 
+def log_rows(decisions: DataFrame) -> DataFrame:
+    """The log rows of decided applications: every ``ok`` decision, approved or refused.
+
+    ``sys_date`` is when the customer applied, or when the bank received the
+    application if that is unknown, truncated to whole seconds.
+    """
+    return _dated_log_rows(decisions).drop("received_day")
+
+
 def fingerprint(df: DataFrame) -> Column:
     """An aggregate that tells row sets apart, whatever the order of their rows."""
     rows = F.xxhash64(*[F.col(c) for c in sorted(df.columns)]).cast("decimal(38,0)")
@@ -51,16 +66,27 @@ def delivery_name(apps: DataFrame) -> str:
     return apps.agg(fingerprint(apps)).first()[0]
 
 
-def append_credit_log(decisions: DataFrame, log_path: str, batch_id: str) -> DataFrame:
-    """Append one batch of decisions to the credit log, exactly once.
+def append_credit_log(decisions: DataFrame, log_path: str, delivery: str) -> DataFrame:
+    """Append one delivery of decisions to the lasting credit log; return the rows it added.
 
-    The batch is its own partition of the log, written in its own job before
-    anything else, so it survives failures of the caller's later writes, and
-    rerunning the same batch replaces its rows instead of adding copies.
-    Returns the rows now stored for the batch.
+    Batches and micro-batches of streams share one log. A request is logged
+    once, by the first delivery that brings it; repeating a delivery adds
+    nothing, and no delivery changes the rows of another. The log is written in
+    its own job before anything else, so it survives failures of the caller's
+    later writes.
     """
-    rows = log_rows(decisions).select(*LOG_COLUMNS)
-    return write_partition(rows, log_path, "batch_id", batch_id).select(*LOG_COLUMNS)
+    return add_delivery(_dated_log_rows(decisions), log_path, delivery, key="request_id", day="received_day")
+
+
+def start_credit_log(history: DataFrame, log_path: str) -> None:
+    """Put the decisions logged so far at the start of a lasting log, every stored copy included."""
+    rows = history.select(F.lit(None).cast("bigint").alias("request_id"), *LOG_COLUMNS, F.lit(None).cast("date").alias("received_day"))
+    write_partition(rows, log_path, DELIVERY, "start")
+
+
+def read_credit_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The whole log: ``request_id, customer_id, sys_date, amount, credit_result``."""
+    return read_deliveries(spark, log_path, LOG_SCHEMA).select("request_id", *LOG_COLUMNS)
 
 
 def monthly_limit_refresh(accounts: DataFrame, snapshot_path: str, run_month: str) -> DataFrame:
@@ -87,11 +113,12 @@ def sync_accounts(accounts: DataFrame, feed: DataFrame, path: str) -> DataFrame:
 def load_customer_info(profiles: DataFrame, landing: DataFrame, path: str, quarantine_path: str) -> DataFrame:
     """Validate raw profile lines, quarantine the invalid ones, write the new profile table.
 
-    The quarantine is written first and the load reads it back, so the lines
-    are validated once.
+    The quarantine holds each invalid line as delivered with its violations, so
+    it can be repaired and delivered again. It is written first and the load
+    reads it back, so the lines are validated once.
     """
-    violations = write_snapshot(ingest.validate_profile_landing(landing), quarantine_path)
-    table, _ = ingest.load_customer_info(profiles, landing, violations)
+    quarantined = write_snapshot(ingest.invalid_lines(landing, ingest.validate_profile_landing(landing)), quarantine_path)
+    table, _ = ingest.load_customer_info(profiles, landing, quarantined)
     return write_snapshot(table, path)
 
 
@@ -101,16 +128,15 @@ def conform_account_batches(landing: DataFrame, path: str, quarantine_path: str)
     The rows are conformed against the stored quarantine, so the lines are
     validated once.
     """
-    violations = write_snapshot(ingest.validate_account_landing(landing), quarantine_path)
-    rows, _ = ingest.conform_account_batches(landing, violations)
+    quarantined = write_snapshot(ingest.invalid_lines(landing, ingest.validate_account_landing(landing)), quarantine_path)
+    rows, _ = ingest.conform_account_batches(landing, quarantined)
     return write_snapshot(rows, path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def load_credit_request(landing: DataFrame, path: str, quarantine_path: str) -> DataFrame:
+    """Type raw lines of the decision log; write the invalid ones to the quarantine, then the log."""
+    quarantined = write_snapshot(ingest.invalid_lines(landing, ingest.validate_credit_request_landing(landing)), quarantine_path)
+    return write_snapshot(ingest.conform_credit_request_lines(landing, quarantined), path)
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -168,7 +194,7 @@ def sync_accounts_from_landing(
 
     resume, start = None, 0
     for i, batch_id in enumerate(batch_ids):
-        if not _exists(spark, marker(batch_id)):
+        if not path_exists(spark, marker(batch_id)):
             break
         applied = json.loads(_read_text(spark, marker(batch_id)))
         if applied.get("rows") != rows_of[batch_id] or applied.get("accounts") != base:
@@ -186,6 +212,35 @@ def sync_accounts_from_landing(
     return write_snapshot(state, posixpath.join(work_path, "final"))
 
 
+def monthly_account_cycle(accounts: DataFrame, batches: DataFrame, work_path: str) -> DataFrame:
+    """Run the typed monthly batches in order, refreshing all limits after each; return the limits changed.
+
+    Each month merges its rows by the feed rule and then refreshes every
+    account. The month's accounts are a snapshot named by all that led to them:
+    the accounts at the start and every batch so far. A rerun therefore goes on
+    after the last finished month, and starts again from the first month whose
+    rows have changed.
+    """
+    spark = accounts.sparkSession
+    batches = batches.select("customer_id", *ACCOUNT_VALUE_COLUMNS, "batch_id")
+    # One row per landed month: a short list.
+    months = batches.groupBy("batch_id").agg(fingerprint(batches)).orderBy("batch_id").collect()
+    led_here = accounts.agg(fingerprint(accounts)).first()[0]
+    state, changes = maintenance.add_limit_column(accounts), []
+    for batch_id, rows in months:
+        led_here = hashlib.sha256(f"{led_here} {batch_id} {rows}".encode()).hexdigest()[:20]
+        month = posixpath.join(work_path, batch_id, led_here)
+        if not has_snapshot(spark, month):
+            merged = maintenance.sync_accounts(state, batches.filter(F.col("batch_id") == batch_id))
+            write_snapshot(maintenance.refresh_credit_limits(merged, before="limit_before"), month)
+        finished = read_snapshot(spark, month)
+        changes.append(finished.filter("changed").select(F.lit(batch_id).alias("batch_id"), "customer_id", "limit_before", F.col("max_cre_amount").alias("limit_after")))
+        state = finished.drop("limit_before", "changed")
+    if not changes:
+        return spark.createDataFrame([], "batch_id string, customer_id bigint, limit_before decimal(14,3), limit_after decimal(14,3)")
+    return reduce(DataFrame.unionByName, changes)
+
+
 def compact(df: DataFrame, path: str, target_rows_per_file: int = 5_000_000) -> DataFrame:
     """Rewrite ``df`` into few large files at ``path`` without changing its rows.
 

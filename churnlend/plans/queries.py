@@ -33,7 +33,7 @@ from churnlend.operators import (
     sketches,
 )
 from churnlend.plans import jobs
-from churnlend.sources.snapshots import output_path, write_snapshot
+from churnlend.sources.snapshots import output_path, path_exists, write_snapshot
 from churnlend.sources.tables import read_stream, read_table
 from churnlend.streaming import accounts as stream_accounts
 from churnlend.streaming import applications as stream_apps
@@ -126,13 +126,27 @@ def decide_credit_requests(spark: SparkSession, base: str) -> DataFrame:
 def log_credit_requests(spark: SparkSession, base: str) -> DataFrame:
     """Append the decided applications to the credit log once; return the appended rows.
 
-    Each delivery is a part of the log of its own, named by its content: other
-    deliveries stay, and the same one delivered again adds nothing.
+    A delivery is named by its content: other deliveries stay, and the same one
+    delivered again adds nothing.
     """
     (accounts,) = _tables(spark, base, "customer_churn_info")
     delivered = applications(spark, base)
     decided = credit.decide_credit_requests(delivered, accounts)
-    return jobs.append_credit_log(decided, _out(spark, base, "credit_log"), jobs.delivery_name(delivered))
+    added = jobs.append_credit_log(decided, _out(spark, base, "decision_log"), jobs.delivery_name(delivered))
+    return added.select(*jobs.LOG_COLUMNS)
+
+
+def credit_over_limit(spark: SparkSession, base: str) -> DataFrame:
+    """Customers whose approved credit passed their limit, and the application that first did."""
+    (accounts,) = _tables(spark, base, "customer_churn_info")
+    return credit.credit_over_limit(credit.decide_credit_requests(applications(spark, base), accounts), accounts)
+
+
+def credit_decision_evidence(spark: SparkSession, base: str) -> DataFrame:
+    """Each application with the account values held when the customer applied, and their decision."""
+    accounts, landing = _tables(spark, base, "customer_churn_info", "account_landing")
+    batches, _ = ingest.conform_account_batches(landing)
+    return credit.decision_evidence(applications(spark, base), accounts, batches)
 
 
 def offer_by_id(spark: SparkSession, base: str) -> DataFrame:
@@ -285,6 +299,20 @@ def accounts_as_of_batch(spark: SparkSession, base: str, as_of: str = "2026-06")
     return maintenance.sync_from_batches(accounts, batches)
 
 
+def monthly_account_cycle(spark: SparkSession, base: str) -> DataFrame:
+    """Every limit changed while the months' account files are applied and limits refreshed in turn."""
+    (accounts,) = _tables(spark, base, "customer_churn_info")
+    return jobs.monthly_account_cycle(accounts, account_batches(spark, base), _out(spark, base, "account_cycle"))
+
+
+def winback_return_rate(spark: SparkSession, base: str, as_of: str = "2026-06") -> DataFrame:
+    """How many customers churned as of a month came back, by what their credit applications led to."""
+    accounts, landing = _tables(spark, base, "customer_churn_info", "account_landing")
+    batches, _ = ingest.conform_account_batches(landing)
+    decided = credit.decide_credit_requests(applications(spark, base), accounts)
+    return churn_stats.winback_return_rate(accounts, batches, decided, as_of)
+
+
 # ---- applications -----------------------------------------------------------------------
 
 
@@ -464,11 +492,17 @@ def customer_segments_kmeans(spark: SparkSession, base: str) -> DataFrame:
     return segments.kmeans_segments(rows)
 
 
+def _model_path(spark: SparkSession, base: str, accounts: DataFrame, profiles: DataFrame) -> str:
+    """Where the model of these very rows is kept, so one trained on older tables is never taken for it."""
+    rows = [df.agg(jobs.fingerprint(df)).first()[0] for df in (accounts, profiles)]
+    return _out(spark, base, "churn_model", "-".join(rows))
+
+
 def churn_model_train(spark: SparkSession, base: str) -> DataFrame:
     """Train the churn model, save it, and report held-out row counts and AUC."""
     accounts, profiles = _tables(spark, base, "customer_churn_info", "customer_info")
     model, train_rows, test_rows, auc = churn_model.train(accounts, profiles)
-    model.write().overwrite().save(_out(spark, base, "churn_model"))
+    model.write().overwrite().save(_model_path(spark, base, accounts, profiles))
     return spark.createDataFrame(
         [(train_rows, test_rows, float(auc))], "train_rows bigint, test_rows bigint, test_auc double"
     )
@@ -479,12 +513,10 @@ def churn_model_scoring(spark: SparkSession, base: str) -> DataFrame:
     from pyspark.ml import PipelineModel
 
     accounts, profiles = _tables(spark, base, "customer_churn_info", "customer_info")
-    path = _out(spark, base, "churn_model")
-    try:
-        model = PipelineModel.load(path)
-    except Exception:
+    path = _model_path(spark, base, accounts, profiles)
+    if not path_exists(spark, path):
         churn_model_train(spark, base)
-        model = PipelineModel.load(path)
+    model = PipelineModel.load(path)
     return write_snapshot(churn_model.score(model, accounts, profiles), _out(spark, base, "churn_scores"))
 
 
@@ -559,28 +591,25 @@ def stream_credit_decisions(spark: SparkSession, base: str) -> DataFrame:
     """Applications decided and logged from the arriving stream, exactly once."""
     (accounts,) = _tables(spark, base, "customer_churn_info")
     stream = read_stream(spark, base, "credit_applications")
-    return stream_apps.stream_credit_decisions(stream, accounts, _out(spark, base, "stream_decisions"))
-
-
-def _hourly(spark: SparkSession, base: str) -> DataFrame:
-    stream = read_stream(spark, base, "credit_applications")
-    return stream_apps.hourly_customer_counts(stream, _out(spark, base, "stream_hourly"))
+    out = _out(spark, base, "stream_log")
+    return stream_apps.stream_credit_decisions(stream, accounts, f"{out}/log", f"{out}/checkpoint")
 
 
 def stream_hourly_application_counts(spark: SparkSession, base: str) -> DataFrame:
     """Applications and applicants per hour of application time, from the stream."""
-    return stream_apps.hourly_application_counts(_hourly(spark, base))
+    stream = read_stream(spark, base, "credit_applications")
+    return stream_apps.hourly_application_counts(stream_apps.hourly_customer_counts(stream, _out(spark, base, "stream_hours")))
 
 
 def stream_velocity_flags(spark: SparkSession, base: str) -> DataFrame:
     """Customers applying five or more times in one clock hour, from the stream."""
-    return stream_apps.velocity_flags(_hourly(spark, base))
+    return stream_apps.stream_velocity_flags(read_stream(spark, base, "credit_applications"), _out(spark, base, "hourly_flags"))
 
 
 def stream_latest_account_state(spark: SparkSession, base: str) -> DataFrame:
     """Latest valid account state of every customer, from the stream of landing files."""
     stream = read_stream(spark, base, "account_landing")
-    return stream_accounts.stream_latest_account_state(stream, _out(spark, base, "stream_accounts"))
+    return stream_accounts.stream_latest_account_state(stream, _out(spark, base, "account_state"))
 
 
 def namesake_fuzzy_match(spark: SparkSession, base: str) -> DataFrame:

@@ -55,20 +55,9 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(shared_root(spark), "churnlend", *prefix, *parts)
 
 
-def _normalise(path: str) -> str:
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            path = path[len(prefix):]
-    return path.rstrip("/")
-
-
-def assert_not_reading(df: DataFrame, path: str) -> None:
-    """Refuse to write ``path`` when ``df`` reads from it (or from inside it)."""
-    target = _normalise(path)
-    for f in df.inputFiles():
-        source = _normalise(f)
-        if source == target or source.startswith(target + "/"):
-            raise ValueError(f"refusing to overwrite {path}: it is an input of the plan being written")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
 def _complete_versions(spark: SparkSession, path: str) -> list[str]:
@@ -97,6 +86,11 @@ def write_snapshot(df: DataFrame, path: str, partitions: int | None = None) -> D
     return df.sparkSession.read.schema(df.schema).parquet(version)
 
 
+def has_snapshot(spark: SparkSession, path: str) -> bool:
+    """Whether a complete version of the snapshot at ``path`` exists."""
+    return bool(_complete_versions(spark, path))
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The latest complete version of the snapshot at ``path``."""
     versions = _complete_versions(spark, path)
@@ -105,21 +99,30 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(path, versions[-1]))
 
 
-def write_partition(df: DataFrame, path: str, column: str, value: str) -> DataFrame:
-    """Replace partition ``column=value`` of the dataset at ``path`` with ``df``.
+def replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Write ``df`` partitioned by ``columns``, replacing only the partitions it has rows for.
 
-    Dynamic partition overwrite touches only that partition, so reruns replace
-    their own rows and never append duplicates, and other partitions stay as
-    they are. Returns the stored partition, with ``column`` as its last column.
+    Spark swaps the partitions in when all rows are written, so ``df`` may read
+    the same dataset. Rows are gathered by partition first, for few files; a
+    partition too large for one task is split.
     """
-    assert_not_reading(df, path)
     (
-        df.withColumn(column, F.lit(value))
+        df.hint("rebalance", *[F.col(c) for c in columns])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
+        .partitionBy(*columns)
         .parquet(path)
     )
+
+
+def write_partition(df: DataFrame, path: str, column: str, value: str) -> DataFrame:
+    """Replace partition ``column=value`` of the dataset at ``path`` with ``df``.
+
+    Reruns replace their own rows and never append duplicates, and other
+    partitions stay as they are. Returns the stored partition, with ``column``
+    as its last column.
+    """
+    df.withColumn(column, F.lit(value)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
     schema = T.StructType([*df.schema.fields, T.StructField(column, T.StringType())])
     stored = df.sparkSession.read.schema(schema).parquet(path)
     return stored.filter(F.col(column) == value)

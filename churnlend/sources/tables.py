@@ -23,6 +23,10 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(base, name))
 
 
+TRIGGER_BYTES = 64 << 30
+"""Landed files that one micro-batch of a stream takes in."""
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -30,15 +34,14 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` as a stream of the files landing for it.
 
     A table stored as a folder streams every file added to the folder. A table
-    stored as one file streams that file, found in ``base`` by its name.
+    stored as one file streams that file, found in ``base`` by its name. A
+    backlog is worked off in steps of ``TRIGGER_BYTES``.
     """
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", TRIGGER_BYTES)
     path = table_path(base, name)
     if _is_dir(spark, path):
         return reader.parquet(path)

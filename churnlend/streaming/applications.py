@@ -1,32 +1,41 @@
 """Streaming jobs over credit applications as they arrive.
 
 Applications are read as a stream of files, which may land in any order. A
-resent copy is known by its request in the stored log, so deciding keeps no
-state in memory and never takes a late file for a copy.
+resent copy is known by its request in the stored table, so no job keeps state
+in memory, and none takes a late file for a copy.
 """
 
 from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import types as T
 
-from churnlend.functions.time import MICROS_PER_DAY, as_instant, as_local, micros_between
+from churnlend.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros, from_epoch_micros, micros_between
 from churnlend.operators import credit
-from churnlend.plans.jobs import log_rows
-from churnlend.schemas import TABLES
-from churnlend.sources.snapshots import ensure_checkpoint_dir, write_partition
-
-LATENESS_LIMIT = "24 hours"
-"""Applications received later than this after the customer applied are not counted."""
-
-DECISION_COLUMNS = ["request_id", "customer_id", "sys_date", "amount", "credit_result"]
-
-
-def _empty(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], TABLES["credit_applications"])
+from churnlend.plans.jobs import append_credit_log, read_credit_log
+from churnlend.sources.deliveries import add_delivery, read_deliveries
+from churnlend.sources.snapshots import path_exists, replace_partitions
+
+FLAG_AT = 5
+"""Applications within one clock hour that flag a customer."""
+
+COUNTED = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("window_start", T.TimestampNTZType()),
+    T.StructField("day", T.DateType()),
+])
+FLAGS = T.StructType([
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("window_start", T.TimestampNTZType()),
+    T.StructField("window_end", T.TimestampNTZType()),
+    T.StructField("applications", T.LongType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("month", T.StringType()),
+])
 
 
 def _run(stream_writer, checkpoint: str, available_now: bool = True):
@@ -39,72 +48,50 @@ def _run(stream_writer, checkpoint: str, available_now: bool = True):
 
 
 def stream_credit_decisions(
-    apps: DataFrame, accounts: DataFrame, out_path: str, available_now: bool = True
+    apps: DataFrame, accounts: DataFrame, log_path: str, checkpoint: str, available_now: bool = True
 ) -> DataFrame:
-    """Decide and log applications as they arrive; return the logged decisions.
+    """Decide applications as they arrive and add them to the lasting credit log; return the whole log.
 
     Each micro-batch is decided with the batch rule (a salted join against the
-    accounts, fixed while the stream runs) and written to its own partition
-    of the log sink, so a replayed batch replaces its rows.
+    accounts, fixed while the stream runs) and is one delivery to the log, so a
+    replayed one adds nothing.
     """
-    sink = posixpath.join(out_path, "log")
-    spark = accounts.sparkSession
-    ensure_checkpoint_dir(spark)
-    logged = log_rows(credit.decide_credit_requests(_empty(spark), accounts)).select(*DECISION_COLUMNS)
-    schema = StructType([*logged.schema.fields, StructField("epoch", StringType())])
-    write_partition(logged, sink, "epoch", "none")  # an empty log is a log as well
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         decided = credit.decide_credit_requests(batch.dropDuplicates(["request_id"]), accounts)
-        rows = log_rows(decided).select(*DECISION_COLUMNS)
-        # A copy has the time stamp of its original, so only that span of the log is looked at.
-        span = rows.agg(F.min("sys_date"), F.max("sys_date")).first()
-        if span[0] is not None:
-            earlier = spark.read.schema(schema).parquet(sink).filter((F.col("epoch") != str(epoch_id)) & F.col("sys_date").between(*map(F.lit, span)))
-            rows = rows.join(earlier.select("request_id"), "request_id", "left_anti").select(*DECISION_COLUMNS).checkpoint()
-        write_partition(rows, sink, "epoch", str(epoch_id))
+        append_credit_log(decided, log_path, f"stream-{epoch_id}")
+
+    _run(apps.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+    return read_credit_log(accounts.sparkSession, log_path)
 
-    _run(apps.writeStream.foreachBatch(write_batch), posixpath.join(out_path, "checkpoint"), available_now)
-    return spark.read.schema(schema).parquet(sink).select(*DECISION_COLUMNS)
+
+def _counted(apps: DataFrame) -> DataFrame:
+    """Applications that count for an hour: of known time, received at most 24 hours after it."""
+    hour = F.floor(epoch_micros("requested_at") / F.lit(MICROS_PER_HOUR)) * MICROS_PER_HOUR
+    in_time = apps.filter(F.col("requested_at").isNotNull() & (micros_between("requested_at", "received_at") <= MICROS_PER_DAY))
+    return in_time.select("request_id", "customer_id", from_epoch_micros(hour).alias("window_start"), F.to_date("requested_at").alias("day"))
+
+
+def _per_customer(counted: DataFrame) -> DataFrame:
+    end = F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end")
+    return counted.groupBy("window_start", "customer_id", "day").agg(F.count(F.lit(1)).alias("applications")).select("window_start", end, "customer_id", "applications", "day")
 
 
 def hourly_customer_counts(apps: DataFrame, out_path: str, available_now: bool = True) -> DataFrame:
     """Applications per (hour of application, customer), kept up to date from the stream.
 
     Counted: distinct applications with a known application time, received at
-    most 24 hours after it. The aggregation state is bounded by a 24-hour
-    watermark on the application time; each micro-batch writes the groups it
-    changed to its own partition, and the latest count per group wins.
+    most 24 hours after it. They are stored by day of application; a
+    micro-batch looks for copies only in the days it brings, so what it reads
+    is bounded however long the stream runs.
     """
-    sink = posixpath.join(out_path, "updates")
-    delay = micros_between("requested_at", "received_at")
-    counted = (
-        apps.filter(F.col("requested_at").isNotNull() & (delay <= F.lit(MICROS_PER_DAY)))
-        .withColumn("_requested", as_instant("requested_at"))
-        .withWatermark("_requested", LATENESS_LIMIT)
-        .dropDuplicates(["request_id", "_requested"])
-        .groupBy(F.window("_requested", "1 hour").alias("w"), "customer_id")
-        .agg(F.count(F.lit(1)).alias("applications"))
-        .select(
-            as_local(F.col("w.start")).alias("window_start"),
-            as_local(F.col("w.end")).alias("window_end"),
-            "customer_id",
-            "applications",
-        )
-    )
+    stored = posixpath.join(out_path, "counted")
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        write_partition(batch, sink, "epoch", str(epoch_id))
+        add_delivery(_counted(batch), stored, str(epoch_id), key="request_id", day="day")
 
-    _run(
-        counted.writeStream.outputMode("update").foreachBatch(write_batch),
-        posixpath.join(out_path, "checkpoint"),
-        available_now,
-    )
-    spark = apps.sparkSession
-    updates = spark.read.parquet(sink)
-    # Counts only grow, so the largest reported count of a group is its latest.
-    return updates.groupBy("window_start", "window_end", "customer_id").agg(F.max("applications").alias("applications"))
+    _run(apps.writeStream.foreachBatch(write_batch), posixpath.join(out_path, "checkpoint"), available_now)
+    return _per_customer(read_deliveries(apps.sparkSession, stored, COUNTED)).drop("day")
 
 
 def hourly_application_counts(per_customer: DataFrame) -> DataFrame:
@@ -115,8 +102,28 @@ def hourly_application_counts(per_customer: DataFrame) -> DataFrame:
     )
 
 
-def velocity_flags(per_customer: DataFrame, at_least: int = 5) -> DataFrame:
-    """Customers with ``at_least`` applications in one clock hour, one row per flag."""
-    return per_customer.filter(F.col("customer_id").isNotNull() & (F.col("applications") >= at_least)).select(
-        "customer_id", "window_start", "window_end", F.col("applications").cast("bigint")
-    )
+def stream_velocity_flags(apps: DataFrame, out_path: str, at_least: int = FLAG_AT, available_now: bool = True) -> DataFrame:
+    """Customers with ``at_least`` applications in one clock hour, as a table kept up to date from the stream.
+
+    The table has one row per flag, whose count grows with later applications.
+    Each micro-batch works out the flags of the days it brings anew, from the
+    counted applications of those days, so a replayed one changes nothing. The
+    flags are stored by month; those of other days move along unchanged.
+    """
+    spark = apps.sparkSession
+    stored, flags = posixpath.join(out_path, "counted"), posixpath.join(out_path, "flags")
+
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        known = _counted(batch).filter(F.col("customer_id").isNotNull())
+        fresh = add_delivery(known, stored, str(epoch_id), key="request_id", day="day")
+        days = [r[0] for r in fresh.select("day").distinct().collect()]  # one per calendar day
+        counts = _per_customer(read_deliveries(spark, stored, COUNTED).filter(F.col("day").isin(days)))
+        current = counts.filter(F.col("applications") >= at_least).withColumn("month", F.date_format("day", "yyyy-MM")).select(FLAGS.names)
+        if path_exists(spark, flags):
+            months = sorted({f"{d:%Y-%m}" for d in days})
+            others = spark.read.schema(FLAGS).parquet(flags).filter(F.col("month").isin(months) & ~F.col("day").isin(days))
+            current = current.unionByName(others)
+        replace_partitions(current, flags, "month")
+
+    _run(apps.writeStream.foreachBatch(write_batch), posixpath.join(out_path, "checkpoint"), available_now)
+    return spark.read.schema(FLAGS).parquet(flags).drop("day", "month")

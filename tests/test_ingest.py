@@ -117,6 +117,25 @@ def test_load_table_and_constraint_violations_by_table(spark, data_dir):
     bad = ingest.constraint_violations(profiles, "customer_info").select("source_file", "line_no").distinct().count()
     distinct_lines = profiles.dropDuplicates(["source_file", "line_no"]).count()
     assert loaded.count() == distinct_lines - bad
-    assert ingest.load_table(accounts, "customer_churn_info").count() == ingest.conform_account_batches(accounts)[0].count()
+    for table in ("customer_churn_info", "updated_list"):
+        rows = ingest.load_table(accounts, table)
+        assert rows.columns == read_table(spark, base, table).columns
+        customers = ingest.conform_account_batches(accounts)[0].select("customer_id").distinct().count()
+        assert rows.count() == customers == rows.select("customer_id").distinct().count()
     with pytest.raises(ValueError):
-        ingest.load_table(profiles, "credit_request")
+        ingest.load_table(profiles, "credit_applications")
+
+
+def test_decision_log_lines_have_no_key_and_keep_missing_values(spark):
+    import datetime as dt
+
+    from churnlend.operators import ingest
+
+    at = dt.datetime(2026, 1, 1, 8, 0, 0, 5)
+    # Made-up lines: equal values twice, missing values, an amount too wide, a word for a number.
+    lines = [("f", 1, "7", at, "1.005", "1"), ("f", 2, "7", at, "1.005", "1"), ("f", 3, " ", at, None, ""), ("f", 4, "7", at, "100000000", "1"), ("f", 5, "7", at, "1", "yes")]
+    raw = spark.createDataFrame(lines, "source_file string, line_no bigint, customer_id string, sys_date timestamp_ntz, amount string, credit_result string")
+    loaded = ingest.load_table(raw, "credit_request")
+    assert sorted(str(tuple(r)[2:]) for r in loaded.collect()) == ["(Decimal('1.01'), 1)", "(Decimal('1.01'), 1)", "(None, None)"]
+    assert {r.sys_date for r in loaded.collect()} == {at.replace(microsecond=0)}
+    assert sorted(r[:3] for r in ingest.constraint_violations(raw, "credit_request").collect()) == [("f", 4, "amount"), ("f", 5, "credit_result")]

@@ -34,7 +34,9 @@ def test_log_batch_is_written_once(spark, scratch):
     log = os.path.join(scratch, "log")
     first = sorted(jobs.append_credit_log(decided, log, "b1").collect())
     second = sorted(jobs.append_credit_log(decided, log, "b1").collect())
-    jobs.append_credit_log(decided.filter(F.col("request_id") == 1), log, "b2")
+    # Another delivery brings one request again and a new one.
+    again = decided.filter("request_id = 1")
+    jobs.append_credit_log(again.unionByName(again.withColumn("request_id", F.lit(6).cast("bigint"))), log, "b2")
     assert first == second
     assert len(first) == 3
     stamps = {r["sys_date"] for r in first}
@@ -162,3 +164,32 @@ def test_log_times_do_not_shift_in_zones_with_daylight_saving(spark):
         assert jobs.log_rows(decided).first()["sys_date"] == stamp.replace(microsecond=0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_quarantine_keeps_invalid_lines_as_delivered(spark, scratch):
+    from churnlend.schemas import ACCOUNT_LANDING
+
+    landed = dt.datetime(2026, 2, 1)
+    values = ["700", "3", "1,200.00", "1", "1", "1", "500", "0"]  # made up: a thousands separator makes it invalid
+    line = ("f1", 1, "2026-01", landed, "12", *values)
+    jobs.conform_account_batches(spark.createDataFrame([line, line], ACCOUNT_LANDING), os.path.join(scratch, "rows"), os.path.join(scratch, "bad"))
+    (row,) = read_snapshot(spark, os.path.join(scratch, "bad")).collect()
+    assert row["balance"] == "1,200.00" and row["customer_id"] == "12"
+    assert [tuple(v) for v in row["violations"]] == [("balance", "bad_number")]
+
+
+def test_account_cycle_carries_limits_over_and_goes_on_after_a_stop(spark, scratch):
+    from churnlend.schemas import ACCOUNT_COLUMNS, CUSTOMER_CHURN_INFO
+
+    start = accounts(spark, [(1, 700, "100", 0, "200"), (2, 700, "0", 0), (3, 700, None, 0, "5")])
+    fields = [CUSTOMER_CHURN_INFO[c] for c in ACCOUNT_COLUMNS]
+    feed = lambda month, rows: accounts(spark, rows).select(*[f.name for f in fields], F.lit(month).alias("batch_id"))
+    first = feed("2026-01", [(1, 1, "150", 0), (4, 400, "10", 0)])
+    both = first.unionByName(feed("2026-02", [(1, 1, "150", 1), (3, 1, "7", 0)]))
+    work = os.path.join(scratch, "cycle")
+    changes = lambda batches: sorted(tuple(r) for r in jobs.monthly_account_cycle(start, batches, work).collect())
+    d = lambda x: None if x is None else Decimal(x).quantize(Decimal("0.001"))
+    january = [("2026-01", 1, d("200"), d("300")), ("2026-01", 4, None, d("20"))]
+    assert changes(first) == january
+    assert changes(both) == january + [("2026-02", 1, d("300"), d("0")), ("2026-02", 3, d("5"), d("14"))]
+    assert len(os.listdir(os.path.join(work, "2026-01"))) == 1  # the finished month was not run again

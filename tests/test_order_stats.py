@@ -8,9 +8,9 @@ import statistics
 from churnlend.operators.order_stats import medians
 
 
-def _check(spark, rows, accuracy, margin):
+def _check(spark, rows):
     df = spark.createDataFrame(rows, "g string, x int")
-    got = {r["g"]: (r["n"], r["lower_median"], r["median"]) for r in medians(df, ["g"], "x", accuracy, margin).collect()}
+    got = {r["g"]: (r["n"], r["lower_median"], r["median"]) for r in medians(df, ["g"], "x").collect()}
     want = {}
     for g in {r[0] for r in rows}:
         xs = sorted(r[1] for r in rows if r[0] == g and r[1] is not None)
@@ -26,12 +26,11 @@ def test_medians_with_hot_group_ties_and_nulls(spark):
     rows += [("odd", v) for v in [10, 30, 20]]
     rows += [(None, v) for v in [1, 2]]
     rows += [("empty", None), ("one", 42), ("hot", None)]
-    _check(spark, rows, accuracy=10_000, margin=0.0005)
+    _check(spark, rows)
 
 
-def test_medians_when_the_bracket_misses(spark):
+def test_medians_of_groups_spread_over_ranges(spark):
     rng = random.Random(4)
     rows = [(f"g{k}", rng.randrange(0, 50)) for k in range(5) for _ in range(300)]
-    # A coarse sketch and no margin make brackets miss, exercising the exact fallback.
-    _check(spark, rows, accuracy=10, margin=0.0)
+    _check(spark, rows)
 
