@@ -2,14 +2,16 @@ r"""Secrets in texts: complete credentials by pattern, and parts that only count
 
 Strong finds stand alone: assigned passwords and tokens, access identifiers, long hexadecimal runs.
 Weak candidates are too common to report by themselves: a bare 40-character key, a URL or host of a
-service. A weak candidate is reported when its complementary part lies within `SCOPE` characters:
+service. A weak candidate is reported when at most `SCOPE` characters lie between it and its
+complementary part:
 
     key       with an access identifier or an endpoint
     endpoint  with a key or an assigned secret
 
-The link is an interval join. Positions are cut into cells as long as the scope, so a partner is in
-the same cell or a neighbouring one, and each cell needs only its first and last part of a kind: a
-text with thousands of parts never builds their pairs.
+The link is an interval join. Positions are cut into cells as long as the scope. A part counts in
+every cell it reaches into, a candidate asks the cells within its scope, and each cell needs only the
+first and last position that parts of a kind cover: a text with thousands of parts never builds
+their pairs.
 
 Positions count code points, ends are exclusive.
 """
@@ -30,7 +32,7 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 #: count inside the pattern finds the same spans as filtering them afterwards.
 STRONG = (("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]{14,}", 0, 18), ("hex", "[0-9a-f]{16,}", 0, 16))
 WEAK = (
-    ("key", r"(?<![A-Za-z0-9+/=_.-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_.-])", 0, 40),
+    ("key", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])", 0, 40),
     ("endpoint", r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?|[a-z0-9.-]+\.amazonaws\.com", 0, 8),
 )
 PARTNERS = {"key": ("access", "endpoint"), "endpoint": ("key", "assign")}
@@ -62,16 +64,19 @@ def spans_of(text: Column, kind: str, pattern: str, group: int, least: int) -> C
 
 def _near(weak: DataFrame, parts: DataFrame) -> DataFrame:
     """The weak candidates with a complementary part in their scope."""
-    cell = F.floor(F.col("start") / SCOPE)
-    anchors = parts.withColumn("cell", cell).groupBy("text_key", "rank", "cell").agg(F.min("start").alias("first"), F.max("start").alias("last"))
+    cells = lambda first, last: F.explode(F.sequence(F.floor(first / SCOPE), F.floor(last / SCOPE)))
+    anchors = (
+        parts.withColumn("cell", cells(F.col("start"), F.col("end"))).groupBy("text_key", "rank", "cell")
+        .agg(F.min(F.greatest("start", F.col("cell") * SCOPE)).alias("first"), F.max(F.least("end", (F.col("cell") + 1) * SCOPE)).alias("last"))
+    )
     wanted = [F.struct(F.lit(ORDER.index(k)).alias("rank"), F.lit(ORDER.index(p)).alias("partner")) for k, ps in PARTNERS.items() for p in ps]
     asked = (
         weak.withColumn("w", F.explode(F.array(*wanted))).filter("w.rank = rank")
-        .withColumn("near", F.explode(F.array(cell - 1, cell, cell + 1)))
+        .withColumn("near", cells(F.col("start") - SCOPE, F.col("end") + SCOPE))
         .select("text_key", "start", "end", "rank", F.col("w.partner").alias("partner"), "near")
     )
     a = anchors.select("text_key", F.col("rank").alias("partner"), F.col("cell").alias("near"), "first", "last")
-    in_scope = f"first between start - {SCOPE} and start + {SCOPE} or last between start - {SCOPE} and start + {SCOPE}"
+    in_scope = f"first <= end + {SCOPE} and last >= start - {SCOPE}"
     return asked.join(a, ["text_key", "partner", "near"]).filter(in_scope).select("text_key", "start", "rank", "end").distinct()
 
 
