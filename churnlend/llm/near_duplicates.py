@@ -146,7 +146,8 @@ def _only_members(docs: DataFrame, members: DataFrame) -> DataFrame:
     The members set bits in a map of `MEMBER_BITS`, which is 8 MB at most whatever their number; some
     other rows pass with them, and a join sorts those out.
     """
-    bit = F.pmod(F.xxhash64("node"), F.lit(MEMBER_BITS)) + 1
+    # An int and a long of the same value have different hashes.
+    bit = F.pmod(F.xxhash64(F.col("node").cast("long")), F.lit(MEMBER_BITS)) + 1
     bits = members.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("_bits"))
     place = F.bitmap_bit_position(bit)
     byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8) + 1, F.lit(1))), 16, 10).cast("int")
@@ -171,7 +172,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     families = connected_components(map_groups(postings, ["posting", "left", "right"], _agreeing(needed), "a long, b long"))
 
     family_of = families.select("node", F.col("component").alias("family"))
-    texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
     texts = _only_members(texts, family_of).join(family_of, "node").dropDuplicates(["node"])
     sets = in_block_pairs(stored(_shingles_of(texts, width), "family-shingles"), "family", "node", FAMILY_BLOCK)
     linked = connected_components(map_groups(sets, ["family", "left", "right"], _linked(percent), "a long, b long"))

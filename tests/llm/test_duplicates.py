@@ -48,6 +48,12 @@ def test_near_duplicates_match_brute_force(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_near_duplicates_with_int_ids(spark):
+    base = [f"w{i}" for i in range(100)]
+    docs = spark.createDataFrame([(i, " ".join([*base, f"end{i}"])) for i in range(30)], "doc_id int, text string")
+    assert {r.component_id for r in near.near_duplicates(docs).collect()} == {0}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
