@@ -7,7 +7,8 @@ them, so probing those values in every index retrieves all codes within r. What
 ranked by the inner product of the original vectors, in double precision.
 
 The radius is the smallest that keeps `TARGET` of the true neighbours within the sample. True
-neighbours in the whole table are closer than in a sample, so recall there is no lower.
+neighbours in the whole table are closer than in a sample, so recall there is no lower. A query far
+from most vectors may find too few codes in that radius; it is searched with a growing one.
 """
 
 from __future__ import annotations
@@ -93,6 +94,14 @@ class SubstringIndex:
         rows = np.flatnonzero(seen)
         return rows[_distances(self.codes[rows], code) <= radius]
 
+    def at_least(self, code: np.ndarray, radius: int, n: int) -> np.ndarray:
+        """Every row within the radius, which grows until it holds `n` rows or covers all codes."""
+        rows = self.within(code, radius)
+        while len(rows) < n and radius < 8 * len(code):
+            radius += len(code)
+            rows = self.within(code, radius)
+        return rows
+
 
 def _answer(code: BinaryCode, k: int):
     def answer(rows: pd.DataFrame) -> pd.DataFrame | None:
@@ -103,7 +112,7 @@ def _answer(code: BinaryCode, k: int):
         own, mine = vectors[~asked], ids[~asked]
         index, coarse, found = SubstringIndex(code.encode(own)), own.astype(np.float32), []
         for query, vector, bits in zip(ids[asked], vectors[asked], code.encode(vectors[asked]), strict=True):
-            near = index.within(bits, code.radius)
+            near = index.at_least(bits, code.radius, k + 1)  # the query may be one of them
             near = near[mine[near] != query]
             if len(near) > k:
                 rough = coarse[near] @ vector.astype(np.float32)

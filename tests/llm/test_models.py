@@ -55,6 +55,15 @@ def test_quality_rules_on_held_out_rows(spark):
     assert all(0 <= r.quality <= 1 and r.log_words == "x" for r in score_quality(odd, ensemble).collect())
 
 
+def test_outlying_queries_get_all_their_neighbours(spark):
+    rng = np.random.default_rng(3)
+    dense = rng.normal(size=16) + 0.05 * rng.normal(size=(800, 16))
+    vectors = [*dense.tolist(), *(-dense[:3]).tolist()]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    rows = nearest_vectors(table, "vec_id >= 798", k=10).collect()
+    assert {q: sum(r.query_id == q for r in rows) for q in range(798, 803)} == dict.fromkeys(range(798, 803), 10)
+
+
 def test_nearest_vectors_recall_and_ties(spark):
     rng = np.random.default_rng(2)
     vectors = {i: rng.normal(size=16).round(3).tolist() for i in range(600)}
