@@ -32,6 +32,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Tags that end an open tag of the same row when they start.
 CLOSES = {"p": {"p"}, "li": {"li", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "option": {"option"}}
+#: Tags that can stand in a page's head; any other one, or text, ends it.
+IN_HEAD = {"head", "title", "meta", "link", "base", "basefont", "bgsound", "script", "style", "noscript", "noframes", "template"}
 #: What an open paragraph or item can't reach beyond.
 SCOPES = {"article", "aside", "blockquote", "body", "div", "footer", "form", "header", "main", "nav", "ol", "section", "table", "ul"}
 #: Tags that end an open paragraph.
@@ -72,6 +74,10 @@ class _Reader(HTMLParser):
             self.hidden -= tag in HIDDEN
         del self.open[i:]
 
+    def _leave_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._pop(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
@@ -85,6 +91,8 @@ class _Reader(HTMLParser):
                     break
         if tag == "body":
             self._pop(next((i for i, (t, _) in enumerate(self.open) if t == "head"), len(self.open)))
+        elif tag not in IN_HEAD:
+            self._leave_head()
         if tag in EMPTY:
             return
         found = set() if tag in INLINE else {f"in:{tag}"}
@@ -105,6 +113,8 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._leave_head()
         if not self.hidden:
             self.text.append(data)
             if any(t == "a" for t, _ in self.open[-3:]):
