@@ -2,11 +2,13 @@
 
     toxicity          drops documents that score as toxic
     exact duplicates  keeps one row of equal texts
-    near duplicates   keeps one document of each group of near copies
+    near duplicates   keeps one row of each group of near copies
     secrets           replaces credentials in the texts
     packing           deals the documents to batches of similar length
 
 A stage takes (spark, docs, folder); the folder holds the labels that the toxicity stage learns from.
+Document ids may repeat or be null, so the first stage numbers the rows in a column `ROW`, by which
+duplicates are dropped; the last stage that needs it removes it.
 """
 
 from __future__ import annotations
@@ -22,19 +24,35 @@ from churnlend.llm.storage import corpus_table, stored
 from churnlend.llm.toxicity import fit_toxicity, score_toxicity
 
 
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """`docs` with row numbers that stay the same whenever it is read."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     scorer = fit_toxicity(docs, corpus_table(spark, folder, "labels"))
-    return score_toxicity(docs, scorer, name="_toxicity").filter("_toxicity < 0.5").drop("_toxicity")
+    return score_toxicity(docs, scorer, name="_toxicity").filter("_toxicity < 0.5").drop("_toxicity").withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    gone = exact_duplicates(docs, new_index(docs)).filter("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti")
+    """Of equal texts the row with the largest id stays, and of its repetitions one."""
+    docs = _numbered(docs)
+    rows = docs.select(F.struct("doc_id", ROW).alias("id"), "text")
+    gone = exact_duplicates(rows, new_index(rows, "id"), "id").filter("not kept").select(f"doc_id.{ROW}")
+    return docs.join(gone, ROW, "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    gone = near_duplicates(docs).filter("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti")
+    """Of near copies the row with the smallest id stays; a null id only if there is no other."""
+    docs = _numbered(docs)
+    linked = near_duplicates(docs, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    members = stored(linked.join(docs.select(ROW, "doc_id"), ROW), "near-copies")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW))
+    stay = members.groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
+    return docs.join(members.join(stay, ROW, "left_anti").select(ROW), ROW, "left_anti").drop(ROW)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
