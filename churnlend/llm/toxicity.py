@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import random
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -36,24 +37,30 @@ STRETCH, DECAY = 5, 0.7
 #: Longer words are read in windows of this length that overlap by half.
 WINDOW = 24
 
+#: Subsequences are hashed into this many bits.
+HASH_BITS = 21
+
 _START = 1
+#: Letters from here on have no capitals.
+_TABLE = 0x1F000
+_FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
 #: Signs often put in the place of a letter.
 _STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "!": ""}
 
 
 def _alphabet() -> np.ndarray:
-    """A code from 2 to 63 for each letter, 0 for signs to pass over."""
-    codes = np.zeros(0x250, dtype=np.int32)
-    letters = [chr(c) for c in range(0x250) if chr(c).isalpha() and chr(c).islower()]
-    for i, c in enumerate(letters):
-        codes[ord(c)] = 2 + (i if i < 58 else 58 + i % 4)
-    for sign, letter in _STAND_INS.items():
-        codes[ord(sign)] = codes[ord(letter)] if letter else 0
-    for c in range(0x250):
-        if chr(c).isupper() and len(chr(c).lower()) == 1 and ord(chr(c).lower()) < 0x250:
-            codes[c] = codes[ord(chr(c).lower())]
-        elif chr(c).isspace():
+    """The small letter of each code point below `_TABLE`, `_START` for white space, 0 for signs to pass over."""
+    codes = np.arange(_TABLE, dtype=np.uint32)
+    for c in range(_TABLE):
+        sign, kind = chr(c), unicodedata.category(chr(c))
+        if sign.isspace():
             codes[c] = _START
+        elif kind[0] in "PCZ" or 0x300 <= c < 0x370 or (c < 0x250 and kind[0] != "L"):
+            codes[c] = 0
+        elif len(sign.lower()) == 1:
+            codes[c] = ord(sign.lower())
+    for sign, letter in _STAND_INS.items():
+        codes[ord(sign)] = ord(letter) if letter else 0
     return codes
 
 
@@ -63,15 +70,15 @@ _GAPS = [(a, b) for b in range(2, STRETCH) for a in range(1, b)]
 
 def _codes(text: str) -> np.ndarray:
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    codes = _CODES[np.minimum(points, 0x24F)]
-    beyond = np.flatnonzero(points >= 0x250)
-    codes[beyond] = np.where((points[beyond] >= 0x2000) & (points[beyond] < 0x2070), 0, 60 + points[beyond] % 4)
+    codes = _CODES[np.minimum(points, _TABLE - 1)]
+    beyond = np.flatnonzero(points >= _TABLE)
+    codes[beyond] = points[beyond]
     return codes
 
 
 def _rows(words: list[str]) -> np.ndarray:
     """A row of codes for each word: the start mark, up to `WINDOW` letters, zeros."""
-    rows = np.zeros((len(words), WINDOW + 1 + STRETCH), dtype=np.int32)
+    rows = np.zeros((len(words), WINDOW + 1 + STRETCH), dtype=np.uint32)
     rows[:, 0] = _START
     for row, word in zip(rows, words, strict=True):
         code = _codes(word)
@@ -81,14 +88,11 @@ def _rows(words: list[str]) -> np.ndarray:
 
 
 def _subsequences(rows: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
-    """For each pair of gaps: the weight, and the codes of the subsequences.
-
-    Rows are filled from the left, so a code whose last six bits are 0 runs past the end.
-    """
+    """For each pair of gaps: the weight, and the hashes of the subsequences; 0 where they run past the end."""
     n = rows.shape[1] - STRETCH
-    x, y = rows << 12, rows << 6
+    x, y, z = (rows * f for f in _FACTORS)
     for a, b in _GAPS:
-        yield DECAY ** (b - 2), x[:, :n] + y[:, a : a + n] + rows[:, b : b + n]
+        yield DECAY ** (b - 2), ((x[:, :n] + y[:, a : a + n] + z[:, b : b + n]) >> (32 - HASH_BITS)) * (rows[:, b : b + n] > 0)
 
 
 #: The kernel's length of a word by its number of letters, as if no subsequence repeated.
@@ -110,10 +114,10 @@ class WordScorer:
         size = np.diff(start, append=len(code))
         left = np.repeat(start + size, size) - np.arange(len(code))  # places to the segment's end
         padded = np.concatenate([code, np.zeros(STRETCH, code.dtype)])
-        x, y, n = padded << 12, padded << 6, len(code)
+        (x, y, z), n = (padded * f for f in _FACTORS), len(code)
         total = np.zeros(n, dtype=np.float32)
         for a, b in _GAPS:
-            found = self.weights[x[:n] + y[a : a + n] + padded[b : b + n]]
+            found = self.weights[(x[:n] + y[a : a + n] + z[b : b + n]) >> (32 - HASH_BITS)]
             total += np.float32(DECAY ** (b - 2)) * found * (left > b)
         return np.add.reduceat(total, start) / _NORM[np.minimum(size, WINDOW + 1)] + self.bias
 
@@ -246,7 +250,7 @@ def fit_words(texts: list[str], toxic: np.ndarray) -> WordScorer:
     bad = telling_words(docs, toxic)
     if not bad:
         rate = min(max(float(toxic.mean()) if len(toxic) else 0.0, 1e-3), 0.499)
-        return WordScorer(np.zeros(1 << 18, dtype=np.float32), 0.0, (math.log(rate / (1 - rate)), 0.0))
+        return WordScorer(np.zeros(1 << HASH_BITS, dtype=np.float32), 0.0, (math.log(rate / (1 - rate)), 0.0))
     marks = set(bad)
     clean = sorted({w for d, t in zip(docs, toxic, strict=True) if not t for w in d if w} - marks)
     rng.shuffle(clean)
@@ -259,12 +263,12 @@ def fit_words(texts: list[str], toxic: np.ndarray) -> WordScorer:
         chosen += (hard + good)[: LANDMARKS - len(chosen)]
         rows = _rows(chosen)
         used = np.unique(np.concatenate([np.unique(s) for _, s in _subsequences(rows)]))
-        used = used[used & 63 > 0]
-        index = np.zeros(1 << 18, dtype=np.int32)
+        used = used[used > 0]
+        index = np.zeros(1 << HASH_BITS, dtype=np.int32)
         index[used] = np.arange(1, len(used) + 1)
         features = np.zeros((int(index.max()) + 1, len(chosen)), dtype=np.float32)
         for weight, codes in _subsequences(rows):
-            row, col = np.nonzero(codes & 63)
+            row, col = np.nonzero(codes)
             np.add.at(features, (index[codes[row, col]], row), weight)
         features /= _norms(rows).astype(np.float32)
         features[0] = 0
@@ -275,7 +279,7 @@ def fit_words(texts: list[str], toxic: np.ndarray) -> WordScorer:
         y = np.concatenate([np.ones(len(positive)), -np.ones(len(good) + len(hard))])
         x = np.column_stack([_kernel(words, features, index) @ root, np.ones(len(words))])
         w = _support_vectors(x, y, np.where(y > 0, len(words) / len(positive) / 4, 1.0))
-        weights = np.zeros(1 << 18, dtype=np.float32)
+        weights = np.zeros(1 << HASH_BITS, dtype=np.float32)
         weights[used] = features[1:] @ (root @ w[:-1])
         scorer = WordScorer(weights, float(w[-1]))
         margin = scorer.worst(pool)

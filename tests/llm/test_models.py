@@ -35,6 +35,17 @@ def test_toxicity_tolerates_damaged_insults(spark):
     assert score_toxicity(docs.limit(0), scorer).count() == 0
 
 
+def test_toxicity_tells_cyrillic_words_apart():
+    rng = random.Random(8)
+    syllables, insults = ["ба", "ке", "ло", "ми", "ну", "ра", "се", "ти", "во", "зу", "ан", "ер"], ["гробник", "флаксвит", "шпургель"]  # made up
+    prose = lambda n: ["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(n)]
+    toxic = np.arange(600) % 4 == 0
+    texts = [" ".join([*prose(20), *([rng.choice(insults)] if t else []), *prose(20)]) for t in toxic]
+    scorer = fit_words(texts, toxic)
+    found = scorer.probabilities(["ба ло гробник ти", "ФЛАКС-ВИТ!", "ш п у р г е л ь", *(" ".join(prose(200)) for _ in range(50))]) >= 0.5
+    assert found.tolist() == [True] * 3 + [False] * 50
+
+
 def test_toxicity_without_labels_gives_a_low_score():
     assert (fit_words([], np.array([], dtype=bool)).probabilities(["a", None]) < 0.5).all()
 
