@@ -111,17 +111,20 @@ def top_churned_balances(accounts: DataFrame, n: int = 10) -> DataFrame:
 def top_balances_per_country(accounts: DataFrame, profiles: DataFrame, n: int = 3) -> DataFrame:
     """Per country, churned customers with the ``n`` highest balances, ties included.
 
-    The per-country rank filter is applied map-side before the shuffle, so even
-    a country holding most customers forwards only its top rows.
+    Ranks are worked out on one row per country and balance, and the chosen
+    balances are joined back, so any number of customers may share a balance.
     """
     rows = (
         accounts.filter((F.col("churn") == 1) & F.col("balance").isNotNull())
         .select("customer_id", "balance")
         .join(profiles.select(F.col("cif").alias("customer_id"), "country"), "customer_id")
     )
+    counts = rows.groupBy("country", "balance").agg(F.count(F.lit(1)).alias("holders"))
     w = Window.partitionBy("country").orderBy(F.desc("balance"))
-    return (
-        rows.withColumn("balance_rank", F.rank().over(w))
-        .filter(F.col("balance_rank") <= n)
-        .select("country", "customer_id", "balance", F.col("balance_rank").cast("int"))
-    )
+    # No balance beyond the n-th distinct one can have a rank up to n.
+    top = counts.withColumn("_place", F.row_number().over(w)).filter(F.col("_place") <= n)
+    above = F.coalesce(F.sum("holders").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    wanted = top.withColumn("balance_rank", (above + 1).cast("int")).filter(F.col("balance_rank") <= n)
+    wanted = wanted.select(F.col("country").alias("_country"), F.col("balance").alias("_balance"), "balance_rank")
+    same = rows["country"].eqNullSafe(wanted["_country"]) & (rows["balance"] == wanted["_balance"])
+    return rows.join(F.broadcast(wanted), same).select("country", "customer_id", "balance", "balance_rank")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from churnlend.operators import rankings
 from tests.fixtures import D, accounts, profiles
 
@@ -68,3 +70,15 @@ def test_per_country_top_is_limited_before_the_shuffle(spark, data_dir):
 
     plan = queries.top_balances_per_country(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_customers_sharing_a_top_balance_are_not_ranked_one_by_one(spark):
+    accts = accounts(spark, [(i, 500, "1", 1) for i in range(1, 12)])
+    balances = [900, 900, 800, 700, 700, 600, 50, 50, 50, 50, 40]
+    accts = accts.withColumn("balance", F.element_at(F.array(*[F.lit(D(b)) for b in balances]), F.col("customer_id").cast("int")).cast("decimal(12,2)"))
+    profs = profiles(spark, [(i, "a", "b", "M", "X" if i < 7 else None) for i in range(1, 12)])
+    found = rankings.top_balances_per_country(accts, profs)
+    assert sorted((r.customer_id, r.balance_rank) for r in found.collect()) == [(1, 1), (2, 1), (3, 3), (7, 1), (8, 1), (9, 1), (10, 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert all("customer_id" not in line for line in plan.splitlines() if "Window [" in line or "WindowGroupLimit" in line)
+    assert "holders" in plan
