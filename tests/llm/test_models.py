@@ -68,9 +68,8 @@ def test_quality_rules_on_held_out_rows(spark):
 
 def test_outlying_queries_get_all_their_neighbours(spark):
     rng = np.random.default_rng(3)
-    dense = rng.normal(size=16) + 0.05 * rng.normal(size=(800, 16))
-    vectors = [*dense.tolist(), *(-dense[:3]).tolist()]
-    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    dense = np.repeat(rng.normal(size=(40, 32)), 20, axis=0) + 1e-6 * rng.normal(size=(800, 32))
+    table = spark.createDataFrame(list(enumerate([*dense.tolist(), *rng.normal(size=(3, 32)).tolist()])), "vec_id long, embedding array<double>")
     rows = nearest_vectors(table, "vec_id >= 798", k=10).collect()
     assert {q: sum(r.query_id == q for r in rows) for q in range(798, 803)} == dict.fromkeys(range(798, 803), 10)
 
