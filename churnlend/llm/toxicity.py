@@ -2,11 +2,12 @@
 
 The kernel compares two words by the subsequences of three letters they share, each weighted by
 how far it stretches, so `idiot`, `idiioot` and `i-d-i-o-t` stay alike although letters are gapped
-or inserted. Labels belong to documents; training first finds which sentences carry them:
+or inserted. Labels belong to documents; training first finds which words carry them. Abuse made of
+ordinary words only, such as a threat, has no such word and is not found.
 
-1. words that occur in toxic documents only, beyond chance, mark their sentences as toxic. Of each
-   family of copied documents one counts, or the words of a much copied text would look telling;
-2. the machine learns these words, with damaged variants, against the words of clean sentences, in
+1. words that occur almost only in toxic documents, beyond chance, count as toxic. Of each family of
+   copied documents one counts, or the words of a much copied text would look telling;
+2. the machine learns these words, with damaged variants, against the words of clean documents, in
    the space of `LANDMARKS` words (Nyström), and again with the clean words it got most wrong;
 3. its weights on the landmarks are summed up into one weight for each subsequence, so that scoring
    a word takes a few look-ups, however many landmarks there are;
