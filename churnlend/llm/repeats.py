@@ -21,18 +21,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlend.llm.shingles import mix
 from churnlend.llm.storage import corpus_table, stored
 
-LENGTH, GRAM = 100, 32
+LENGTH, GRAM = 100, 24
 #: Bytes of text hashed at once, and bytes whose suffixes are sorted at once.
 BLOCK, SORTED = 1 << 20, 1 << 22
 #: Stretches around one anchor that a task compares.
 CHUNK = 2000
-#: Bits of each map of anchors, 16 MB whatever their number. Others that pass with them cost time only.
+#: Bits of each map of hashes, 16 MB whatever their number. Others that pass with them cost time only.
 MAP_BITS = 1 << 27
 
 _BASE = 0x9E3779B97F4A7C15
@@ -232,10 +232,10 @@ def _whole_groups(batches: Iterator[pd.DataFrame], enough: int) -> Iterator[pd.D
         yield pd.concat(held, ignore_index=True)
 
 
-def _anchor_map(anchors: DataFrame) -> np.ndarray:
-    """A map of `MAP_BITS` bits with those of `anchors` set."""
-    bit = F.pmod("anchor", F.lit(MAP_BITS)) + 1
-    parts = anchors.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+def _bit_map(rows: DataFrame, key: str) -> np.ndarray:
+    """A map of `MAP_BITS` bits with those of the hashes `key` set."""
+    bit = F.pmod(key, F.lit(MAP_BITS)) + 1
+    parts = rows.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     out = np.zeros(MAP_BITS // 8, dtype=np.uint8)
     for row in parts.toLocalIterator():
         out[(row["part"] - 1) * 4096 :][: len(row["bits"])] = np.frombuffer(row["bits"], dtype=np.uint8)
@@ -265,7 +265,7 @@ def repeated_spans(texts: DataFrame, block: int = BLOCK, chunk: int = CHUNK, eno
     # Stretches around an anchor that are equal within a block go on as one; those that differ all do.
     hot = repeated.filter(F.when(F.col("differ"), F.col("size")).otherwise(F.col("blocks")) > chunk)
     salts = -(-(hot.agg(F.max("size")).first()[0] or 0) // chunk)
-    maps = [_anchor_map(a) for a in (repeated, repeated.filter("differ"), hot)]
+    maps = [_bit_map(a, "anchor") for a in (repeated, repeated.filter("differ"), hot)]
     shared = texts.sparkSession.sparkContext.broadcast(maps)
     columns = ["id", "doc", "start", "strings", "lead", "anchor", "content", "salt", "bytes"]
 
@@ -296,10 +296,11 @@ def repeated_spans(texts: DataFrame, block: int = BLOCK, chunk: int = CHUNK, eno
     rows = texts.mapInPandas(candidates, "id long, doc long, start long, strings long, lead long, anchor long, content long, salt long, bytes binary")
     grouped_rows = rows.repartition("anchor", "salt").sortWithinPartitions("anchor", "salt")
     found = stored(grouped_rows.mapInPandas(decided, f"{MARK}, key long, key2 long"), "repeats")
+    # One row for each task that met the string, so few of any one string.
     place = F.struct("id", "doc", "start")
-    dealt = found.filter("key is not null").groupBy("key", "key2").agg(F.min(place).alias("first"), F.collect_list(F.struct("id", "doc", "start", "end")).alias("all"))
-    later = dealt.select("first", F.explode("all").alias("s")).filter("struct(s.id, s.doc, s.start) > first").select("s.*")
-    return found.filter("key is null").select("id", "doc", "start", "end").unionByName(later)
+    first = F.min(place).over(Window.partitionBy("key", "key2"))
+    later = found.filter("key is not null").withColumn("first", first).filter(place > F.col("first"))
+    return found.filter("key is null").unionByName(later.drop("first")).select("id", "doc", "start", "end")
 
 
 def _keys(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -348,7 +349,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         found = [(None, None) if t is None else without_spans(t, np.stack(s)) for t, s in zip(texts, spans, strict=True)]
         return pd.DataFrame(found, columns=["kept", "n_spans"])
 
-    joined = rows.join(spans, ["id", "doc"], "left")
+    # Only texts that may have a span move to meet it.
+    spans = stored(spans, "spans")
+    some = docs.sparkSession.sparkContext.broadcast(_bit_map(spans, "doc"))
+
+    @F.pandas_udf("boolean")
+    def marked(doc: pd.Series) -> pd.Series:
+        return pd.Series(_in_map(some.value, doc.to_numpy()))
+
+    rows = rows.withColumn("marked", marked("doc"))
+    joined = rows.filter("marked").join(spans, ["id", "doc"], "left").unionByName(rows.filter("not marked"), allowMissingColumns=True)
     left = joined.withColumn("left", cut(F.when(F.col("spans").isNotNull(), F.col("text")), "spans"))
     size, kept = F.octet_length("text").cast("long"), F.coalesce("left.kept", "text")
     return left.select("doc_id", size.alias("n_bytes"), (size - F.octet_length(kept)).alias("n_removed"), F.coalesce("left.n_spans", F.lit(0)).cast("long").alias("n_spans"), kept.alias("kept"))
