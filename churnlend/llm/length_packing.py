@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlend.llm.storage import corpus_table, stored
-from churnlend.llm.word_bpe import TOKENIZER, encode_texts, read_tokenizer
+from churnlend.llm.word_bpe import TOKENIZER, count_tokens, read_tokenizer
 
 BUCKETS, BUDGET = 16, 65_536
 #: Documents numbered by one task; each such share of a bucket ends in one batch that may stay short.
@@ -84,16 +84,16 @@ def pack_by_length(docs: DataFrame, length: str, buckets: int = BUCKETS, budget:
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """(doc_id, n_tokens, padded_to, batch, place) of documents, by their number of tokens.
+def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, with_text: bool = True) -> DataFrame:
+    """`docs` with n_tokens, padded_to, batch and place, by the number of tokens of their texts.
 
-    `tokenizer_path` defaults to the word tokenizer in the folder `TOKENIZER_DIR`.
+    `with_text` tells whether the texts go along into the batches. `tokenizer_path` defaults to the word tokenizer in the folder `TOKENIZER_DIR`.
     """
     tokenizer = read_tokenizer(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
-    lengths = encode_texts(docs.select("doc_id", "text"), tokenizer).select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"))
-    return pack_by_length(stored(lengths, "token-lengths"), "n_tokens")
+    counted = count_tokens(docs, tokenizer)
+    return pack_by_length(stored(counted if with_text else counted.drop("text"), "token-counts"), "n_tokens")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in batches of similar length."""
-    return pack_documents(corpus_table(spark, folder, "documents"))
+    return pack_documents(corpus_table(spark, folder, "documents").select("doc_id", "text"), with_text=False)

@@ -33,7 +33,8 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 STRONG = (("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]{14,}", 0, 18), ("hex", "[0-9a-f]{16,}", 0, 16))
 WEAK = (
     ("key", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])", 0, 40),
-    ("endpoint", r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?|[a-z0-9.-]+\.amazonaws\.com", 0, 8),
+    # A host is tried from its first letter only, or a long unbroken run would be read again from each.
+    ("endpoint", r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?|(?<![a-z0-9.-])[a-z0-9.-]+\.amazonaws\.com", 0, 8),
 )
 PARTNERS = {"key": ("access", "endpoint"), "endpoint": ("key", "assign")}
 #: Finds that start alike are listed in this order.

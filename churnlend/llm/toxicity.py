@@ -19,7 +19,6 @@ from __future__ import annotations
 import math
 import random
 import unicodedata
-from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -32,6 +31,8 @@ from churnlend.llm.storage import corpus_table
 
 #: Training documents at most, toxic and clean.
 TOXIC_ROWS, CLEAN_ROWS = 1500, 4500
+#: Clean words to find the machine's mistakes among.
+CLEAN_WORDS = 100_000
 LANDMARKS = 192
 #: Letters that a subsequence may stretch over, and the weight of each of them.
 STRETCH, DECAY = 5, 0.7
@@ -160,13 +161,27 @@ class WordScorer:
         return 1 / (1 + np.exp(-(a + b * self.worst(texts))))
 
 
-def _families(docs: list[frozenset[str]]) -> list[int]:
+def _words(text: str) -> np.ndarray:
+    """The distinct words of a text."""
+    return np.array(sorted(set(map(_plain, text.lower().split())) - {""}), dtype=object)
+
+
+def _hashed(words: np.ndarray) -> np.ndarray:
+    return pd.util.hash_array(words, categorize=False)
+
+
+def _among(hashes: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """Which hashes are in the array `ascending`."""
+    place = np.searchsorted(ascending, hashes)
+    return ascending[np.minimum(place, len(ascending) - 1)] == hashes if len(ascending) else np.zeros(len(hashes), dtype=bool)
+
+
+def _families(docs: list[np.ndarray]) -> list[int]:
     """One document of each family of copies: none shares a band of minimums with an earlier one."""
     seen, kept = set(), []
-    for i, words in enumerate(docs):
-        if not words:
+    for i, hashes in enumerate(docs):
+        if not len(hashes):
             continue
-        hashes = np.fromiter(map(hash, words), dtype=np.int64, count=len(words)).view(np.uint64)
         least = [int((hashes * np.uint64(2 * k + 0x9E3779B97F4A7C15)).min()) for k in range(0, 36, 2)]
         bands = {(k, *least[k : k + 3]) for k in range(0, 18, 3)}
         if not bands & seen:
@@ -179,19 +194,18 @@ def _plain(word: str) -> str:
     return word.strip(".,;:!?*#%&$|\"'()[]")
 
 
-def telling_words(docs: list[frozenset[str]], toxic: np.ndarray, bits: float = 14) -> list[str]:
-    """Words whose documents are toxic far more often than chance allows (`bits` of evidence)."""
+def telling_words(docs: list[np.ndarray], toxic: np.ndarray, bits: float = 14) -> np.ndarray:
+    """Of the hashed words, those whose documents are toxic far more often than chance allows (`bits` of evidence)."""
     kept = _families(docs)
+    if not kept:
+        return np.empty(0, dtype=np.uint64)
     prior = min(max(float(toxic[kept].mean()), 1e-3), 1 - 1e-3)
-    inside, outside = Counter(), Counter()
-    for i in kept:
-        (inside if toxic[i] else outside).update(docs[i])
-
-    def evidence(t: int, c: int) -> float:
-        p = t / (t + c)
-        return (t * math.log2(p / prior) + (c * math.log2((1 - p) / (1 - prior)) if c else 0)) if p > 0.8 else 0
-
-    return sorted(w for w, t in inside.items() if len(w) > 2 and evidence(t, outside[w]) >= bits)
+    word, place = np.unique(np.concatenate([docs[i] for i in kept]), return_inverse=True)
+    bad = np.repeat(toxic[kept], [len(docs[i]) for i in kept])
+    t, c = np.bincount(place[bad], minlength=len(word)), np.bincount(place[~bad], minlength=len(word))
+    p = t / (t + c)
+    evidence = t * np.log2(np.maximum(p, 1e-9) / prior) + c * np.log2(np.maximum(1 - p, 1e-9) / (1 - prior))
+    return word[(p > 0.8) & (evidence >= bits)]
 
 
 def _spread(words: list[str], n: int, rng: random.Random) -> list[str]:
@@ -243,20 +257,34 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
     return tuple(w.tolist())
 
 
+def _in_parts(scorer: WordScorer, texts: list[str], size: int) -> np.ndarray:
+    """The margins of many texts, `size` at a time to save memory."""
+    return np.concatenate([scorer.worst(texts[i : i + size]) for i in range(0, len(texts), size)] or [np.empty(0)])
+
+
 def fit_words(texts: list[str], toxic: np.ndarray) -> WordScorer:
     """Fit the machine on documents; without any telling word, every document gets the base rate."""
     rng = random.Random(7)
-    one: dict[str, str] = {}  # each distinct word is held once, however many documents have it
-    docs = [frozenset([one.setdefault(w, w) for w in map(_plain, t.lower().split())]) for t in texts]
-    bad = telling_words(docs, toxic)
+    # Words are held as hashes; of most only the hash matters.
+    docs = [_hashed(_words(t)) for t in texts]
+    telling = telling_words(docs, toxic)
+    of_clean = [d for d, t in zip(docs, toxic, strict=True) if not t]
+    clean_hashes = np.setdiff1d(np.unique(np.concatenate(of_clean)) if of_clean else telling, telling)
+    # Hashes are in no order of meaning, so the smallest ones are a random choice.
+    wanted = np.sort(np.concatenate([telling, clean_hashes[:CLEAN_WORDS]]))
+    found: dict[str, bool] = {}
+    for text, hashes in zip(texts, docs, strict=True):
+        hit = _among(hashes, wanted)
+        if hit.any():
+            found.update(zip(_words(text)[hit], _among(hashes[hit], telling).tolist(), strict=True))
+    del docs, of_clean
+    bad = sorted(w for w, t in found.items() if t and len(w) > 2)
     if not bad:
         rate = min(max(float(toxic.mean()) if len(toxic) else 0.0, 1e-3), 0.499)
         return WordScorer(np.zeros(1 << HASH_BITS, dtype=np.float32), 0.0, (math.log(rate / (1 - rate)), 0.0))
-    marks = set(bad)
-    clean = sorted({w for d, t in zip(docs, toxic, strict=True) if not t for w in d if w} - marks)
-    rng.shuffle(clean)
-    good, hard = clean[:4000], []
-    pool = clean[:100_000]
+    pool = sorted(w for w, t in found.items() if not t)
+    rng.shuffle(pool)
+    good, hard = pool[:4000], []
     positive = bad + [_damaged(w, rng) for w in bad for _ in range(max(2, 600 // len(bad)))]
     scorer = None
     for _ in range(3):
@@ -283,9 +311,9 @@ def fit_words(texts: list[str], toxic: np.ndarray) -> WordScorer:
         weights = np.zeros(1 << HASH_BITS, dtype=np.float32)
         weights[used] = features[1:] @ (root @ w[:-1])
         scorer = WordScorer(weights, float(w[-1]))
-        margin = scorer.worst(pool)
+        margin = _in_parts(scorer, pool, 10_000)
         hard = list(dict.fromkeys(hard + [pool[i] for i in np.argsort(-margin)[:2000] if margin[i] > -0.8]))
-    scorer.calibration = _logistic(np.concatenate([scorer.worst(texts[i : i + 500]) for i in range(0, len(texts), 500)]), toxic.astype(float))
+    scorer.calibration = _logistic(_in_parts(scorer, texts, 50), toxic.astype(float))
     return scorer
 
 

@@ -10,7 +10,7 @@ space dropped) is applied without running its merges on most words:
 * only words with a failing pair are merged exactly.
 
 Texts split into words at white space, words repeat, and so each task keeps the words it has seen,
-up to `CACHE_WORDS`.
+up to `CACHE_LETTERS` letters of them.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 from churnlend.llm.storage import corpus_table
 
 TOKENIZER = "word_bpe_49k.json"
-CACHE_WORDS = 800_000
+CACHE_LETTERS = 3_000_000
 SUFFIX = "</w>"
 #: Longer words (in bytes) are merged one by one; the others as rows of a matrix.
 ROW_BYTES = 32
@@ -97,6 +98,7 @@ class WordBpe:
         self.between = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         #: The ids of each run of text seen so far, as the bytes of 32-bit integers.
         self.seen: dict[str, bytes] = {}
+        self.letters = 0
 
     def _index_words(self, ids: dict[str, int], byte_of: dict[str, int]) -> None:
         """Tokens by a hash of their bytes, for the greedy match."""
@@ -262,8 +264,8 @@ class WordBpe:
         ends = (4 * np.cumsum(np.bincount(run[word], minlength=len(runs)))).tolist() if len(word) else [0] * len(runs)
         self.seen.update((r, all_ids[a:b]) for r, a, b in zip(runs, [0, *ends], ends, strict=False))
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each text; null counts as empty. Special tokens in a text keep their ids."""
+    def _cut(self, texts: list[str | None]) -> list[list[int | list[str]]]:
+        """Each text as special tokens and lists of words, after learning the words that are new."""
         cut, distinct = [], set()
         for text in texts:
             pieces: list[int | list[str]] = []
@@ -275,11 +277,21 @@ class WordBpe:
                     distinct.update(pieces[-1])
             cut.append(pieces)
         if new := [r for r in distinct if r not in self.seen]:
-            if len(self.seen) > CACHE_WORDS:
+            if self.letters > CACHE_LETTERS:
                 self.seen.clear()
-                new = list(distinct)
+                self.letters, new = 0, list(distinct)
+            self.letters += sum(map(len, new))
             self._learn(new)
-        ids = self.seen.__getitem__
+        return cut
+
+    def count(self, texts: list[str | None]) -> list[int]:
+        """The number of ids of each text."""
+        cut, ids = self._cut(texts), self.seen.__getitem__
+        return [sum(1 if isinstance(p, int) else sum(map(len, map(ids, p))) // 4 for p in pieces) for pieces in cut]
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text; null counts as empty. Special tokens in a text keep their ids."""
+        cut, ids = self._cut(texts), self.seen.__getitem__
         return [np.frombuffer(b"".join([np.int32(p).tobytes() if isinstance(p, int) else b"".join(map(ids, p)) for p in pieces]), dtype=np.int32) for pieces in cut]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -311,6 +323,36 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text") -> Dat
     return docs.mapInPandas(run, schema)
 
 
+def count_tokens(docs: DataFrame, tokenizer: str, text_col: str = "text", name: str = "n_tokens") -> DataFrame:
+    """`docs` with the number of tokens of each text, 0 for null; a column called `name` is replaced."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    @F.pandas_udf("long")
+    def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        bpe = _loaded(shared.value)
+        for texts in batches:
+            yield pd.Series([n for at in range(0, len(texts), 500) for n in bpe.count(texts[at : at + 500].tolist())], dtype="int64")
+
+    return docs.withColumn(name, counted(text_col))
+
+
+def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of `docs` (doc_id, text), encoded and decoded in one pass."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    digest = lambda text: sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bpe = _loaded(shared.value)
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at : at + 500]
+                ids = bpe.encode(part["text"].tolist())
+                listed = [digest(" ".join(map(str, i.tolist()))) for i in ids]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "n_tokens": [len(i) for i in ids], "ids_sha256": listed, "decoded_sha256": [digest(bpe.decode(i)) for i in ids]})
+
+    return docs.mapInPandas(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """`encoded` with `decoded`: the tokens of `token_ids` joined by spaces."""
     shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
@@ -335,10 +377,4 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_path: str | No
     `tokenizer_path` defaults to the word tokenizer in the folder `TOKENIZER_DIR`.
     """
     tokenizer = read_tokenizer(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
-    both = decode_ids(encode_texts(corpus_table(spark, folder, "documents").select("doc_id", "text"), tokenizer), tokenizer)
-    return both.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return token_digests(corpus_table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
