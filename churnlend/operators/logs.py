@@ -75,3 +75,15 @@ def log_decision_drift(log: DataFrame, accounts: DataFrame) -> DataFrame:
         joined.select(*LOG_COLUMNS, current.alias("current_result"))
         .filter(F.col("current_result").isNull() | (F.col("current_result") != F.col("credit_result")))
     )
+
+
+def reconcile_logs(expected: DataFrame, logged: DataFrame) -> DataFrame:
+    """Combinations of values that ``logged`` does not hold exactly as often as ``expected``.
+
+    Both have the same columns; NULLs equal each other. ``expected`` and ``logged`` in the result are the
+    numbers of rows on either side. Rows are counted before they are compared, in one shuffle.
+    """
+    columns = expected.columns
+    side = lambda rows, a, b: rows.select(*columns, F.lit(a).alias("_e"), F.lit(b).alias("_l"))
+    counts = side(expected, 1, 0).unionByName(side(logged, 0, 1)).groupBy(*columns).agg(F.sum("_e").alias("expected"), F.sum("_l").alias("logged"))
+    return counts.filter(F.col("expected") != F.col("logged"))

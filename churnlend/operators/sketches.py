@@ -1,4 +1,4 @@
-"""Approximate answers from mergeable sketches: distinct counts, quantiles, heavy hitters."""
+"""Approximate answers from mergeable sketches: distinct counts, overlaps, quantiles, heavy hitters."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ from churnlend.sources.snapshots import ensure_checkpoint_dir
 DISTINCT_RSD = 0.01
 """Relative standard deviation of the HyperLogLog++ distinct counts."""
 
+OVERLAP_BITS = 14
+"""Size of a month's set of applicants: at most 2**14 hashes (128 KB), for an error of about 1 % of the customers compared."""
+
 QUANTILE_ACCURACY = 10_000
 """Quantile sketch accuracy: rank error at most n / accuracy."""
 
@@ -25,6 +28,31 @@ def approx_distinct_applicants_daily(apps: DataFrame, rsd: float = DISTINCT_RSD)
     )
 
 
+def month_applicants(apps: DataFrame, bits: int = OVERLAP_BITS) -> DataFrame:
+    """(month, applicants): a theta sketch of the customers who applied in each month.
+
+    Its size does not grow with the customers, and repeated applications change nothing.
+    """
+    known = apps.filter(F.col("requested_at").isNotNull() & F.col("customer_id").isNotNull())
+    return known.groupBy(month_start("requested_at").alias("month")).agg(F.theta_sketch_agg("customer_id", bits).alias("applicants"))
+
+
+def merged_applicants(summaries: DataFrame, bits: int = OVERLAP_BITS) -> DataFrame:
+    """One summary per month from several, as if all their applications had been read at once."""
+    return summaries.groupBy("month").agg(F.theta_union_agg("applicants", bits).alias("applicants"))
+
+
+def applicants_shared_by_months(summaries: DataFrame) -> DataFrame:
+    """For any two months how many customers applied in both and in only one, from their summaries alone."""
+    a, b = (summaries.select(F.col("month").alias(f"month_{s}"), F.col("applicants").alias(s)) for s in ("a", "b"))
+    size = lambda sketch: F.theta_sketch_estimate(sketch)
+    # One row per calendar month on both sides.
+    return a.join(b, F.col("month_a") < F.col("month_b")).select(
+        "month_a", "month_b",
+        size(F.theta_intersection("a", "b")).alias("in_both"), size(F.theta_difference("a", "b")).alias("only_a"), size(F.theta_difference("b", "a")).alias("only_b"),
+    )
+
+
 def approx_amount_quantiles(apps: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Estimated median, 90th and 99th percentile of amounts per month, as exact decimals."""
     q = (

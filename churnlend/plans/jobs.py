@@ -20,11 +20,14 @@ from pyspark.sql import types as T
 
 from churnlend.functions import rules
 from churnlend.functions.time import whole_second
-from churnlend.operators import ingest, maintenance
+from churnlend.operators import ingest, maintenance, sketches
+from churnlend.operators.joins import salted_join
 from churnlend.schemas import ACCOUNT_VALUE_COLUMNS, CREDIT_REQUEST, LOGGED_AMOUNT
 from churnlend.sources.deliveries import DELIVERY, add_delivery, read_deliveries
 from churnlend.sources.snapshots import has_snapshot, path_exists, read_snapshot, write_partition, write_snapshot
 
+ERASED = "_erased_customer"
+
 LOG_COLUMNS = ["customer_id", "sys_date", "amount", "credit_result"]
 LOG_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -241,6 +244,46 @@ def monthly_account_cycle(accounts: DataFrame, batches: DataFrame, work_path: st
     return reduce(DataFrame.unionByName, changes)
 
 
+def add_month_applicants(apps: DataFrame, path: str) -> DataFrame:
+    """Add applications to the stored summaries of each month's applicants; return all summaries.
+
+    Only the new applications are read. Late ones are merged into their month, and applications that were
+    added before change nothing.
+    """
+    fresh = sketches.month_applicants(apps)
+    known = [read_snapshot(apps.sparkSession, path)] if has_snapshot(apps.sparkSession, path) else []
+    return write_snapshot(sketches.merged_applicants(reduce(DataFrame.unionByName, known, fresh)), path)
+
+
+def erase_customers(tables: dict[str, tuple[DataFrame, Column]], requests: DataFrame, path: str) -> DataFrame:
+    """Write every table without the rows of the customers in ``requests`` and report what was left out.
+
+    ``tables`` maps a name to the table and the column expression of its customer number; rows whose number
+    is NULL belong to nobody and stay. ``requests`` holds a ``customer_id``. The tables are written to
+    ``path/<name>`` as snapshots and read again to make sure that nobody is left; the given ones are not
+    touched. Returns (table_name, rows_before, rows_erased, customers_erased), one row per table.
+    """
+    spark = requests.sparkSession
+    listed = requests.select(F.col("customer_id").alias(ERASED)).filter(F.col(ERASED).isNotNull()).distinct().persist()
+    report = []
+    try:
+        for name, (table, number) in tables.items():
+            keyed = table.withColumn(ERASED, number.cast("bigint"))
+            # Counted by customer first: a busy one is a single row when it meets the list.
+            counts = keyed.groupBy(ERASED).agg(F.count(F.lit(1)).alias("n")).join(listed.withColumn("gone", F.lit(True)), ERASED, "left").persist()
+            before, erased, customers = counts.agg(F.sum("n"), F.sum(F.when(F.col("gone"), F.col("n"))), F.count("gone")).first()
+            found = counts.filter("gone").select(ERASED, "gone")
+            kept = salted_join(keyed, found, ERASED, salt_by=table.columns).filter(F.col("gone").isNull()).select(table.columns)
+            stored = write_snapshot(kept, posixpath.join(path, name))
+            if not stored.select(number.cast("bigint").alias(ERASED)).join(listed, ERASED, "left_semi").isEmpty():
+                raise RuntimeError(f"customers to erase are left in {name}")
+            counts.unpersist()
+            report.append((name, before or 0, erased or 0, customers))
+    finally:
+        listed.unpersist()
+    return spark.createDataFrame(report, "table_name string, rows_before long, rows_erased long, customers_erased long")
+
+
 def compact(df: DataFrame, path: str, target_rows_per_file: int = 5_000_000) -> DataFrame:
     """Rewrite ``df`` into few large files at ``path`` without changing its rows.
 

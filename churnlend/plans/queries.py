@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from churnlend.operators import applications as apps_ops
 from churnlend.operators import (
+    budget,
     churn_model,
     churn_stats,
     credit,
     customer,
     history,
     ingest,
+    linkage,
     logs,
     matching,
     maintenance,
@@ -31,6 +33,7 @@ from churnlend.operators import (
     sampling,
     segments,
     sketches,
+    survival,
 )
 from churnlend.plans import jobs
 from churnlend.sources.snapshots import output_path, path_exists, write_snapshot
@@ -616,3 +619,27 @@ def namesake_fuzzy_match(spark: SparkSession, base: str) -> DataFrame:
     """Profiles grouped with others that probably belong to the same person."""
     (profiles,) = _tables(spark, base, "customer_info")
     return matching.namesake_fuzzy_match(profiles)
+
+
+def link_branch_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """The likeliest customer behind each profile typed in again at a branch, with the probability."""
+    typed, profiles = _tables(spark, base, "branch_profiles", "customer_info")
+    return linkage.link_profiles(typed, profiles)
+
+
+def churn_survival_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """How likely customers of each country are to stay beyond each year."""
+    (profiles,) = _tables(spark, base, "customer_info")
+    return survival.churn_survival_by_country(sync_accounts_from_landing(spark, base), profiles)
+
+
+def allocate_credit_budget(spark: SparkSession, base: str) -> DataFrame:
+    """All credit offers fitted into half of their sum, best credit scores first."""
+    (accounts,) = _tables(spark, base, "customer_churn_info")
+    return budget.allocate_credit_budget(accounts)
+
+
+def applicants_shared_by_months(spark: SparkSession, base: str) -> DataFrame:
+    """How many customers applied in both, or only one, of any two months."""
+    (apps,) = _tables(spark, base, "credit_applications")
+    return sketches.applicants_shared_by_months(jobs.add_month_applicants(apps, _out(spark, base, "month_applicants")))

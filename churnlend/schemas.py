@@ -114,6 +114,7 @@ ACCOUNT_LANDING = T.StructType(
 
 TABLES = {
     "customer_info": CUSTOMER_INFO,
+    "branch_profiles": CUSTOMER_INFO,
     "customer_churn_info": CUSTOMER_CHURN_INFO,
     "updated_list": UPDATED_LIST,
     "credit_applications": CREDIT_APPLICATIONS,

@@ -1,7 +1,8 @@
 """Tables that grow by deliveries and hold each row once, whatever is delivered again.
 
-A delivery is a batch or one micro-batch of a stream. It has a partition of its
-own, so repeating it replaces its rows, and other deliveries are never touched.
+A delivery is a batch or one micro-batch of a stream, with a partition of its
+own. Rows are only ever added: what is stored stays as it is, also when the same
+delivery comes again with other values.
 Inside it, files hold ranges of days, so a search for some days skips the rest.
 """
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
-from churnlend.sources.snapshots import path_exists, write_partition
+from churnlend.sources.snapshots import path_exists
 
 DELIVERY = "delivery"
 
@@ -26,7 +27,7 @@ def read_deliveries(spark: SparkSession, path: str, rows: T.StructType) -> DataF
 
 
 def add_delivery(rows: DataFrame, path: str, delivery: str, key: str, day: str) -> DataFrame:
-    """Store the ``rows`` whose ``key`` no other delivery has brought; return those stored.
+    """Store the ``rows`` whose ``key`` is not stored yet; return all rows of this delivery.
 
     Copies of a row must agree in ``day``, a DATE: only the days that occur in
     ``rows`` are searched for earlier copies, so the work follows the size of
@@ -36,8 +37,9 @@ def add_delivery(rows: DataFrame, path: str, delivery: str, key: str, day: str)
     rows = rows.dropDuplicates([key]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         days = [r[0] for r in rows.select(day).distinct().collect()]  # one per calendar day
-        others = read_deliveries(spark, path, rows.schema).filter(F.col(day).isin(days) & (F.col(DELIVERY) != delivery))
-        fresh = rows.join(others.select(key), key, "left_anti").select(*rows.columns)
-        return write_partition(fresh.repartitionByRange(day, key), path, DELIVERY, delivery)
+        known = read_deliveries(spark, path, rows.schema)
+        fresh = rows.join(known.filter(F.col(day).isin(days)).select(key), key, "left_anti").select(*rows.columns)
+        fresh.repartitionByRange(day, key).withColumn(DELIVERY, F.lit(delivery)).write.mode("append").partitionBy(DELIVERY).parquet(path)
+        return read_deliveries(spark, path, rows.schema).filter(F.col(DELIVERY) == delivery)
     finally:
         rows.unpersist()

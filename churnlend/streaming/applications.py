@@ -7,6 +7,7 @@ in memory, and none takes a late file for a copy.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame
@@ -54,12 +55,14 @@ def stream_credit_decisions(
 
     Each micro-batch is decided with the batch rule (a salted join against the
     accounts, fixed while the stream runs) and is one delivery to the log, so a
-    replayed one adds nothing.
+    replayed one adds nothing. Deliveries carry the name of the stream's
+    checkpoint, so several streams can feed one log.
     """
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         decided = credit.decide_credit_requests(batch.dropDuplicates(["request_id"]), accounts)
-        append_credit_log(decided, log_path, f"stream-{epoch_id}")
+        append_credit_log(decided, log_path, f"stream-{stream}-{epoch_id}")
 
     _run(apps.writeStream.foreachBatch(write_batch), checkpoint, available_now)
     return read_credit_log(accounts.sparkSession, log_path)

@@ -193,3 +193,48 @@ def test_account_cycle_carries_limits_over_and_goes_on_after_a_stop(spark, scrat
     assert changes(first) == january
     assert changes(both) == january + [("2026-02", 1, d("300"), d("0")), ("2026-02", 3, d("5"), d("14"))]
     assert len(os.listdir(os.path.join(work, "2026-01"))) == 1  # the finished month was not run again
+
+
+def test_a_delivery_that_comes_again_leaves_logged_decisions_alone(spark, scratch):
+    log = os.path.join(scratch, "log")
+    for balance in ("1000", "100"):  # the balance falls between the two deliveries; refused from then on
+        decided = credit.decide_credit_requests(_apps(spark), accounts(spark, [(1, 400, balance, 1), (2, 700, "100", 0)]))
+        added = jobs.append_credit_log(decided, log, "b1")
+    assert sorted((r.request_id, r.credit_result) for r in jobs.read_credit_log(spark, log).collect()) == [(1, 1), (2, 1), (5, 1)]
+    assert added.count() == 3
+
+
+def test_two_streams_feed_one_log(spark, scratch):
+    from churnlend.streaming.applications import stream_credit_decisions
+
+    accts, log = accounts(spark, [(1, 700, "100", 0), (2, 700, "100", 0)]), os.path.join(scratch, "log")
+    for name, some in (("one", "request_id <= 2"), ("two", "request_id > 2"), ("one", "request_id <= 2")):
+        source = os.path.join(scratch, name)
+        if not os.path.exists(source):
+            _apps(spark).filter(some).write.parquet(source)
+        stream = spark.readStream.schema(CREDIT_APPLICATIONS).parquet(source)
+        whole = stream_credit_decisions(stream, accts, log, os.path.join(scratch, f"checkpoint-{name}"))
+    assert sorted(r.request_id for r in whole.collect()) == [1, 2, 5]
+
+
+def test_month_summaries_grow_by_new_applications_only(spark, scratch):
+    from churnlend.operators.sketches import applicants_shared_by_months
+
+    month = lambda m, customers: [(i, c, Decimal("1.00"), dt.datetime(2026, m, 3), dt.datetime(2026, m, 3)) for i, c in enumerate(customers)]
+    deliveries = [month(1, range(1000)), month(2, range(600, 1500)), month(1, range(900, 1100)), month(3, [5000, None])]
+    for rows in deliveries + deliveries[:1]:
+        summaries = jobs.add_month_applicants(spark.createDataFrame(rows, CREDIT_APPLICATIONS), os.path.join(scratch, "months"))
+    got = {(r.month_a.month, r.month_b.month): (r.in_both, r.only_a, r.only_b) for r in applicants_shared_by_months(summaries).collect()}
+    assert got == {(1, 2): (500, 600, 400), (1, 3): (0, 1100, 1), (2, 3): (0, 900, 1)}
+
+
+def test_erasure_removes_busy_customers_and_keeps_unnumbered_rows(spark, scratch):
+    from churnlend.functions.text import parse_integer
+
+    rows = [("7",)] * 500 + [(" 007 ",), ("-7",), ("7.0",), (None,), ("x",), ("8",), ("9",)]
+    table = spark.createDataFrame(rows, "customer_id string")
+    requests = spark.createDataFrame([(7,), (9,), (9,), (99,), (None,)], "customer_id long")
+    report = jobs.erase_customers({"lines": (table, parse_integer("customer_id", "bigint"))}, requests, scratch)
+    assert [tuple(r) for r in report.collect()] == [("lines", 507, 502, 2)]
+    assert sorted(str(r[0]) for r in read_snapshot(spark, os.path.join(scratch, "lines")).collect()) == ["-7", "7.0", "8", "None", "x"]
+    assert table.count() == 507
