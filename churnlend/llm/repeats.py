@@ -34,6 +34,8 @@ BLOCK, SORTED = 1 << 19, 1 << 21
 CHUNK = 2000
 #: Bits of each map of hashes, 16 MB whatever their number. Others that pass with them cost time only.
 MAP_BITS = 1 << 27
+#: The same for anchors with more than `CHUNK` stretches, which are few.
+HOT_BITS = 1 << 22
 
 _BASE = 0x9E3779B97F4A7C15
 #: Bits for a place in a block, below those of the hash that the anchors are chosen by.
@@ -232,18 +234,18 @@ def _whole_groups(batches: Iterator[pd.DataFrame], enough: int) -> Iterator[pd.D
         yield pd.concat(held, ignore_index=True)
 
 
-def _bit_map(rows: DataFrame, key: str) -> np.ndarray:
-    """A map of `MAP_BITS` bits with those of the hashes `key` set."""
-    bit = F.pmod(key, F.lit(MAP_BITS)) + 1
+def _bit_map(rows: DataFrame, key: str, size: int = MAP_BITS) -> np.ndarray:
+    """A map of `size` bits with those of the hashes `key` set."""
+    bit = F.pmod(key, F.lit(size)) + 1
     parts = rows.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    out = np.zeros(MAP_BITS // 8, dtype=np.uint8)
+    out = np.zeros(size // 8, dtype=np.uint8)
     for row in parts.toLocalIterator():
         out[(row["part"] - 1) * 4096 :][: len(row["bits"])] = np.frombuffer(row["bits"], dtype=np.uint8)
     return out
 
 
 def _in_map(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    bit = anchors & (MAP_BITS - 1)
+    bit = anchors & (8 * len(bits) - 1)
     return (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
 
 
@@ -265,7 +267,7 @@ def repeated_spans(texts: DataFrame, block: int = BLOCK, chunk: int = CHUNK, eno
     # Stretches around an anchor that are equal within a block go on as one; those that differ all do.
     hot = repeated.filter(F.when(F.col("differ"), F.col("size")).otherwise(F.col("blocks")) > chunk)
     salts = -(-(hot.agg(F.max("size")).first()[0] or 0) // chunk)
-    maps = [_bit_map(a, "anchor") for a in (repeated, repeated.filter("differ"), hot)]
+    maps = [_bit_map(repeated, "anchor"), _bit_map(repeated.filter("differ"), "anchor"), _bit_map(hot, "anchor", HOT_BITS)]
     shared = texts.sparkSession.sparkContext.broadcast(maps)
     columns = ["id", "doc", "start", "strings", "lead", "anchor", "content", "salt", "bytes"]
 
