@@ -29,7 +29,7 @@ from churnlend.llm.storage import corpus_table, stored
 
 LENGTH, GRAM = 100, 24
 #: Bytes of text hashed at once, and bytes whose suffixes are sorted at once.
-BLOCK, SORTED = 1 << 19, 1 << 21
+BLOCK, SORTED = 1 << 19, 1 << 20
 #: Stretches around one anchor that a task compares.
 CHUNK = 2000
 #: Bits of each map of hashes, 16 MB whatever their number. Others that pass with them cost time only.
