@@ -170,18 +170,23 @@ def credit_exposure_by_country(accounts: DataFrame, profiles: DataFrame) -> Data
     )
 
 
-def winback_return_rate(accounts: DataFrame, batches: DataFrame, decisions: DataFrame, as_of: str) -> DataFrame:
-    """Of the customers churned after month ``as_of``, how many were back after all months.
+def churned_customers(accounts: DataFrame, batches: DataFrame, decisions: DataFrame, as_of: str) -> DataFrame:
+    """The accounts of customers churned after month ``as_of``, what credit they got by then, and who came back.
 
-    They are compared by ``credit``: 'approved' if any application made by the
-    end of that month was approved, else 'refused' if any was refused, else
-    'none'. Each customer counts once.
+    ``credit`` is 'approved' if any application made by the end of that month
+    was approved, else 'refused' if any was refused, else 'none'. ``returned``
+    tells whether the customer was back after all months.
     """
-    churned = maintenance.sync_from_batches(accounts, batches.filter(F.col("batch_id") <= as_of)).filter("churn = 1").select("customer_id")
-    later = maintenance.sync_from_batches(accounts, batches).select("customer_id", F.coalesce(F.col("churn") == 0, F.lit(False)).alias("_back"))
+    churned = maintenance.sync_from_batches(accounts, batches.filter(F.col("batch_id") <= as_of)).filter("churn = 1")
+    later = maintenance.sync_from_batches(accounts, batches).select("customer_id", F.coalesce(F.col("churn") == 0, F.lit(False)).alias("returned"))
     in_time = decisions.filter(F.to_date("requested_at") <= F.last_day(F.to_date(F.lit(f"{as_of}-01"))))
     best = in_time.filter(F.col("credit_result").isNotNull()).groupBy("customer_id").agg(F.max("credit_result").alias("_best"))
     credit = F.when(F.col("_best") == 1, F.lit("approved")).when(F.col("_best") == 0, F.lit("refused")).otherwise(F.lit("none"))
-    rows = churned.join(later, "customer_id").join(best, "customer_id", "left")
-    counts = rows.groupBy(credit.alias("credit")).agg(F.count(F.lit(1)).alias("customers"), F.count(F.when(F.col("_back"), 1)).alias("returned"))
+    return churned.join(later, "customer_id").join(best, "customer_id", "left").withColumn("credit", credit).drop("_best")
+
+
+def winback_return_rate(accounts: DataFrame, batches: DataFrame, decisions: DataFrame, as_of: str) -> DataFrame:
+    """Of the customers churned after month ``as_of``, how many were back after all months, by ``credit``."""
+    rows = churned_customers(accounts, batches, decisions, as_of)
+    counts = rows.groupBy("credit").agg(F.count(F.lit(1)).alias("customers"), F.count_if("returned").alias("returned"))
     return counts.withColumn("return_rate", F.col("returned") / F.col("customers"))

@@ -16,17 +16,20 @@ from pyspark.sql import functions as F
 
 from churnlend.operators import applications as apps_ops
 from churnlend.operators import (
+    breaks,
     budget,
     churn_model,
     churn_stats,
     credit,
     customer,
+    effects,
     history,
     ingest,
     linkage,
     logs,
     matching,
     maintenance,
+    paths,
     quality,
     rankings,
     reports,
@@ -40,6 +43,7 @@ from churnlend.sources.snapshots import output_path, path_exists, write_snapshot
 from churnlend.sources.tables import read_stream, read_table
 from churnlend.streaming import accounts as stream_accounts
 from churnlend.streaming import applications as stream_apps
+from churnlend.streaming import bursts
 
 
 def _tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
@@ -609,6 +613,11 @@ def stream_velocity_flags(spark: SparkSession, base: str) -> DataFrame:
     return stream_apps.stream_velocity_flags(read_stream(spark, base, "credit_applications"), _out(spark, base, "hourly_flags"))
 
 
+def stream_burst_alarms(spark: SparkSession, base: str) -> DataFrame:
+    """Customers applying five or more times within any sixty minutes, from the stream."""
+    return bursts.stream_burst_alarms(read_stream(spark, base, "credit_applications"), _out(spark, base, "burst_alarms"))
+
+
 def stream_latest_account_state(spark: SparkSession, base: str) -> DataFrame:
     """Latest valid account state of every customer, from the stream of landing files."""
     stream = read_stream(spark, base, "account_landing")
@@ -643,3 +652,23 @@ def applicants_shared_by_months(spark: SparkSession, base: str) -> DataFrame:
     """How many customers applied in both, or only one, of any two months."""
     (apps,) = _tables(spark, base, "credit_applications")
     return sketches.applicants_shared_by_months(jobs.add_month_applicants(apps, _out(spark, base, "month_applicants")))
+
+
+def churn_event_paths(spark: SparkSession, base: str) -> DataFrame:
+    """Which orders of account changes and credit applications are frequent before customers churn."""
+    accounts, apps = _tables(spark, base, "customer_churn_info", "credit_applications")
+    return paths.churn_event_paths(accounts, account_batches(spark, base), apps)
+
+
+def application_volume_levels(spark: SparkSession, base: str) -> DataFrame:
+    """When the number of credit applications from a country changed for good, and by how much."""
+    (profiles,) = _tables(spark, base, "customer_info")
+    return breaks.application_volume_levels(applications(spark, base), profiles)
+
+
+def approval_effect_on_return(spark: SparkSession, base: str, as_of: str = "2026-06") -> DataFrame:
+    """How much approved credit raises the share of churned customers who come back, all else equal."""
+    accounts, landing = _tables(spark, base, "customer_churn_info", "account_landing")
+    batches, _ = ingest.conform_account_batches(landing)
+    decided = credit.decide_credit_requests(applications(spark, base), accounts)
+    return effects.approval_effect_on_return(accounts, batches, decided, as_of)

@@ -23,7 +23,7 @@ from churnlend.functions.text import parse_integer
 from churnlend.operators import history, ingest
 from churnlend.schemas import ACCOUNT_COLUMNS, ACCOUNT_LANDING, TABLES
 from churnlend.sources.snapshots import replace_partitions
-from churnlend.streaming.applications import _run
+from churnlend.streaming.applications import run_stream
 
 PAIR = ["batch_id", "customer_id"]
 STATE = T.StructType([
@@ -65,5 +65,5 @@ def stream_latest_account_state(landing: DataFrame, out_path: str, available_now
         pairs = brought.withColumnRenamed("_key", "customer_id")
         replace_partitions(pairs.join(rows, PAIR, "left").withColumn("epoch", F.lit(epoch_id)), state, "batch_id", "epoch")
 
-    _run(landing.writeStream.foreachBatch(write_batch), posixpath.join(out_path, "checkpoint"), available_now)
+    run_stream(landing.writeStream.foreachBatch(write_batch), posixpath.join(out_path, "checkpoint"), available_now)
     return latest_state(spark.read.schema(STATE).parquet(state)).select(*ACCOUNT_COLUMNS, "batch_id", "loaded_at")

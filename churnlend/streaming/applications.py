@@ -39,7 +39,7 @@ FLAGS = T.StructType([
 ])
 
 
-def _run(stream_writer, checkpoint: str, available_now: bool = True):
+def run_stream(stream_writer, checkpoint: str, available_now: bool = True):
     writer = stream_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -64,7 +64,7 @@ def stream_credit_decisions(
         decided = credit.decide_credit_requests(batch.dropDuplicates(["request_id"]), accounts)
         append_credit_log(decided, log_path, f"stream-{stream}-{epoch_id}")
 
-    _run(apps.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+    run_stream(apps.writeStream.foreachBatch(write_batch), checkpoint, available_now)
     return read_credit_log(accounts.sparkSession, log_path)
 
 
@@ -93,7 +93,7 @@ def hourly_customer_counts(apps: DataFrame, out_path: str, available_now: bool =
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         add_delivery(_counted(batch), stored, str(epoch_id), key="request_id", day="day")
 
-    _run(apps.writeStream.foreachBatch(write_batch), posixpath.join(out_path, "checkpoint"), available_now)
+    run_stream(apps.writeStream.foreachBatch(write_batch), posixpath.join(out_path, "checkpoint"), available_now)
     return _per_customer(read_deliveries(apps.sparkSession, stored, COUNTED)).drop("day")
 
 
@@ -128,5 +128,5 @@ def stream_velocity_flags(apps: DataFrame, out_path: str, at_least: int = FLAG_A
             current = current.unionByName(others)
         replace_partitions(current, flags, "month")
 
-    _run(apps.writeStream.foreachBatch(write_batch), posixpath.join(out_path, "checkpoint"), available_now)
+    run_stream(apps.writeStream.foreachBatch(write_batch), posixpath.join(out_path, "checkpoint"), available_now)
     return spark.read.schema(FLAGS).parquet(flags).drop("day", "month")
