@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from churnlend.llm.storage import corpus_table, new_path
 
+#: Texts that a bucket of a new index should hold, some 100 MB, and its least number of buckets.
+BUCKET_ROWS, MIN_BUCKETS = 2_000_000, 16
+
 INDEX_SCHEMA = "digest binary, keep_id {id_type}, group_size long"
 
 
@@ -29,7 +32,7 @@ class DigestIndex:
     (a bucket of some 100 MB each). Appending the same delivery again adds nothing.
     """
 
-    def __init__(self, spark: SparkSession, table: str, path: str, buckets: int = 16, id_type: str = "bigint"):
+    def __init__(self, spark: SparkSession, table: str, path: str, buckets: int = MIN_BUCKETS, id_type: str = "bigint"):
         self.spark, self.table, self.path, self.buckets = spark, table, path, buckets
         if not spark.catalog.tableExists(table):
             self._append(spark.createDataFrame([], INDEX_SCHEMA.format(id_type=id_type)))
@@ -68,9 +71,10 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id"
 
 
 def new_index(docs: DataFrame, id_col: str = "doc_id") -> DigestIndex:
-    """An empty index in the shared folder, for a run that starts from nothing."""
+    """An empty index in the shared folder, for a run that starts from nothing, with room for `docs`."""
     name = f"digest_index_{uuid.uuid4().hex}"
-    return DigestIndex(docs.sparkSession, name, new_path(docs.sparkSession, name), id_type=docs.schema[id_col].dataType.simpleString())
+    buckets = max(MIN_BUCKETS, -(-docs.count() // BUCKET_ROWS))
+    return DigestIndex(docs.sparkSession, name, new_path(docs.sparkSession, name), buckets, id_type=docs.schema[id_col].dataType.simpleString())
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
