@@ -2,66 +2,36 @@
 
 Applications and log rows are heavily skewed: a single busy customer can own a
 tenth or more of them. A plain shuffle join sends every row of that customer to
-one task. ``salted_join`` finds the few hot keys first (a partial aggregate on
-the key column only), spreads their fact rows over sub-keys with a
-deterministic hash, as many as each key's rows need, and replicates only the
-matching dimension rows, so the replicated data is bounded by the number of
-sub-keys.
+one task. ``salted_join`` first counts the rows of each key (a partial aggregate
+on the key column only). Keys with more rows than one task should get are cut
+into sub-keys by a deterministic hash, and only their dimension rows are
+repeated, once for each sub-key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
-HOT_SHARE = 0.001
-"""A key is hot when it holds at least this share of the rows (so at most 1000 keys are)."""
+from churnlend.sources.snapshots import ensure_checkpoint_dir
 
-ROWS_PER_SALT = 1_000_000
-"""Fact rows a salted sub-key of a hot key should hold."""
+ROWS_PER_TASK = 1_000_000
+"""Rows of one key that a task should get at most."""
 
-MIN_SALTS = 64
-"""Sub-keys of every hot key, however few its rows."""
 
+def hot_keys(df: DataFrame, key: str, rows: int = ROWS_PER_TASK) -> DataFrame:
+    """``key, _salts``: the values with more than ``rows`` rows, and how many sub-keys each needs.
 
-def salt_plan(df: DataFrame, key: str, share: float = HOT_SHARE, rows_per_salt: int = ROWS_PER_SALT) -> dict:
-    """Sub-key counts for the hot values of ``key`` in ``df``: ``{value: salts}``.
-
-    A value holding at least ``share`` of the rows is hot and gets one sub-key
-    per ``rows_per_salt`` of its rows (at least ``MIN_SALTS``), so a key with a
-    third of a huge table is split into proportionally many tasks. NULL keys
-    count as one value, stored under ``None``. At most ``1 / share`` values can
-    qualify, so what reaches the driver is bounded regardless of the size of
-    ``df``. The per-key counts (one row per distinct key) are kept for the two
-    passes over them, so ``df`` is shuffled once.
+    NULL counts as a value. At most one value in ``rows`` rows can qualify, so
+    the result is small enough to broadcast: a million short rows for a table of
+    a trillion. It is checkpointed, so ``df`` is counted once however often the
+    result is used.
     """
-    counts = df.groupBy(key).count().persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        total = counts.agg(F.sum("count")).first()[0] or 0
-        if total == 0:
-            return {}
-        threshold = max(int(share * total), 2)
-        bound = int(1 / share) + 1
-        rows = counts.filter(F.col("count") >= threshold).limit(bound).collect()
-    finally:
-        counts.unpersist()
-    return {r[key]: max(MIN_SALTS, -(-r["count"] // rows_per_salt)) for r in rows}
-
-
-def _salts_of(plan: dict, k: Column, key_type: T.DataType) -> Column:
-    """The number of sub-keys of each row's key: NULL when the key is not hot."""
-    values = [(v, n) for v, n in plan.items() if v is not None]
-    if values:
-        table = F.create_map(*[x for v, n in values for x in (F.lit(v).cast(key_type), F.lit(n))])
-        of_value = F.try_element_at(table, k)
-    else:
-        of_value = F.lit(None).cast("int")
-    null_salts = plan.get(None)
-    return F.when(k.isNull(), F.lit(null_salts).cast("int")).otherwise(of_value)
+    ensure_checkpoint_dir(df.sparkSession)
+    salts = F.ceil(F.count(F.lit(1)) / rows).cast("int")
+    return df.groupBy(key).agg(salts.alias("_salts")).filter("_salts > 1").checkpoint()
 
 
 def salted_join(
@@ -70,31 +40,27 @@ def salted_join(
     key: str,
     salt_by: Sequence[str],
     how: str = "left",
-    hot: dict | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` on ``key`` with hot and NULL keys spread over tasks.
 
     ``dim`` must hold each key at most once. ``salt_by`` names fact columns that
     identify a row (for example a request id); hashing them gives a salt that is
     the same on every retry, so a lost task recomputes the same split.
-    ``hot`` is a ``salt_plan`` of ``facts`` (computed when not given).
+    ``hot`` holds the ``hot_keys`` of ``facts`` (computed when not given).
     ``how`` is ``left`` or ``inner``.
     """
     if how not in ("left", "inner"):
         raise ValueError("salted_join supports left and inner joins")
     if hot is None:
-        hot = salt_plan(facts, key)
-    if not hot:
+        hot = hot_keys(facts, key)
+    if hot.isEmpty():
         return facts.join(dim, key, how)
-    key_type = facts.schema[key].dataType
-    fact_salts = _salts_of(hot, F.col(key), key_type)
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), fact_salts)
-    salted_facts = facts.withColumn("_salt", F.coalesce(spread, F.lit(0)).cast("int"))
-    dim_salts = _salts_of({v: n for v, n in hot.items() if v is not None}, F.col(key), key_type)
-    salted_dim = dim.withColumn(
-        "_salt",
-        F.explode(
-            F.when(dim_salts.isNotNull(), F.sequence(F.lit(0), dim_salts - 1)).otherwise(F.array(F.lit(0)))
-        ),
-    )
+    salts = F.broadcast(hot.filter(F.col(key).isNotNull()))
+    of_row, n = F.xxhash64(*salt_by), F.coalesce("_salts", F.lit(1))
+    # A NULL key has no partner, so its rows may go anywhere.
+    salt = F.when(F.col(key).isNull(), of_row).otherwise(F.pmod(of_row, n))
+    salted_facts = facts.join(salts, key, "left").withColumn("_salt", salt).drop("_salts")
+    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), n.cast("bigint") - 1))
+    salted_dim = dim.join(salts, key, "left").withColumn("_salt", every_salt).drop("_salts")
     return salted_facts.join(salted_dim, [key, "_salt"], how).drop("_salt")

@@ -134,10 +134,11 @@ def log_credit_requests(spark: SparkSession, base: str) -> DataFrame:
     """Append the decided applications to the credit log once; return the appended rows.
 
     A delivery is named by its content: other deliveries stay, and the same one
-    delivered again adds nothing.
+    delivered again adds nothing. Its applications are stored without copies
+    first, since naming and deciding them both read them.
     """
     (accounts,) = _tables(spark, base, "customer_churn_info")
-    delivered = applications(spark, base)
+    delivered = write_snapshot(applications(spark, base), _out(spark, base, "delivered_applications"))
     decided = credit.decide_credit_requests(delivered, accounts)
     added = jobs.append_credit_log(decided, _out(spark, base, "decision_log"), jobs.delivery_name(delivered))
     return added.select(*jobs.LOG_COLUMNS)

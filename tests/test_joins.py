@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlend.operators import joins
 
@@ -17,37 +18,36 @@ def skewed(spark):
     return facts, dim
 
 
-def test_salt_plan_scales_with_the_rows(skewed):
+def test_hot_keys_are_found_by_their_size(skewed):
     facts, _ = skewed
-    plan = joins.salt_plan(facts, "k", share=0.1, rows_per_salt=10)
-    assert plan == {1: 400, None: 200}
-    assert joins.salt_plan(facts, "k", share=0.1) == {1: joins.MIN_SALTS, None: joins.MIN_SALTS}
+    assert {r["k"]: r["_salts"] for r in joins.hot_keys(facts, "k", rows=10).collect()} == {1: 400, None: 200}
+    assert {r["k"]: r["_salts"] for r in joins.hot_keys(facts.unionByName(facts), "k", rows=2500).collect()} == {1: 4, None: 2}
+    assert joins.hot_keys(facts, "k").isEmpty() and joins.hot_keys(facts.limit(0), "k").isEmpty()
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-@pytest.mark.parametrize("rows_per_salt", [10, 1_000_000])
-def test_salted_join_equals_plain_join(skewed, how, rows_per_salt):
+@pytest.mark.parametrize("rows", [10, 3000, 1_000_000])
+def test_salted_join_equals_plain_join(skewed, how, rows):
     facts, dim = skewed
-    plan = joins.salt_plan(facts, "k", share=0.1, rows_per_salt=rows_per_salt)
-    salted = joins.salted_join(facts, dim, "k", salt_by=["rid"], how=how, hot=plan)
+    salted = joins.salted_join(facts, dim, "k", salt_by=["rid"], how=how, hot=joins.hot_keys(facts, "k", rows))
     plain = facts.join(dim, "k", how)
-    assert sorted(salted.select("rid", "k", "v").collect()) == sorted(plain.select("rid", "k", "v").collect())
+    assert salted.columns == plain.columns
+    assert sorted(salted.collect(), key=str) == sorted(plain.collect(), key=str)
 
 
-def test_hot_rows_are_spread_over_many_tasks(spark, skewed):
-    from pyspark.sql import functions as F
-
+@pytest.mark.parametrize("key", [1, None])
+def test_a_task_gets_a_bounded_number_of_rows_of_one_key(spark, skewed, key):
     facts, dim = skewed
-    plan = joins.salt_plan(facts, "k", share=0.1, rows_per_salt=10)
     # Tiny inputs would otherwise be broadcast or merged into one partition.
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "400"}
     before = {k: spark.conf.get(k) for k in settings}
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        joined = joins.salted_join(facts, dim, "k", salt_by=["rid"], hot=plan)
-        per_task = joined.filter(F.col("k") == 1).groupBy(F.spark_partition_id()).count().collect()
+        joined = joins.salted_join(facts, dim, "k", salt_by=["rid"], hot=joins.hot_keys(facts, "k", rows=200))
+        per_task = joined.filter(F.col("k").eqNullSafe(key)).groupBy(F.spark_partition_id()).count().collect()
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
-    assert len(per_task) > 1 and max(r["count"] for r in per_task) < 4000
+    # Two sub-keys may meet in a task.
+    assert sum(r["count"] for r in per_task) == (4000 if key else 2000) and max(r["count"] for r in per_task) <= 3 * 200
