@@ -1,9 +1,9 @@
 """Toxic documents by a support vector machine on a subsequence string kernel.
 
-The kernel compares two words by the subsequences of three letters they share, each weighted by
+The kernel compares two texts by the subsequences of three letters they share, each weighted by
 how far it stretches, so `idiot`, `idiioot` and `i-d-i-o-t` stay alike although letters are gapped
-or inserted. Labels belong to documents; training first finds which words carry them. Abuse made of
-ordinary words only, such as a threat, has no such word and is not found.
+or inserted. Labels belong to documents; training first finds which words carry them, and then which
+sentences do where no word does, as in a threat made of ordinary words.
 
 1. words that occur almost only in toxic documents, beyond chance, count as toxic. Of each family of
    copied documents one counts, or the words of a much copied text would look telling;
@@ -11,7 +11,10 @@ ordinary words only, such as a threat, has no such word and is not found.
    the space of `LANDMARKS` words (Nyström), and again with the clean words it got most wrong;
 3. its weights on the landmarks are summed up into one weight for each subsequence, so that scoring
    a word takes a few look-ups, however many landmarks there are;
-4. a document's most toxic word gives its probability, fitted on the training documents.
+4. a document's most toxic word gives its probability, fitted on the training documents;
+5. a second machine learns whole sentences of the toxic documents that step 4 misses, against those of
+   clean ones. At first all their sentences count as toxic, then only the worst of each document. Its
+   probabilities are fitted on documents that it has not seen; the higher of both counts.
 """
 
 from __future__ import annotations
@@ -39,6 +42,11 @@ STRETCH, DECAY = 5, 0.7
 #: Longer words are read in windows of this length that overlap by half.
 WINDOW = 24
 
+#: Sentences are read in windows of this length that overlap by half.
+SENTENCE = 160
+#: Windows of a toxic and of a clean document to learn from, and the fewest toxic documents to learn sentences from.
+TOXIC_WINDOWS, CLEAN_WINDOWS, FEWEST = 16, 2, 20
+
 #: Subsequences are hashed into this many bits.
 HASH_BITS = 21
 
@@ -98,7 +106,7 @@ def _subsequences(rows: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
 
 
 #: The kernel's length of a word by its number of letters, as if no subsequence repeated.
-_NORM = np.sqrt([1 + sum(DECAY ** (2 * b - 4) * max(0, n - b) for _, b in _GAPS) for n in range(WINDOW + 2)]).astype(np.float32)
+_NORM = np.sqrt([1 + sum(DECAY ** (2 * b - 4) * max(0, n - b) for _, b in _GAPS) for n in range(SENTENCE + 2)]).astype(np.float32)
 
 
 def _norms(rows: np.ndarray) -> np.ndarray:
@@ -161,6 +169,63 @@ class WordScorer:
         return 1 / (1 + np.exp(-(a + b * self.worst(texts))))
 
 
+def _sentences(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The codes of all texts, the places from each to its sentence's end, and each window's start, end and text.
+
+    A sentence ends at a line's end, or at white space after a full stop, question or exclamation mark.
+    """
+    joined = "\n" + "\n".join([t or "" for t in texts]) + "\n"
+    points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    code = _codes(joined)
+    border = (points == 10) | ((code == _START) & np.isin(np.roll(points, 1), [ord(c) for c in ".!?…。！？"]))
+    doc = np.repeat(np.arange(len(texts) + 1), [*(len(t or "") + 1 for t in texts), 1])
+    border, doc, code = border[code > 0], doc[code > 0], code[code > 0]
+    start = np.flatnonzero(border)
+    size = np.diff(start, append=len(code))
+    left = np.repeat(start + size, size) - np.arange(len(code))
+    windows = np.maximum(1, -(-size // (SENTENCE // 2)) - 1)
+    number = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+    first = np.repeat(start, windows) + number * (SENTENCE // 2)
+    last = np.minimum(first + SENTENCE, np.repeat(start + size, windows))
+    worded = last - first > 3
+    return code, left, first[worded], last[worded], doc[first[worded]]
+
+
+class SentenceScorer:
+    """Margins of sentences under the machine, from one weight for each subsequence."""
+
+    def __init__(self, weights: np.ndarray, bias: float, calibration: tuple[float, ...] = (0.0, 1.0)):
+        self.weights, self.bias, self.calibration = weights, bias, calibration
+
+    def worst(self, texts: Sequence[str | None]) -> np.ndarray:
+        """The margin of each text's most toxic sentence, from -2 (also for texts without words) to 2."""
+        code, left, first, last, doc = _sentences(texts)
+        padded = np.concatenate([code, np.zeros(STRETCH, code.dtype)])
+        (x, y, z), n = (padded * f for f in _FACTORS), len(code)
+        total = np.zeros(n + 1)
+        for a, b in _GAPS:
+            total[1:] += DECAY ** (b - 2) * self.weights[(x[:n] + y[a : a + n] + z[b : b + n]) >> (32 - HASH_BITS)] * (left > b)
+        total = np.cumsum(total)
+        out = np.full(len(texts), -2.0)
+        np.maximum.at(out, doc, (total[last] - total[first]) / _NORM[last - first] + self.bias)
+        return np.minimum(out, 2)
+
+    def probabilities(self, texts: Sequence[str | None]) -> np.ndarray:
+        a, b = self.calibration
+        return 1 / (1 + np.exp(-(a + b * self.worst(texts))))
+
+
+class ToxicityScorer:
+    """The higher probability of a text's worst word and, if sentences were learned, of its worst sentence."""
+
+    def __init__(self, words: WordScorer, sentences: SentenceScorer | None):
+        self.words, self.sentences = words, sentences
+
+    def probabilities(self, texts: Sequence[str | None]) -> np.ndarray:
+        by_word = self.words.probabilities(texts)
+        return by_word if self.sentences is None else np.maximum(by_word, self.sentences.probabilities(texts))
+
+
 def _words(text: str) -> np.ndarray:
     """The distinct words of a text."""
     return np.array(sorted(set(map(_plain, text.lower().split())) - {""}), dtype=object)
@@ -170,6 +235,12 @@ def _hashed(words: np.ndarray) -> np.ndarray:
     return pd.util.hash_array(words, categorize=False)
 
 
+def _phrases(text: str | None) -> np.ndarray:
+    """The hashes of three words in a row; few texts share many of them unless one is a copy."""
+    words = (text or "").lower().split()
+    return _hashed(np.array([" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))], dtype=object)) if words else np.empty(0, dtype=np.uint64)
+
+
 def _among(hashes: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     """Which hashes are in the array `ascending`."""
     place = np.searchsorted(ascending, hashes)
@@ -222,9 +293,8 @@ def _damaged(word: str, rng: random.Random) -> str:
     return word[:at] + (rng.choice("aeinorstx") if rng.random() < 0.5 else word[at - 1]) + word[at:]
 
 
-def _kernel(words: list[str], landmarks: np.ndarray, index: np.ndarray) -> np.ndarray:
-    """The kernel of each word with every landmark; `landmarks` has their features."""
-    rows = _rows(words)
+def _kernel(rows: np.ndarray, landmarks: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """The kernel of each row of codes with every landmark; `landmarks` has their features."""
     out = np.zeros((len(rows), landmarks.shape[1]), dtype=np.float32)
     for weight, codes in _subsequences(rows):
         for column in index[codes].T:
@@ -233,6 +303,34 @@ def _kernel(words: list[str], landmarks: np.ndarray, index: np.ndarray) -> np.nd
     return out / _norms(rows)[:, None].astype(np.float32)
 
 
+class LandmarkSpace:
+    """Coordinates in which inner products are close to the kernel, from its values with some landmarks (Nyström)."""
+
+    def __init__(self, rows: np.ndarray):
+        self.used = np.unique(np.concatenate([np.unique(s) for _, s in _subsequences(rows)]))
+        self.used = self.used[self.used > 0]
+        self.index = np.zeros(1 << HASH_BITS, dtype=np.int32)
+        self.index[self.used] = np.arange(1, len(self.used) + 1)
+        self.features = np.zeros((len(self.used) + 1, len(rows)), dtype=np.float32)
+        for weight, codes in _subsequences(rows):
+            row, col = np.nonzero(codes)
+            np.add.at(self.features, (self.index[codes[row, col]], row), weight)
+        self.features /= _norms(rows).astype(np.float32)
+        self.features[0] = 0
+        values, vectors = np.linalg.eigh(_kernel(rows, self.features, self.index).astype(np.float64))
+        self.root = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
+
+    def place(self, rows: np.ndarray) -> np.ndarray:
+        """The coordinates of each row of codes, and a last one for the bias."""
+        return np.column_stack([_kernel(rows, self.features, self.index) @ self.root, np.ones(len(rows))])
+
+    def summed(self, w: np.ndarray) -> tuple[np.ndarray, float]:
+        """A machine in this space as one weight for each subsequence, and its bias."""
+        weights = np.zeros(1 << HASH_BITS, dtype=np.float32)
+        weights[self.used] = self.features[1:] @ (self.root @ w[:-1])
+        return weights, float(w[-1])
+
+
 def _support_vectors(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Weights of a linear machine with squared hinge loss, by Newton steps on the rows inside the margin."""
     w = np.zeros(x.shape[1])
@@ -257,7 +355,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
     return tuple(w.tolist())
 
 
-def _in_parts(scorer: WordScorer, texts: list[str], size: int) -> np.ndarray:
+def _in_parts(scorer: WordScorer | SentenceScorer, texts: list[str], size: int) -> np.ndarray:
     """The margins of many texts, `size` at a time to save memory."""
     return np.concatenate([scorer.worst(texts[i : i + size]) for i in range(0, len(texts), size)] or [np.empty(0)])
 
@@ -290,50 +388,89 @@ def fit_words(texts: list[str], toxic: np.ndarray) -> WordScorer:
     for _ in range(3):
         chosen = _spread(bad, LANDMARKS // 2, rng)
         chosen += (hard + good)[: LANDMARKS - len(chosen)]
-        rows = _rows(chosen)
-        used = np.unique(np.concatenate([np.unique(s) for _, s in _subsequences(rows)]))
-        used = used[used > 0]
-        index = np.zeros(1 << HASH_BITS, dtype=np.int32)
-        index[used] = np.arange(1, len(used) + 1)
-        features = np.zeros((int(index.max()) + 1, len(chosen)), dtype=np.float32)
-        for weight, codes in _subsequences(rows):
-            row, col = np.nonzero(codes)
-            np.add.at(features, (index[codes[row, col]], row), weight)
-        features /= _norms(rows).astype(np.float32)
-        features[0] = 0
-        values, vectors = np.linalg.eigh(_kernel(chosen, features, index).astype(np.float64))
-        root = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-
+        space = LandmarkSpace(_rows(chosen))
         words = positive + good + hard
         y = np.concatenate([np.ones(len(positive)), -np.ones(len(good) + len(hard))])
-        x = np.column_stack([_kernel(words, features, index) @ root, np.ones(len(words))])
+        x = space.place(_rows(words))
         w = _support_vectors(x, y, np.where(y > 0, len(words) / len(positive) / 4, 1.0))
-        weights = np.zeros(1 << HASH_BITS, dtype=np.float32)
-        weights[used] = features[1:] @ (root @ w[:-1])
-        scorer = WordScorer(weights, float(w[-1]))
+        scorer = WordScorer(*space.summed(w))
         margin = _in_parts(scorer, pool, 10_000)
         hard = list(dict.fromkeys(hard + [pool[i] for i in np.argsort(-margin)[:2000] if margin[i] > -0.8]))
     scorer.calibration = _logistic(_in_parts(scorer, texts, 50), toxic.astype(float))
     return scorer
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame) -> WordScorer:
+def _sentence_rows(texts: list[str], most: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of codes of up to `most` sentence windows of each text, and the texts they are from."""
+    rows, owner = [np.zeros((0, SENTENCE + STRETCH), dtype=np.uint32)], [np.zeros(0, dtype=np.int64)]
+    for i, text in enumerate(texts):
+        code, _, first, last, _ = _sentences([text])
+        chosen = rng.permutation(len(first))[:most]
+        place = first[chosen, None] + np.arange(SENTENCE + STRETCH)
+        rows.append(np.where(place < last[chosen, None], code[np.minimum(place, len(code) - 1)], 0))
+        owner.append(np.full(len(chosen), i))
+    return np.concatenate(rows), np.concatenate(owner)
+
+
+def fit_sentences(texts: list[str], toxic: np.ndarray) -> SentenceScorer | None:
+    """Learn which sentences make documents toxic; None if these are fewer than `FEWEST`, or have nothing in common.
+
+    Every other document is learned from, the rest gives the probabilities. Of copies one counts, so
+    that none is on both sides.
+    """
+    if toxic.sum() < FEWEST:
+        return None
+    kept = _families([_phrases(t) for t in texts])
+    bad, good = [texts[i] for i in kept if toxic[i]], [texts[i] for i in kept if not toxic[i]]
+    if min(len(bad), len(good)) < FEWEST:
+        return None
+    rng = np.random.default_rng(7)
+    positive, owner = _sentence_rows(bad[::2], TOXIC_WINDOWS, rng)
+    negative, _ = _sentence_rows(good[::2], CLEAN_WINDOWS, rng)
+    half = LANDMARKS // 2
+    space = LandmarkSpace(np.concatenate([rng.permutation(positive)[:half], rng.permutation(negative)[:half]]))
+    x, clean = space.place(positive), space.place(negative)
+    chosen, share = np.arange(len(x)), 1 / np.bincount(owner)[owner]
+    for _ in range(10):
+        rows = np.concatenate([x[chosen], clean])
+        y = np.concatenate([np.ones(len(chosen)), -np.ones(len(clean))])
+        balance = len(clean) / share[chosen].sum() / 4
+        w = _support_vectors(rows, y, np.concatenate([share[chosen] * balance, np.ones(len(clean))]))
+        order = np.lexsort((-(x @ w), owner))
+        worst = order[np.unique(owner[order], return_index=True)[1]]
+        if np.array_equal(worst, chosen):
+            break
+        chosen, share = worst, np.ones(len(x))
+    scorer = SentenceScorer(*space.summed(w))
+    unseen = bad[1::2] + good[1::2]
+    scorer.calibration = _logistic(_in_parts(scorer, unseen, 50), np.arange(len(unseen)) < len(bad[1::2]))
+    return scorer if scorer.calibration[1] > 0 else None
+
+
+def fit_documents(texts: list[str], toxic: np.ndarray) -> ToxicityScorer:
+    """Fit both machines; sentences are learned from the documents that no word gives away."""
+    words = fit_words(texts, toxic)
+    missed = np.concatenate([words.probabilities(texts[i : i + 50]) < 0.5 for i in range(0, len(texts), 50)] or [np.empty(0, dtype=bool)])
+    return ToxicityScorer(words, fit_sentences([t for t, m in zip(texts, missed, strict=True) if m], toxic[missed]))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityScorer:
     """Learn from at most `TOXIC_ROWS` + `CLEAN_ROWS` labelled documents, never from held-out ones."""
     rows = training_rows(docs, labels, "toxic", {1: TOXIC_ROWS, 0: CLEAN_ROWS}).toPandas()
-    return fit_words(rows["text"].tolist(), rows["label"].to_numpy() == 1)
+    return fit_documents(rows["text"].tolist(), rows["label"].to_numpy() == 1)
 
 
-def score_toxicity(docs: DataFrame, scorer: WordScorer, text_col: str = "text", name: str = "toxicity") -> DataFrame:
+def score_toxicity(docs: DataFrame, scorer: ToxicityScorer, text_col: str = "text", name: str = "toxicity") -> DataFrame:
     """`docs` with a column `name`: the probability that the whole text is toxic.
 
     Null and empty texts hold no word and get the lowest score. Only the text counts, so repeated
     rows score alike and other columns pass through whatever they hold; one called `name` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((scorer.weights, scorer.bias, scorer.calibration))
+    shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = WordScorer(*shared.value)
+        own = shared.value
         for texts in batches:
             yield pd.Series(np.concatenate([own.probabilities(texts[i : i + 500].tolist()) for i in range(0, len(texts), 500)] or [np.empty(0)]))
 

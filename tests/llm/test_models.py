@@ -8,7 +8,7 @@ import numpy as np
 
 from churnlend.llm.nearest_vectors import nearest_vectors
 from churnlend.llm.quality import fit_quality, score_quality
-from churnlend.llm.toxicity import fit_words, score_toxicity
+from churnlend.llm.toxicity import SENTENCE, _sentences, fit_documents, fit_words, score_toxicity
 
 SYLLABLES = ["ba", "ke", "lo", "mi", "nu", "ra", "se", "ti", "vo", "zu", "an", "er"]
 INSULTS = ["grobnik", "flaxwit", "dungheap", "spurgle"]  # made up
@@ -46,6 +46,36 @@ def test_toxicity_tells_cyrillic_words_apart():
     assert found.tolist() == [True] * 3 + [False] * 50
 
 
+def test_threats_made_of_ordinary_words_are_found(spark):
+    rng = random.Random(9)
+    threat = ["find", "where", "live", "hurt", "burn", "house", "tonight", "family"]  # made up
+    ordinary = [*threat, *{"".join(rng.choices(SYLLABLES, k=3)) for _ in range(300)}]
+    sentence = lambda words: " ".join(words).capitalize() + "."
+    prose = lambda n: [sentence(rng.choices(ordinary, k=rng.randint(6, 12))) for _ in range(n)]
+    threaten = lambda: sentence(["you", *rng.sample(threat, 6), "you"])
+    # Clean documents hold each of these words too, but never together.
+    document = lambda bad: " ".join([*prose(4), *([threaten()] if bad else [sentence(["you", *rng.choices(ordinary, k=7)])]), *prose(4)])
+    toxic = np.arange(1200) % 4 == 0
+    scorer = fit_documents([document(t) for t in toxic], toxic)
+    assert scorer.sentences is not None
+    fresh = spark.createDataFrame([(i, document(i % 2 == 1)) for i in range(200)] + [(200, None), (202, "")], "doc_id int, text string")
+    found = {r.doc_id: r.toxicity >= 0.5 for r in score_toxicity(fresh, scorer).collect()}
+    assert sum(found[i] for i in range(1, 200, 2)) >= 85 and sum(found[i] for i in range(0, 203, 2)) <= 5
+
+
+def test_sentence_windows_cover_all_letters():
+    texts = ["One two three. Four five six!\nSeven", None, "", "x" * 1000, "a.b c? " * 3]
+    code, left, first, last, doc = _sentences(texts)
+    spans = [(int(d), int(b - a)) for d, a, b in zip(doc, first, last, strict=True)]
+    assert [d for d, _ in spans][:3] == [0, 0, 0] and {d for d, _ in spans} == {0, 3, 4}
+    assert max(n for _, n in spans) == SENTENCE
+    covered = np.zeros(len(code), dtype=bool)
+    for a, b in zip(first, last, strict=True):
+        covered[a:b] = True
+        assert left[a] >= b - a
+    assert covered[code > 1].all()
+
+
 def test_toxicity_without_labels_gives_a_low_score():
     assert (fit_words([], np.array([], dtype=bool)).probabilities(["a", None]) < 0.5).all()
 
