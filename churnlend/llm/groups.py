@@ -81,6 +81,47 @@ def spanning_links(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> l
     return found
 
 
+def links_through_hubs(df: DataFrame, key: str, member: str, block: int, compare: Callable[[pd.DataFrame], Callable[[int, np.ndarray], np.ndarray]]) -> DataFrame:
+    """Links (a, b) that connect the members of each group of `key` as all links would.
+
+    A member is in one group only; `df` is read several times. `compare(rows)` gives the test of
+    `spanning_links` for some rows. Groups of up to `block` rows are compared whole. A larger one is
+    cut into blocks by hash, and one member, the hub, joins all of them: members connected with it
+    there are settled. The others then meet every block of their group, while settled members don't
+    meet each other again. So a group of mutual copies takes work in proportion to its size.
+    """
+
+    def connect(rows: pd.DataFrame) -> pd.DataFrame | None:
+        if len(rows) < 2:
+            return None
+        rows = rows.sort_values("_is_hub", ascending=False, kind="stable")
+        node, hub, root = rows[member].to_numpy(), rows["_is_hub"].to_numpy(), {}
+        for i, j in spanning_links(len(rows), compare(rows)):
+            root[j] = root.get(i, i)
+        a, b = list(root.values()), list(root)
+        return pd.DataFrame({"a": node[a], "b": node[b], "settled": hub[a]}) if root else None
+
+    own, rows, schema = F.xxhash64(member), F.count(F.lit(1)), "a long, b long, settled boolean"
+    sizes = df.groupBy(key).agg(F.ceil(rows / block).cast("int").alias("_blocks"), F.min_by(member, own).alias("_hub"), rows.alias("_rows")).filter("_rows > 1")
+    cut = df.join(sizes, key).withColumn("_is_hub", F.col(member) == F.col("_hub")).drop("_hub", "_rows")
+    places = F.when(F.col("_is_hub"), F.expr("sequence(0, _blocks - 1)")).otherwise(F.array(F.pmod(own, F.col("_blocks")).cast("int")))
+    links = stored(map_groups(cut.withColumn("left", F.explode(places)), [key, "left"], connect, schema), "hub-links")
+
+    settled = links.filter("settled").select(F.col("b").alias(member), F.lit(True).alias("_settled")).distinct()
+    marked = cut.filter("_blocks > 1").join(settled, member, "left").withColumn("_open", F.expr("not _is_hub and _settled is null"))
+    parts = marked.groupBy(key).agg(
+        F.ceil(F.count_if("_open") / block).cast("int").alias("_open_blocks"), F.ceil(F.count_if(~F.col("_open")) / block).cast("int").alias("_settled_blocks")
+    ).filter("_open_blocks > 0")
+    if parts.isEmpty():
+        return links.select("a", "b")
+    # Open members are in the first blocks of their group, settled ones in the others.
+    place = F.when(F.col("_open"), F.pmod(own, F.col("_open_blocks"))).otherwise(F.col("_open_blocks") + F.pmod(own, F.col("_settled_blocks")))
+    other = F.expr("explode(filter(sequence(0, if(_open, _open_blocks + _settled_blocks, _open_blocks) - 1), b -> b != _own))")
+    pairs = marked.join(parts, key).withColumn("_own", place.cast("int")).withColumn("_other", other)
+    pairs = pairs.withColumn("left", F.least("_own", "_other")).withColumn("right", F.greatest("_own", "_other")).drop("_settled", "_open", "_own", "_other", "_blocks", "_open_blocks", "_settled_blocks")
+    return links.unionByName(map_groups(pairs, [key, "left", "right"], connect, schema)).select("a", "b")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of `links` (a, b), where component is the smallest node.
 

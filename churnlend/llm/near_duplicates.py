@@ -7,7 +7,8 @@
    member keeps its rarest postings, that many, and the long lists of common values are skipped.
 3. Within a posting, agreeing coordinates are counted on the whole signatures. Members above the
    threshold become families; they hold every pair that can link.
-4. Within a family all links are decided exactly, on the full shingle sets.
+4. Within a family links are decided exactly, on the full shingle sets. In a large family, members are
+   first compared with a block of others and one common member; only those left over meet all others.
 
 No step writes out the pairs of a group: each task gets a bounded block of a group and returns
 links that connect the same members. A pair at the limit is missed at step 2 with a chance of at
@@ -25,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlend.llm.groups import connected_components, in_block_pairs, map_groups, spanning_links
+from churnlend.llm.groups import connected_components, in_block_pairs, links_through_hubs, map_groups, spanning_links
 from churnlend.llm.shingles import mix, shingle_sets
 from churnlend.llm.storage import corpus_table, stored
 
@@ -117,17 +118,14 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _linked(percent: int):
-    def links(rows: pd.DataFrame) -> pd.DataFrame | None:
-        if len(rows) < 2:
-            return None
-        node, sets = rows["node"].to_numpy(), [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
+def _similar(percent: int):
+    def compare(rows: pd.DataFrame):
+        sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
         both, size = common_counts(sets), np.array([len(s) for s in sets])
         close = 100 * both >= percent * (size[:, None] + size[None, :] - both)
-        found = spanning_links(len(node), lambda i, others: close[i, others])
-        return pd.DataFrame({"a": [node[i] for i, _ in found], "b": [node[j] for _, j in found]}) if found else None
+        return lambda i, others: close[i, others]
 
-    return links
+    return compare
 
 
 def _shingles_of(texts: DataFrame, width: int) -> DataFrame:
@@ -174,8 +172,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     family_of = families.select("node", F.col("component").alias("family"))
     texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
     texts = _only_members(texts, family_of).join(family_of, "node").dropDuplicates(["node"])
-    sets = in_block_pairs(stored(_shingles_of(texts, width), "family-shingles"), "family", "node", FAMILY_BLOCK)
-    linked = connected_components(map_groups(sets, ["family", "left", "right"], _linked(percent), "a long, b long"))
+    sets = stored(_shingles_of(texts, width), "family-shingles")
+    linked = connected_components(links_through_hubs(sets, "family", "node", FAMILY_BLOCK, _similar(percent)))
 
     component = members.join(linked, "node", "left").select("class", F.coalesce("component", "node").alias("component_id"))
     joined = prints.select("doc_id", "n_shingles", "class").join(component, "class", "left")

@@ -48,6 +48,36 @@ def test_near_duplicates_match_brute_force(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def _near_numbers(rows):
+    x = rows["x"].to_numpy()
+    return lambda i, others: np.abs(x[others] - x[i]) <= 1
+
+
+def test_links_through_hubs_connect_what_all_links_would(spark):
+    chain, clusters, alone, few = range(60), [i % 3 * 10 for i in range(90)], range(0, 80, 2), [1, 2, 9]
+    rows = [(g, 1000 * g + i, float(x)) for g, xs in enumerate((chain, clusters, alone, few)) for i, x in enumerate(xs)]
+    table = spark.createDataFrame(rows, "family long, node long, x double").repartition(3)
+    links = groups.links_through_hubs(table, "family", "node", 7, _near_numbers)
+    got = {r.node: r.component for r in groups.connected_components(links).collect()}
+    want = {i: 0 for i in range(60)} | {1000 + i: 1000 + i % 3 for i in range(90)} | {3000: 3000, 3001: 3000}
+    assert got == want
+
+
+def test_copies_take_work_in_proportion_to_their_number(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        compared.add(len(rows))
+        return _near_numbers(rows)
+
+    for n in (300, 600):
+        before = compared.value
+        copies = spark.range(n).selectExpr("1L as family", "id as node", "0D as x")
+        assert groups.links_through_hubs(copies, "family", "node", 10, counted).count() == n - 1
+        # The hub is in each block of ten.
+        assert n <= compared.value - before <= 1.2 * n
+
+
 def test_near_duplicates_with_int_ids(spark):
     base = [f"w{i}" for i in range(100)]
     docs = spark.createDataFrame([(i, " ".join([*base, f"end{i}"])) for i in range(30)], "doc_id int, text string")
