@@ -12,7 +12,7 @@ in every field are compared once for all: namesakes of one age, job and country
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -91,24 +91,47 @@ def _agreement(a: str, b: str) -> Column:
     return F.concat(*[digit(f) for f in FIELDS])
 
 
-def _keys(number: int, fields: Sequence[str]) -> Column:
-    """The hashes under which a row is found for one list of fields; none if one of them is missing.
+def _near_names(new: DataFrame, known: DataFrame, field: str) -> DataFrame:
+    """For each new name the known ones within one typing error: equal once each has lost the right letter, or none.
 
-    Names within one typing error are equal once each has lost the right letter.
+    Every name is looked up once, however many people have it.
+    """
+    shorter = F.expr("transform(sequence(1, length(word)), i -> concat(substring(word, 1, i - 1), substring(word, i + 1)))")
+    words = lambda rows: rows.select(F.col(field).alias("word")).dropna().distinct()
+    cut = lambda rows, name: words(rows).select(F.col("word").alias(name), F.explode(F.array_union(F.array("word"), shorter)).alias("short"))
+    return cut(new, field).join(cut(known, "near"), "short").groupBy(field).agg(F.collect_set("near").alias(f"near_{field}"))
+
+
+def _keys(number: int, fields: Sequence[str], near: bool) -> Column:
+    """The hashes under which a row is found for one list of fields; NULL if one of them is missing.
+
+    Known rows have one. With `near`, there is one for each known name close to the row's own.
     """
     plain = [F.col(f) for f in fields if f[0] != "~"]
-    shorter = "transform(sequence(1, length({0})), i -> concat(substring({0}, 1, i - 1), substring({0}, i + 1)))"
     mistyped = [f[1:] for f in fields if f[0] == "~"]
-    names = F.array_union(F.array(mistyped[0]), F.expr(shorter.format(mistyped[0]))) if mistyped else F.array(F.lit(""))
-    known = reduce(Column.__and__, [F.col(f.lstrip("~")).isNotNull() for f in fields])
-    return F.when(known, F.transform(names, lambda v: F.xxhash64(F.lit(number), v, *plain))).otherwise(F.array().cast("array<bigint>"))
+    names = F.array(F.lit("")) if not mistyped else F.col(f"near_{mistyped[0]}") if near else F.array(mistyped[0])
+    complete = reduce(Column.__and__, [F.col(f.lstrip("~")).isNotNull() for f in fields])
+    return F.when(complete, F.transform(names, lambda v: F.struct(F.lit(number).alias("list"), F.xxhash64(F.lit(number), v, *plain).alias("key"))))
+
+
+def _sharing(new: DataFrame, known: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """Pairs (a, b) of rows, as structs, that agree in all fields of one of `keys`; each pair once.
+
+    A pair that agrees in several lists counts where it meets under the first of them, so no pairs are
+    gathered to find repeated ones.
+    """
+    for field in NAMES:
+        if any(f"~{field}" in fields for fields in keys):
+            new = new.join(_near_names(new, known, field), field, "left")
 
+    def side(rows: DataFrame, name: str, near: bool) -> DataFrame:
+        found = F.flatten(F.array_compact(F.array(*[_keys(i, fields, near) for i, fields in enumerate(keys)])))
+        return rows.select(F.explode(found).alias("found"), F.struct(*rows.columns).alias(name)).select("found.*", name)
 
-def _sharing(new: DataFrame, known: DataFrame, keys: Iterable[Sequence[str]]) -> DataFrame:
-    """Pairs (a, b) of rows, as structs, that agree in all fields of one of `keys`; each pair once."""
-    listed = F.concat(*[_keys(i, fields) for i, fields in enumerate(keys)])
-    side = lambda rows, name: rows.select(F.explode(listed).alias("key"), F.struct(*rows.columns).alias(name))
-    return side(new, "a").join(side(known, "b"), "key").withColumns({"_a": F.col("a.who"), "_b": F.col("b.who")}).dropDuplicates(["_a", "_b"]).select("a", "b")
+    agree = lambda f: F.array_contains(f"a.near_{f[1:]}", F.col(f"b.{f[1:]}")) if f[0] == "~" else F.col(f"a.{f}") == F.col(f"b.{f}")
+    first = F.coalesce(*[F.when(reduce(Column.__and__, map(agree, fields)), i) for i, fields in enumerate(keys)])
+    # Each row is repeated for its keys, which Spark doesn't foresee: sides that look small enough to broadcast may not be.
+    return side(new, "a", True).join(side(known, "b", False).hint("merge"), ["list", "key"]).filter(first == F.col("list")).select("a", "b")
 
 
 def _counted(pairs: DataFrame) -> dict[str, int]:
@@ -195,9 +218,11 @@ def link_profiles(new: DataFrame, known: DataFrame) -> DataFrame:
     weights = field_weights(people, customers)
     digits = [F.substring("agreement", p + 1, 1) for p in range(len(FIELDS))]
     factor = lambda p: reduce(lambda other, kv: F.when(digits[p] == kv[0], F.lit(kv[1])).otherwise(other), weights[p].items(), F.lit(1.0))
-    compared = _sharing(people, customers, KEYS).select("a.who", F.col("a.people").alias("n"), "b.cif", "b.people", _agreement("a", "b").alias("agreement"))
-    judged = compared.withColumn("evidence", reduce(Column.__mul__, [factor(p) for p in range(len(FIELDS))]))
-    best = judged.groupBy("who", "n").agg(F.max(F.struct("evidence", -F.col("cif"))).alias("best"), F.sum(F.col("people") * F.col("evidence")).alias("evidence")).checkpoint()
+    compared = _sharing(people, customers, KEYS).select("a.who", "b.cif", "b.people", _agreement("a", "b").alias("agreement"))
+    # Customers who compare alike are summed up where they are found: pairs don't travel.
+    alike = compared.groupBy("who", "agreement").agg(F.min("cif").alias("cif"), F.sum("people").alias("people"))
+    judged = alike.withColumn("evidence", reduce(Column.__mul__, [factor(p) for p in range(len(FIELDS))]))
+    best = judged.groupBy("who").agg(F.max(F.struct("evidence", -F.col("cif"))).alias("best"), F.sum(F.col("people") * F.col("evidence")).alias("evidence")).checkpoint()
     totals = people.join(best.select("who", "evidence"), "who", "left").select(F.col("people").alias("n"), "evidence")
     part = _matched_part(totals, total)
     chance = F.lit(part / total)

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from churnlend.operators.linkage import learn_matches, link_profiles, name_sounds
+from churnlend.operators.linkage import FIELDS, KEYS, _sharing, learn_matches, link_profiles, name_sounds
 from churnlend.schemas import CUSTOMER_INFO
 from churnlend.sources.tables import read_table
 
@@ -68,6 +68,31 @@ def test_learning_recovers_planted_shares():
     assert first["1"] == pytest.approx(0.95, abs=0.01) and second["1"] == pytest.approx(0.8, abs=0.01)
 
 
+def _within_one_error(a: str, b: str) -> bool:
+    cut = lambda w: {w} | {w[:i] + w[i + 1 :] for i in range(len(w))}
+    return bool(cut(a) & cut(b))
+
+
+def test_pairs_meet_once_and_profiles_are_not_broadcast(spark, capsys):
+    rng = random.Random(5)
+    values = {"name": ["ana", "anna", "ivo", None], "surname": ["koral", "kora", "korla", "mit", None], "gender": ["F"], "age": [30, 31], "job": ["clerk", None], "marital": ["single"], "education": ["none"], "country": ["x", "y"]}
+    made = lambda n, start: [(str(start + i), *[rng.choice(values[f]) for f in FIELDS]) for i in range(n)]  # made up
+    new, known = made(60, 0), made(80, 1000)
+    frame = lambda rows: spark.createDataFrame(rows, "who string, name string, surname string, gender string, age int, job string, marital string, education string, country string")
+    pairs = _sharing(frame(new), frame(known), KEYS)
+
+    def agree(a, b, field: str) -> bool:
+        x, y = (row[1 + FIELDS.index(field.lstrip("~"))] for row in (a, b))
+        return x is not None and y is not None and (x == y or field[0] == "~" and _within_one_error(x, y))
+
+    want = [(a[0], b[0]) for a in new for b in known if any(all(agree(a, b, f) for f in fields) for fields in KEYS)]
+    assert len(want) > 100 and sorted(tuple(r) for r in pairs.select("a.who", "b.who").collect()) == sorted(want)
+    capsys.readouterr()
+    pairs.explain()
+    # Each profile is repeated for its keys, so what looks small enough to broadcast may fill the memory.
+    assert "SortMergeJoin [list" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_every_branch_profile_gets_one_row(spark, data_dir, scale):
     typed, known = (read_table(spark, f"{data_dir}/{scale}", t) for t in ("branch_profiles", "customer_info"))
