@@ -39,3 +39,14 @@ def test_bursts_across_hours_and_restarts_are_raised_once(spark, scratch):
     want = [(c, *b) for c in (1, 2, 7) for b in _bursts([START + dt.timedelta(seconds=s) for _, k, s in made if k == c], 5)]
     assert (7, START + dt.timedelta(seconds=24_900), START + dt.timedelta(seconds=25_300)) in want
     assert sorted(tuple(r) for r in alarms.collect()) == sorted(want)
+
+
+def test_applications_are_stored_and_not_kept_in_memory(spark, scratch):
+    # Made up: six applications around midnight, then one that closes the hours before it.
+    rows = [(i, 1, None, START + dt.timedelta(hours=24, minutes=8 * i - 20), START) for i in range(6)]
+    rows.append((9, 2, None, START + dt.timedelta(days=3), START))
+    table, out = os.path.join(scratch, "in", "credit_applications.parquet"), os.path.join(scratch, "out")
+    spark.createDataFrame(rows, TABLES["credit_applications"]).write.parquet(table)
+    alarms = stream_burst_alarms(read_stream(spark, os.path.join(scratch, "in"), "credit_applications"), out)
+    assert [tuple(r) for r in alarms.collect()] == [(1, rows[0][3], rows[4][3])]
+    assert not os.path.exists(os.path.join(out, "checkpoint", "state"))
