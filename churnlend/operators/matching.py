@@ -7,11 +7,11 @@ spacing, transliteration and doubling differences. For one typing error,
 each folded key also emits its one-letter deletions: two keys
 within one insertion, deletion or substitution share a deletion.
 
-Profiles and keys form a graph, and the groups are its connected components.
+Names and keys form a graph, and the groups are its connected components.
 They are found by min-label propagation: alternating grouped minimums over
-keys and over profiles until no label changes. No pair of profiles is ever
-built, so a name shared by a million profiles costs a million rows, not a
-trillion pairs. Each round's labels are checkpointed to cut the lineage.
+keys and over names until no label changes. Only distinct names take part, so
+a name shared by a million profiles is compared once, and no pair of profiles
+is ever built. Each round's labels are checkpointed to cut the lineage.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlend.operators.joins import hot_keys, salted_join
+from churnlend.operators.joins import salted_join
 from churnlend.sources.snapshots import ensure_checkpoint_dir
 
 # Letters folded to ASCII, as (from, to) strings of equal length: Azerbaijani
@@ -36,13 +36,19 @@ def folded(value: str | Column) -> Column:
     return F.regexp_replace(v, r"(.)\1+", "$1")
 
 
-def profile_keys(profiles: DataFrame) -> DataFrame:
-    """(cif, key) edges: the folded name key and its one-letter deletions."""
-    base = profiles.filter(F.col("name").isNotNull() & F.col("surname").isNotNull()).select(
-        "cif", F.concat_ws(" ", folded("name"), folded("surname")).alias("key")
-    ).filter(F.length("key") > 1)
-    variants = F.expr("transform(sequence(1, length(key)), i -> concat(substring(key, 1, i - 1), substring(key, i + 1)))")
-    return base.select("cif", F.explode(F.array_union(F.array(F.col("key")), variants)).alias("key")).distinct()
+def profile_names(profiles: DataFrame) -> DataFrame:
+    """(cif, words): the folded full names of each profile that has one; several if its number repeats with other names."""
+    named = profiles.filter(F.col("cif").isNotNull() & F.col("name").isNotNull() & F.col("surname").isNotNull())
+    words = named.select("cif", F.concat_ws(" ", folded("name"), folded("surname")).alias("word")).filter(F.length("word") > 1)
+    return words.groupBy("cif").agg(F.collect_set("word").alias("words"))
+
+
+def name_keys(people: DataFrame) -> DataFrame:
+    """(word, key) edges: each distinct name with itself and its one-letter deletions, and the names of one profile."""
+    shorter = F.expr("transform(sequence(1, length(word)), i -> concat(substring(word, 1, i - 1), substring(word, i + 1)))")
+    words = people.select(F.explode("words").alias("word")).distinct()
+    one_profile = people.filter(F.size("words") > 1).select(F.explode("words").alias("word"), F.concat(F.lit("#"), "cif").alias("key"))
+    return words.select("word", F.explode(F.array_distinct(F.concat(F.array("word"), shorter))).alias("key")).unionByName(one_profile)
 
 
 def _label_total(labels: DataFrame) -> int:
@@ -50,48 +56,42 @@ def _label_total(labels: DataFrame) -> int:
     return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0] or 0
 
 
-def match_groups(profiles: DataFrame) -> DataFrame:
-    """(cif, match_group): the smallest cif of the profile's connected component.
+def name_groups(people: DataFrame) -> DataFrame:
+    """(word, label): the smallest cif of each name's connected component.
 
     Runs until no label changes, however long the chains of similar names are.
-    A profile has at most one key per letter of its name, so joins on ``cif``
-    are never skewed; a key shared by many profiles is, and the join on ``key``
-    spreads its rows with ``salted_join``. Hot keys are found once, since the
-    edges do not change between rounds.
+    A key belongs to few distinct names, those one letter longer, so no join is skewed.
     """
-    ensure_checkpoint_dir(profiles.sparkSession)
-    edges = profile_keys(profiles).persist()
-    hot = hot_keys(edges, "key")
-    labels = None
-    total = edges.select("cif").distinct().agg(F.sum(F.col("cif").cast("decimal(38,0)"))).first()[0] or 0
-    while True:
-        # Every profile starts labelled with its own cif, so the first round needs no join.
-        labelled = edges.withColumn("label", F.col("cif")) if labels is None else edges.join(labels, "cif")
-        per_key = labelled.groupBy("key").agg(F.min("label").alias("key_label"))
-        labels = (
-            salted_join(edges, per_key, "key", salt_by=["cif"], how="inner", hot=hot)
-            .groupBy("cif")
-            .agg(F.min("key_label").alias("label"))
-            .checkpoint()
-        )
-        new_total = _label_total(labels)
-        if new_total == total:
-            break
-        total = new_total
-    edges.unpersist()
-    return labels.withColumnRenamed("label", "match_group")
+    edges = name_keys(people).persist()
+    try:
+        labels = people.select("cif", F.explode("words").alias("word")).groupBy("word").agg(F.min("cif").alias("label")).checkpoint()
+        total, before = _label_total(labels), None
+        while total != before:
+            per_key = edges.join(labels, "word").groupBy("key").agg(F.min("label").alias("label"))
+            labels = edges.join(per_key, "key").groupBy("word").agg(F.min("label").alias("label")).checkpoint()
+            total, before = _label_total(labels), total
+        return labels
+    finally:
+        edges.unpersist()
 
 
-def namesake_fuzzy_match(profiles: DataFrame) -> DataFrame:
-    """Profiles linked to at least one other profile, with their group and its size.
+def match_groups(profiles: DataFrame) -> DataFrame:
+    """(cif, match_group, group_size): the smallest cif of the profile's group and its number of profiles.
 
-    A group can hold a large share of all profiles (a very common name), so
-    its members are joined to the group's size with ``salted_join``.
+    Profiles meet the group of their name in a salted join, since a very common
+    name can hold a large share of them.
     """
-    groups = match_groups(profiles)
-    sizes = groups.groupBy("match_group").agg(F.count(F.lit(1)).alias("group_size")).filter(F.col("group_size") > 1)
-    return (
-        salted_join(groups, sizes, "match_group", salt_by=["cif"], how="inner")
-        .join(profiles.select("cif", "name", "surname"), "cif")
-        .select("cif", "name", "surname", "match_group", "group_size")
-    )
+    ensure_checkpoint_dir(profiles.sparkSession)
+    people = profile_names(profiles).checkpoint()
+    labels = name_groups(people)
+    named = people.select("cif", F.col("words")[0].alias("word"))
+    holders = named.groupBy("word").agg(F.count(F.lit(1)).alias("n")).join(labels, "word")
+    sizes = holders.groupBy("label").agg(F.sum("n").alias("group_size"))
+    groups = labels.join(sizes, "label").select("word", F.col("label").alias("match_group"), "group_size")
+    return salted_join(named, groups, "word", salt_by=["cif"], how="inner").drop("word")
+
+
+def namesake_fuzzy_match(profiles: DataFrame) -> DataFrame:
+    """Profiles linked to at least one other profile, with their group and its size."""
+    linked = match_groups(profiles).filter(F.col("group_size") > 1)
+    return linked.join(profiles.select("cif", "name", "surname"), "cif").select("cif", "name", "surname", "match_group", "group_size")

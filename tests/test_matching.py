@@ -88,3 +88,13 @@ def test_matches_brute_force_on_random_names(spark):
     rows = [(i, rng.choice(first), rng.choice(last)) for i in range(1, 301)]
     got = _result(matching.namesake_fuzzy_match(profiles(spark, rows)))
     assert got == _brute_groups(rows)
+
+
+def test_a_common_name_is_compared_once(spark):
+    rows = [(i, "Aysel", "Aliyeva") for i in range(1, 201)] + [(300, "Aysl", "Aliyeva"), (400, "Tural", "Kazimov"), (400, "Nigar", "Quliyeva"), (401, "Nigar", "Quliyev")]
+    made = profiles(spark, rows)  # made up; number 400 has two names
+    people = matching.profile_names(made)
+    assert matching.name_keys(people).filter("word = 'aysel aliyeva'").count() == 14
+    got = matching.namesake_fuzzy_match(made).collect()
+    assert {(r.cif, r.match_group, r.group_size) for r in got} == {(i, 1, 201) for i in [*range(1, 201), 300]} | {(400, 400, 2), (401, 400, 2)}
+    assert len(got) == 204
