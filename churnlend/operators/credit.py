@@ -16,6 +16,10 @@ from churnlend.functions import rules
 from churnlend.functions.time import epoch_micros, whole_second
 from churnlend.operators import maintenance, timeline
 from churnlend.operators.joins import salted_join
+from churnlend.sources.snapshots import ensure_checkpoint_dir
+
+BEFORE_ALL = -(1 << 62)
+"""A time in microseconds before every application."""
 
 RULE_COLUMNS = ["customer_id", "credit_score", "churn", "balance"]
 
@@ -105,19 +109,25 @@ def credit_over_limit(decisions: DataFrame, accounts: DataFrame) -> DataFrame:
     name the first application that passed the limit; ``approved_total`` is the
     sum over all of them, which may be back under it.
     """
+    ensure_checkpoint_dir(accounts.sparkSession)
     stamp = whole_second(F.coalesce("requested_at", "received_at"))
-    approved = decisions.filter("credit_result = 1").select(
-        "request_id", "customer_id", stamp.alias("over_since"), F.coalesce("amount", F.lit(0)).alias("amount")
-    )
-    totals = timeline.running_total(approved.withColumn("_t", epoch_micros("over_since")), "customer_id", ["request_id"], "amount", "_total")
+    amount = F.coalesce("amount", F.lit(0)).cast("decimal(20,3)").alias("amount")
+    approved = decisions.filter("credit_result = 1").select("request_id", "customer_id", stamp.alias("over_since"), amount).checkpoint()
+    limit = F.coalesce("max_cre_amount", F.lit(0)).cast(rules.OFFER)
+    # Each customer starts below zero by the limit, so a total above zero has passed it and no row needs to meet its limit.
     limits = maintenance.refresh_credit_limits(accounts).select(
-        "customer_id", F.coalesce("max_cre_amount", F.lit(0)).cast(rules.OFFER).alias("credit_limit")
+        F.lit(None).cast("bigint").alias("request_id"), "customer_id", F.lit(None).cast("timestamp_ntz").alias("over_since"), (-limit).cast("decimal(20,3)").alias("amount")
     )
-    over = F.when(F.col("_total") > F.col("credit_limit"), F.struct("over_since", "request_id"))
+    rows = approved.unionByName(limits).withColumn("_t", F.coalesce(epoch_micros("over_since"), F.lit(BEFORE_ALL)))
+    totals = timeline.running_total(rows, "customer_id", ["request_id"], "amount", "_total")
+    request = F.col("request_id").isNotNull()
     return (
-        salted_join(totals, limits, "customer_id", salt_by=["request_id"], how="inner")
-        .groupBy("customer_id", "credit_limit")
-        .agg(F.sum("amount").cast("decimal(20,2)").alias("approved_total"), F.min(over).alias("_first"))
+        totals.groupBy("customer_id")
+        .agg(
+            (-F.sum(F.when(~request, F.col("amount")))).cast(rules.OFFER).alias("credit_limit"),
+            F.sum(F.when(request, F.col("amount"))).cast("decimal(20,2)").alias("approved_total"),
+            F.min(F.when(request & (F.col("_total") > 0), F.struct("over_since", "request_id"))).alias("_first"),
+        )
         .filter(F.col("_first").isNotNull())
         .select("customer_id", "credit_limit", "approved_total", "_first.request_id", "_first.over_since")
     )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
 
-from churnlend.operators import credit
+from churnlend.operators import credit, maintenance
 from churnlend.schemas import CREDIT_APPLICATIONS
 from tests.fixtures import D, accounts, profiles
 
@@ -124,3 +125,17 @@ def test_eligibility_by_country_counts_each_customer_once(spark):
     got = {r["country"]: tuple(r)[1:] for r in credit.eligibility_by_country(credit.distinct_customers(ids), accts, profs).collect()}
     # (applicants, eligible, denied, not_found); 4 has no profile, 9 has no account.
     assert got == {"X": (2, 1, 1, 0), None: (2, 1, 1, 0), "Y": (1, 0, 0, 1)}
+
+
+def test_over_limit_reads_the_applications_once(spark, scratch):
+    at = lambda hour: dt.datetime(2026, 3, 1, hour)
+    # Made up: the limit of customer 1 is passed by request 10 and kept to again after request 13.
+    rows = [(11, 1, D(60), at(1)), (13, 1, D(-50), at(3)), (12, 1, None, at(2)), (10, 1, D(90), at(2)), (20, 2, D(5), at(1))]
+    columns = "request_id bigint, customer_id bigint, amount decimal(12,2), requested_at timestamp_ntz"
+    spark.createDataFrame(rows, columns).selectExpr("*", "requested_at as received_at", "1 as credit_result").write.parquet(f"{scratch}/decided")
+    held = accounts(spark, [(i, 999, 50, 0) for i in (1, 2, 3)])
+    found = credit.credit_over_limit(spark.read.parquet(f"{scratch}/decided"), held)
+    limit = {r.customer_id: r.max_cre_amount for r in maintenance.refresh_credit_limits(held).collect()}
+    assert limit[1] == limit[2] == 100
+    assert [tuple(r) for r in found.collect()] == [(1, D(100), D(100), 10, at(2))]
+    assert not [f for f in found.inputFiles() if "decided" in f]
