@@ -27,9 +27,14 @@ def timed(apps: DataFrame) -> DataFrame:
     )
 
 
-def application_daily_volume(apps: DataFrame) -> DataFrame:
-    """Per calendar day of application: applications, distinct applicants and amount asked."""
-    return apps.groupBy(F.to_date("requested_at").alias("day")).agg(
+def application_daily_volume(apps: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Per calendar day of application: applications, distinct applicants and amount asked.
+
+    ``tasks`` deals the applicants of each day out to so many tasks, so that each holds a bounded number.
+    """
+    daily = apps.select(F.to_date("requested_at").alias("day"), "customer_id", "amount")
+    dealt = daily.repartition(tasks, "day", "customer_id") if tasks else daily
+    return dealt.groupBy("day").agg(
         F.count(F.lit(1)).alias("applications"),
         F.countDistinct("customer_id").alias("applicants"),
         F.sum("amount").cast(TOTAL).alias("total_amount"),

@@ -21,6 +21,15 @@ ROWS_PER_TASK = 1_000_000
 """Rows of one key that a task should get at most."""
 
 
+def tasks_for(df: DataFrame, rows: int = ROWS_PER_TASK) -> int | None:
+    """How many tasks ``df`` needs with ``rows`` rows each; None if the session's shuffle partitions are enough.
+
+    Meant for stored tables, whose rows are counted from the files' footers.
+    """
+    tasks = -(-df.count() // rows)
+    return tasks if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def hot_keys(df: DataFrame, key: str, rows: int = ROWS_PER_TASK) -> DataFrame:
     """``key, _salts``: the values with more than ``rows`` rows, and how many sub-keys each needs.
 

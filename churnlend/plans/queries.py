@@ -38,6 +38,7 @@ from churnlend.operators import (
     sketches,
     survival,
 )
+from churnlend.operators.joins import tasks_for
 from churnlend.plans import jobs
 from churnlend.sources.snapshots import output_path, path_exists, write_snapshot
 from churnlend.sources.tables import read_stream, read_table
@@ -61,7 +62,10 @@ def _out(spark: SparkSession, base: str, *parts: str) -> str:
 
 def applications(spark: SparkSession, base: str) -> DataFrame:
     """Credit applications with resent copies removed (copies are equal rows)."""
-    return read_table(spark, base, "credit_applications").dropDuplicates(["request_id"])
+    sent = read_table(spark, base, "credit_applications")
+    tasks = tasks_for(sent)
+    # More tasks for more rows: each keeps a bounded number of requests in memory.
+    return (sent.repartition(tasks, "request_id") if tasks else sent).dropDuplicates(["request_id"])
 
 
 # ---- churn rankings -------------------------------------------------------------------
@@ -331,7 +335,7 @@ def dedupe_applications(spark: SparkSession, base: str) -> DataFrame:
 
 def application_daily_volume(spark: SparkSession, base: str) -> DataFrame:
     """Applications, applicants and amount asked per day."""
-    return apps_ops.application_daily_volume(applications(spark, base))
+    return apps_ops.application_daily_volume(applications(spark, base), tasks_for(read_table(spark, base, "credit_applications")))
 
 
 def applicant_summary(spark: SparkSession, base: str) -> DataFrame:

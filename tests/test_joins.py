@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlend.operators import joins
+from churnlend.operators.applications import application_daily_volume
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +52,11 @@ def test_a_task_gets_a_bounded_number_of_rows_of_one_key(spark, skewed, key):
             spark.conf.set(k, v)
     # Two sub-keys may meet in a task.
     assert sum(r["count"] for r in per_task) == (4000 if key else 2000) and max(r["count"] for r in per_task) <= 3 * 200
+
+
+def test_more_rows_get_more_tasks(skewed):
+    facts, _ = skewed
+    assert joins.tasks_for(facts, rows=100) == 66 and joins.tasks_for(facts) is None
+    apps = facts.selectExpr("k as customer_id", "timestamp_ntz'2026-03-01 00:00:00' as requested_at", "cast(1 as decimal(12,2)) as amount")
+    dealt, plain = application_daily_volume(apps, 66), application_daily_volume(apps)
+    assert dealt.collect() == plain.collect() and dealt.first()["applicants"] == 52
