@@ -61,7 +61,8 @@ def stream_credit_decisions(
     stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        decided = credit.decide_credit_requests(batch.dropDuplicates(["request_id"]), accounts)
+        # Resent copies are equal and get one decision; the log leaves them out.
+        decided = credit.decide_credit_requests(batch, accounts)
         append_credit_log(decided, log_path, f"stream-{stream}-{epoch_id}")
 
     run_stream(apps.writeStream.foreachBatch(write_batch), checkpoint, available_now)
