rolling_30d_requested: one running total per customer

Symptom: rolling_30d_requested wrote 826 MB and read 1056 MB of shuffle for a 0.07 GB table, and took 1097 task seconds a GB.
Evidence: Each application was shuffled three times over, as an event and as both ends of its window. Every customer's hours were summed up, shuffled and joined back, and a last shuffle put the two ends together.
Fix: An application adds its amount when made and takes it away 30 days later, so one running total gives the result. Only customers with over a thousandth of all applications, or over a million, are split by hour. repeat_applicants_30d counts the same way.
Effect: at 1 GB of input CPU 1225 -> 468 s, shuffle 8.89 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.63 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 839 -> 403 MB; at 6 GB of input CPU 6330 -> 1943 s, shuffle 54.31 -> 16.11 GB, spill 0.01 -> 0.00 GB, read 5.69 -> 3.82 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 940 -> 437 MB; with hot keys, at 1 GB of input CPU 1209 -> 490 s, shuffle 8.33 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.61 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 805 -> 404 MB.

@@ -102,78 +102,59 @@ def application_gaps(apps: DataFrame) -> DataFrame:
     )
 
 
-def rolling_requested(apps: DataFrame, days: int = 30) -> DataFrame:
+def _moves(apps: DataFrame, days: int, time: F.Column) -> DataFrame:
+    """Each timed application twice: when it enters a window of ``days`` days, and when it has left it.
+
+    ``sign`` is 1 and -1, so its running sum counts the applications inside the
+    window. ``time`` (microseconds) orders them; ``_point`` marks the entries.
+    """
+    sign = F.explode(F.array(F.lit(1).cast("bigint"), F.lit(-1).cast("bigint")))
+    at = time + F.when(F.col("sign") == 1, F.lit(0)).otherwise(F.lit(days * MICROS_PER_DAY))
+    return timed(apps).withColumn("sign", sign).withColumn("_t", at).withColumn("_point", F.col("sign") == 1)
+
+
+def rolling_requested(apps: DataFrame, days: int = 30, hot: DataFrame | None = None) -> DataFrame:
     """For each application, what its customer asked for in the ``days`` days up to it.
 
     The window is (t - days, t], so it includes the application itself and any
     tied with it. ``amount_30d`` is NULL when every amount in the window is
-    NULL. Computed as the difference of two running totals per customer, one
-    at t and one at t - days.
+    NULL. Computed as one running total per customer, to which an application
+    adds its amount at t and takes it away at t + days. ``hot`` holds the
+    ``hot_keys`` of the customers; without it, every customer counts as busy.
     """
-    rows = timed(apps)
-    events = rows.select(
+    asked = F.col("amount").isNotNull()
+    rows = _moves(apps, days, F.col("_t")).select(
         "customer_id",
         "_t",
-        F.lit(1).cast("bigint").alias("n"),
-        F.when(F.col("amount").isNotNull(), 1).otherwise(0).cast("bigint").alias("nn"),
-        F.coalesce(F.col("amount"), F.lit(0)).cast(TOTAL).alias("amt"),
-    )
-    upper = rows.select("customer_id", "_t", "request_id", "requested_at", F.lit(1).alias("side"))
-    lower = rows.select(
-        "customer_id",
-        (F.col("_t") - F.lit(days * MICROS_PER_DAY)).alias("_t"),
-        "request_id",
-        "requested_at",
-        F.lit(-1).alias("side"),
-    )
-    cum = timeline.cumulative_at(
-        events, upper.unionByName(lower), "customer_id", ["n", "nn", "amt"], ["request_id", "requested_at", "side"]
-    )
-    signed = cum.select(
+        "_point",
         "request_id",
-        "customer_id",
         "requested_at",
-        (F.col("side") * F.col("cum_n")).alias("n"),
-        (F.col("side") * F.col("cum_nn")).alias("nn"),
-        F.when(F.col("side") == 1, F.col("cum_amt")).otherwise(-F.col("cum_amt")).alias("amt"),
-    )
-    per_request = signed.groupBy("request_id", "customer_id", "requested_at").agg(
-        F.sum("n").alias("applications_30d"), F.sum("nn").alias("_nn"), F.sum("amt").alias("_amt")
+        F.col("sign").alias("n"),
+        F.when(asked, F.col("sign")).alias("nn"),
+        F.when(F.col("_point"), F.col("amount")).otherwise(-F.col("amount")).alias("amt"),
     )
-    return per_request.select(
+    cum = timeline.cumulative_at(rows, "customer_id", ["n", "nn", "amt"], ["request_id", "requested_at"], hot)
+    return cum.select(
         "request_id",
         "customer_id",
         "requested_at",
-        F.col("applications_30d").cast("bigint"),
-        F.when(F.col("_nn") > 0, F.col("_amt")).cast(TOTAL).alias("amount_30d"),
+        F.col("cum_n").cast("bigint").alias("applications_30d"),
+        F.when(F.col("cum_nn") > 0, F.col("cum_amt")).cast(TOTAL).alias("amount_30d"),
     )
 
 
-def repeat_applicants(apps: DataFrame, days: int = 30, at_least: int = 3) -> DataFrame:
+def repeat_applicants(apps: DataFrame, days: int = 30, at_least: int = 3, hot: DataFrame | None = None) -> DataFrame:
     """Customers with ``at_least`` applications within some ``days``-day window.
 
     For each application a, counts the customer's applications b with
     a <= b < a + days. ``max_in_30d`` is the largest count and
-    ``window_start`` the earliest a reaching it.
+    ``window_start`` the earliest a reaching it. The window lies ahead of a, so
+    time runs backwards. ``hot`` is as in ``rolling_requested``.
     """
-    rows = timed(apps)
-    events = rows.select("customer_id", "_t", F.lit(1).cast("bigint").alias("n"))
-    end = rows.select(
-        "customer_id", (F.col("_t") + F.lit(days * MICROS_PER_DAY - 1)).alias("_t"),
-        "request_id", "requested_at", F.col("_t").alias("start_t"), F.lit(1).alias("side"),
-    )
-    start = rows.select(
-        "customer_id", (F.col("_t") - F.lit(1)).alias("_t"),
-        "request_id", "requested_at", F.col("_t").alias("start_t"), F.lit(-1).alias("side"),
-    )
-    cum = timeline.cumulative_at(
-        events, end.unionByName(start), "customer_id", ["n"], ["request_id", "requested_at", "start_t", "side"]
-    )
-    per_app = cum.groupBy("request_id", "customer_id", "requested_at", "start_t").agg(
-        F.sum(F.col("side") * F.col("cum_n")).alias("count")
-    )
+    rows = _moves(apps, days, -F.col("_t")).select("customer_id", "_t", "_point", "requested_at", F.col("sign").alias("n"))
+    per_app = timeline.cumulative_at(rows, "customer_id", ["n"], ["requested_at"], hot)
     best = per_app.groupBy("customer_id").agg(
-        F.max(F.struct(F.col("count"), (-F.col("start_t")).alias("neg_t"), F.col("requested_at"))).alias("_best")
+        F.max(F.struct(F.col("cum_n").alias("count"), (-epoch_micros("requested_at")).alias("neg_t"), F.col("requested_at"))).alias("_best")
     )
     return best.filter(F.col("_best.count") >= at_least).select(
         "customer_id",

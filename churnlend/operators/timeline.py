@@ -29,41 +29,39 @@ def _bucket(t: str, width: int) -> F.Column:
 
 
 def cumulative_at(
-    events: DataFrame,
-    points: DataFrame,
+    rows: DataFrame,
     key: str,
     weights: Sequence[str],
     carry: Sequence[str],
+    hot: DataFrame | None = None,
     bucket_micros: int = BUCKET_MICROS,
 ) -> DataFrame:
-    """For each point, the sums of event ``weights`` with the same key and time at or before it.
-
-    ``events`` has ``key``, ``_t`` (microseconds) and the numeric ``weights``;
-    ``points`` has ``key``, ``_t`` and the ``carry`` columns, which are passed
-    through. An event at exactly the point's time is included. Returns
-    ``key``, the ``carry`` columns and ``cum_<weight>`` for each weight.
+    """For each row marked ``_point``, the sums of ``weights`` over the rows of its key up to its time.
+
+    ``rows`` has ``key``, ``_t`` (microseconds), the boolean ``_point``, the
+    numeric ``weights`` and the ``carry`` columns, which are passed through.
+    Rows at exactly the point's time are included. ``hot`` holds the
+    ``hot_keys`` of the rows: only their timelines are split into buckets, the
+    rows of any other key fit one task. Without it, every timeline is split.
+    Returns ``key``, the ``carry`` columns and ``cum_<weight>`` for each weight.
     """
-    ev = events.select(
-        key, "_t", *[F.col(w) for w in weights], F.lit(False).alias("_point"),
-        *[F.lit(None).cast(points.schema[c].dataType).alias(c) for c in carry],
-    )
-    pt = points.select(
-        key, "_t", *[F.lit(0).cast(events.schema[w].dataType).alias(w) for w in weights],
-        F.lit(True).alias("_point"), *carry,
-    )
-    rows = ev.unionByName(pt).withColumn("_b", _bucket("_t", bucket_micros))
+    bucket = _bucket("_t", bucket_micros)
+    if hot is None:
+        rows = rows.withColumn("_b", bucket)
+    else:
+        rows = rows.join(F.broadcast(hot), key, "left").withColumn("_b", F.when(F.col("_salts").isNotNull(), bucket)).drop("_salts")
     inside = Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     running = rows.select(
         key, "_b", "_point", *carry, *[F.sum(w).over(inside).alias(f"_in_{w}") for w in weights]
     ).filter(F.col("_point"))
-    totals = rows.groupBy(key, "_b").agg(*[F.sum(w).alias(f"_tot_{w}") for w in weights])
+    totals = rows.filter(F.col("_b").isNotNull()).groupBy(key, "_b").agg(*[F.sum(w).alias(f"_tot_{w}") for w in weights])
     before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(key, "_b", *[F.sum(f"_tot_{w}").over(before).alias(f"_pre_{w}") for w in weights])
-    joined = running.join(prefix, [key, "_b"])
+    joined = running.join(prefix, [key, "_b"], "left")
     return joined.select(
         key,
         *carry,
-        *[(F.coalesce(F.col(f"_pre_{w}"), F.lit(0)) + F.col(f"_in_{w}")).alias(f"cum_{w}") for w in weights],
+        *[(F.coalesce(F.col(f"_pre_{w}"), F.lit(0)) + F.coalesce(F.col(f"_in_{w}"), F.lit(0))).alias(f"cum_{w}") for w in weights],
     )
 
 

@@ -38,7 +38,7 @@ from churnlend.operators import (
     sketches,
     survival,
 )
-from churnlend.operators.joins import tasks_for
+from churnlend.operators.joins import ROWS_PER_TASK, hot_keys, tasks_for
 from churnlend.plans import jobs
 from churnlend.sources.snapshots import output_path, path_exists, write_snapshot
 from churnlend.sources.tables import read_stream, read_table
@@ -348,9 +348,15 @@ def top_applicants_by_amount(spark: SparkSession, base: str) -> DataFrame:
     return apps_ops.top_applicants_by_amount(applications(spark, base))
 
 
+def _busy_applicants(spark: SparkSession, base: str) -> DataFrame:
+    """Customers who sent more than a thousandth of all applications, or more than one task should get."""
+    sent = read_table(spark, base, "credit_applications")
+    return hot_keys(sent, "customer_id", rows=max(1, min(ROWS_PER_TASK, sent.count() // 1000)))
+
+
 def repeat_applicants_30d(spark: SparkSession, base: str) -> DataFrame:
     """Customers applying three or more times within thirty days."""
-    return apps_ops.repeat_applicants(applications(spark, base))
+    return apps_ops.repeat_applicants(applications(spark, base), hot=_busy_applicants(spark, base))
 
 
 def application_gaps(spark: SparkSession, base: str) -> DataFrame:
@@ -360,7 +366,7 @@ def application_gaps(spark: SparkSession, base: str) -> DataFrame:
 
 def rolling_30d_requested(spark: SparkSession, base: str) -> DataFrame:
     """Amount and count a customer asked for over the thirty days up to each application."""
-    return apps_ops.rolling_requested(applications(spark, base))
+    return apps_ops.rolling_requested(applications(spark, base), hot=_busy_applicants(spark, base))
 
 
 def late_applications(spark: SparkSession, base: str) -> DataFrame:

@@ -14,6 +14,7 @@ from decimal import Decimal
 import pytest
 
 from churnlend.operators import applications
+from churnlend.operators.joins import hot_keys
 from churnlend.schemas import CREDIT_APPLICATIONS
 
 T0 = dt.datetime(2026, 1, 1)
@@ -84,3 +85,19 @@ def test_previous_application(spark, apps):
 def test_busy_customer_is_split_across_tasks(spark, apps):
     plan = applications.rolling_requested(_df(spark, apps))._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(customer_id" in plan and "_b" in plan
+
+
+@pytest.mark.parametrize("of", [applications.rolling_requested, applications.repeat_applicants])
+def test_splitting_only_busy_customers_changes_nothing(spark, apps, of):
+    df = _df(spark, apps)
+    busy = hot_keys(df, "customer_id", rows=100)
+    assert [r["customer_id"] for r in busy.collect()] == [1]
+    assert sorted(of(df, hot=busy).collect()) == sorted(of(df).collect())
+
+
+def test_applications_of_ordinary_customers_are_shuffled_once(spark, apps):
+    df = _df(spark, apps)
+    result = applications.rolling_requested(df, hot=hot_keys(df, "customer_id"))
+    result.collect()
+    final_plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final_plan.count("Exchange hashpartitioning") == 1
