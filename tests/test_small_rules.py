@@ -21,6 +21,15 @@ def test_empty_table_is_profiled(spark):
     assert sorted((r.column_name, r.rows, r.nulls, r.empty, r.distinct_values) for r in rows) == [("a", 0, 0, 0, 0), ("b", 0, 0, 0, 0)]
 
 
+def test_profiled_values_go_by_the_position_of_their_column(spark):
+    rows = [(1, " ", None), (1, " ", None), (2, "x", None), (None, None, None), (10, "", None)]
+    profile = quality.column_profile(spark.createDataFrame(rows, "a int, b string, c decimal(12,2)"), "t")
+    found = {r.column_name: (r.rows, r.nulls, r.empty, r.distinct_values) for r in profile.collect()}
+    assert found == {"a": (5, 1, 0, 3), "b": (5, 1, 3, 3), "c": (5, 5, 0, 0)}
+    # A name beside every distinct value would fill a task's memory.
+    assert "hashpartitioning(position" in profile._jdf.queryExecution().executedPlan().toString()
+
+
 def test_names_link_in_every_script_and_length(spark):
     people = [(1, "Ali", "Can"), (2, "Ali", "Cn"), (3, "Иван", "Петров"), (4, "Иван", "Петров"), (5, "Anna", "Петрова"), (6, "Anna", "Сидорова"), (7, "Anna", "王")]
     found = {r.cif: r.match_group for r in matching.namesake_fuzzy_match(profiles(spark, people)).collect()}
